@@ -44,7 +44,7 @@ def area_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_stages(spark: SparkSession, data_dir: str, start: str = "2023-01-01",
-                 sentiment: bool = True) -> DataFrame:
+                 sentiment: bool = True, sentiment_rows: DataFrame | None = None) -> DataFrame:
     """Panel rows with each value column both raw (``<c>_raw``) and filled (``<c>``).
 
     Raw values are those before the forward fill: daily inputs on their exact
@@ -53,7 +53,8 @@ def panel_stages(spark: SparkSession, data_dir: str, start: str = "2023-01-01",
     aligned = market.align_daily_series(spark, data_dir)
     kept = aligned.filter((F.col("date") >= F.lit(start).cast("date")) & F.col("target").isNotNull())
     if sentiment:
-        kept = kept.join(area_sentiment(spark, data_dir), ["area", "date"], "left")
+        sent = sentiment_rows if sentiment_rows is not None else area_sentiment(spark, data_dir)
+        kept = kept.join(sent.select("area", "date", "sentiment"), ["area", "date"], "left")
     yoy = market.lagged_yoy_growth(spark, data_dir)
     monthly = yoy.select("area", F.col("month_end").alias("date"),
                          *[F.when(F.col("series") == s, F.col("yoy")).alias(c)
@@ -71,9 +72,11 @@ def panel_stages(spark: SparkSession, data_dir: str, start: str = "2023-01-01",
 
 
 def build_panel(spark: SparkSession, data_dir: str, start: str = "2023-01-01",
-                sentiment: bool = True) -> DataFrame:
+                sentiment: bool = True, sentiment_rows: DataFrame | None = None) -> DataFrame:
+    """The panel with filled value columns; ``sentiment_rows`` (area, date, sentiment)
+    replaces the merged stored and fresh sentiment when given."""
     cols = value_columns(sentiment)
-    return panel_stages(spark, data_dir, start, sentiment).select("area", "date", *cols)
+    return panel_stages(spark, data_dir, start, sentiment, sentiment_rows).select("area", "date", *cols)
 
 
 def trading_day_panel(spark: SparkSession, data_dir: str, start: str = "2023-01-01",

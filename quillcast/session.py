@@ -56,3 +56,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_path(spark, "checkpoints"))
     return sc.getCheckpointDir()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Grouped pandas functions are pickled by reference to their module, so the
+    workers must import ``quillcast``.  The package is zipped on the driver and
+    distributed with ``SparkContext.addPyFile``, as for any cluster job.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import quillcast
+
+    sc = spark.sparkContext
+    if getattr(sc, "_quillcast_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(quillcast.__file__))
+    bundle = os.path.join(tempfile.mkdtemp(prefix="run-"), "quillcast.zip")
+    with zipfile.ZipFile(bundle, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(bundle)
+    sc._quillcast_shipped = True

@@ -119,6 +119,21 @@ def landed_docs(page_log: DataFrame) -> DataFrame:
                        "headline", "web_url")
 
 
+def landed_articles(page_log: DataFrame, before: str | None = None) -> DataFrame:
+    """Docs of kept pages shaped as articles (id, topic, pub_date, abstract, shard, fetched_at).
+
+    Only requests fetched before ``before`` are considered, as a run at that
+    time would have seen them.  The doc id is the article id.
+    """
+    log = page_log if before is None else page_log.filter(
+        F.col("fetched_at") < F.lit(before).cast("timestamp"))
+    docs = landed_docs(log)
+    fetched = distinct_requests(log).select("fetch_id", "fetched_at")
+    return docs.join(fetched, "fetch_id").select(
+        F.col("doc_id").alias("article_id"), "topic", "pub_date", "abstract",
+        F.lit("daily").alias("shard"), "fetched_at")
+
+
 def complete_articles(articles: DataFrame) -> DataFrame:
     """Articles with non-blank text and a parseable publication time (repeats kept)."""
     has_text = F.coalesce(F.col("abstract").rlike(NON_BLANK), F.lit(False))
