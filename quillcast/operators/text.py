@@ -133,12 +133,18 @@ def compound_score(text: Column, valences: Column, total: Column) -> Column:
 
 
 def score_documents(df: DataFrame, text: str, lexicon: DataFrame, name: str = "compound") -> DataFrame:
-    """Add the compound score of ``text`` to every row.
+    """Add the compound score of ``text`` to every row."""
+    kind_map, val_map = lexicon_maps(lexicon)
+    return score_with_maps(df, text, kind_map, val_map, name)
+
+
+def score_with_maps(df: DataFrame, text: str, kind_map: Column, val_map: Column,
+                    name: str = "compound") -> DataFrame:
+    """Score with prepared lexicon maps (see :func:`lexicon_maps`).
 
     The token array and the valence array are separate projections, each
     computed once per row; the rule lambdas only index into them.
     """
-    kind_map, val_map = lexicon_maps(lexicon)
     staged = df.withColumn("_info", token_info(F.col(text), kind_map, val_map))
     staged = staged.withColumns({"_low": has_lower_token(F.col("_info")),
                                  "_but": first_contrast(F.col("_info"))})

@@ -78,26 +78,38 @@ def directional_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         *SM, "rows", "hits", "directional_accuracy")
 
 
-def next_day_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's current next-day forecast paired with the close that arrived for its date."""
-    fc = distinct_forecasts(spark, data_dir)
-    runs = fc.groupBy(*SM, "run_date").agg(
+def pair_next_day(forecasts: DataFrame, closes: DataFrame) -> DataFrame:
+    """Each run's current next-day forecast paired with its date's non-null close.
+
+    ``forecasts`` are forecast-log rows (repeats removed); ``closes`` are
+    corrected (symbol, date, close) rows.
+    """
+    runs = forecasts.groupBy(*SM, "run_date").agg(
         F.max_by(F.struct("target_date", "prediction"),
                  F.struct("published_at", "target_date")).alias("c"))
     fx = runs.select(*SM, "run_date", F.col("c.target_date").alias("date"),
                      F.col("c.prediction").alias("prediction"))
-    closes = _closes(spark, data_dir).filter(F.col("close").isNotNull()).select(
+    actual = closes.filter(F.col("close").isNotNull()).select(
         "symbol", "date", F.col("close").alias("actual"))
-    return fx.join(closes, ["symbol", "date"])
+    return fx.join(actual, ["symbol", "date"])
 
 
-def published_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MAPE and directional accuracy of every run's out-of-sample next-day forecast."""
-    pairs = next_day_pairs(spark, data_dir)
+def score_next_day(pairs: DataFrame) -> DataFrame:
+    """rows, MAPE and directional accuracy per (symbol, model) of next-day pairs."""
     return metrics.score(pairs, SM, ["date", "run_date"], "actual", "prediction").select(
         *SM, "rows", "mape", "directional_accuracy")
 
 
+def next_day_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's current next-day forecast paired with the close that arrived for its date."""
+    return pair_next_day(distinct_forecasts(spark, data_dir), _closes(spark, data_dir))
+
+
+def published_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAPE and directional accuracy of every run's out-of-sample next-day forecast."""
+    return score_next_day(next_day_pairs(spark, data_dir))
+
+
 def forecast_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute and root mean squared error of published next-day forecasts."""
     pairs = next_day_pairs(spark, data_dir).filter(F.col("prediction").isNotNull())

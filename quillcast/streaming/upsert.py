@@ -1,0 +1,116 @@
+"""Incremental maintenance of keyed result tables from file streams.
+
+Each stream lands its micro-batches in an append-only table partitioned by
+batch id, finds the result keys the batch touches, recomputes those keys
+from everything landed so far with the same DataFrame code as the batch
+job, and writes a new snapshot of the result: the previous snapshot without
+the touched keys, plus the recomputed rows.
+
+Every write for batch ``b`` depends only on batch ``b``'s rows and the
+snapshot of the batch before it, and overwrites its own folders; a batch
+replayed after a restart (Structured Streaming re-delivers the same rows
+under the same id) therefore rewrites identical output.  Progress and
+restarts are tracked by the stream's checkpoint folder.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _fs_children(spark: SparkSession, root: str) -> list[tuple[str, bool]]:
+    """(name, has _SUCCESS) of the folders directly under ``root``, through Hadoop's FileSystem."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        if status.isDirectory():
+            child = status.getPath()
+            ok = fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS"))
+            out.append((child.getName(), bool(ok)))
+    return out
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType,
+                max_files_per_trigger: int | None = 1) -> DataFrame:
+    """A parquet file stream over a folder (or one file, through a glob on its folder)."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("basePath", folder).parquet(f"{folder}/{name[:-1]}[{name[-1]}]")
+    return reader.parquet(path)
+
+
+class SnapshotTable:
+    """A result table kept as one parquet snapshot per micro-batch id."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _path(self, batch_id: int) -> str:
+        return f"{self.root}/v={batch_id:012d}"
+
+    def _ids(self) -> list[int]:
+        return sorted(int(n[2:]) for n, ok in _fs_children(self.spark, self.root)
+                      if ok and n.startswith("v="))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest complete snapshot (older than ``before`` when given), or an empty table."""
+        ids = [i for i in self._ids() if before is None or i < before]
+        if not ids:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._path(ids[-1]))
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+            self._path(batch_id))
+
+
+class LandedTable:
+    """Append-only landed rows, partitioned by the micro-batch that brought them."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        (batch.select([f.name for f in self.schema.fields]).withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}"))
+
+    def read(self, upto: int) -> DataFrame:
+        names = sorted(n for n, ok in _fs_children(self.spark, self.root)
+                       if ok and n.startswith("batch=") and int(n[6:]) <= upto)
+        if not names:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.root}/{n}" for n in names]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def upsert_keys(previous: DataFrame, recomputed: DataFrame, touched: DataFrame,
+                keys: Sequence[str]) -> DataFrame:
+    """Previous result without the touched keys, plus the recomputed rows for them."""
+    kept = previous.join(touched.select(*keys).distinct(), list(keys), "left_anti")
+    return kept.unionByName(recomputed.select(*previous.columns))
+
+
+def run_stream(stream: DataFrame, checkpoint: str,
+               process: Callable[[DataFrame, int], None]) -> None:
+    """Run a stream over all available input (``availableNow``) and wait for it."""
+    query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
