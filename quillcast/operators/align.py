@@ -39,13 +39,15 @@ def lagged_yoy(monthly: DataFrame, keys: Sequence[str], time: str = "month_end",
     """Year-over-year growth in percent, delayed one row to avoid look-ahead.
 
     Values are carried over null months first; growth is
-    ``(v / v[-periods] - 1) * 100`` (null when either is null or the earlier
-    is 0) and the result at a month is the previous month's growth.
+    ``(v / v[-periods] - 1) * 100``, computed as ``(v - v0) / v0 * 100`` (null
+    when either is null or the earlier is 0), and the result at a month is the
+    previous month's growth.
     """
     w = series_window(keys, time)
     v = F.last(value, ignorenulls=True).over(running(keys, time))
     carried = monthly.withColumn("_v", v)
-    growth = (safe_ratio(F.col("_v"), F.lag("_v", periods).over(w)) - 1) * 100
+    prev = F.lag("_v", periods).over(w)
+    growth = safe_ratio(F.col("_v") - prev, prev) * 100
     grown = carried.withColumn("_g", growth)
     return grown.withColumn(name, F.lag("_g", 1).over(w)).drop("_v", "_g")
 

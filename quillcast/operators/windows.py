@@ -76,7 +76,7 @@ def pct_change(df: DataFrame, keys: Sequence[str], time: str, col: str, periods:
                name: str | None = None) -> DataFrame:
     """``(x / x[-periods] - 1) * 100`` by row; null when either is null or the earlier is 0."""
     prev = F.lag(col, periods).over(series_window(keys, time))
-    return df.withColumn(name or f"{col}_pct_{periods}", (safe_ratio(F.col(col), prev) - 1) * 100)
+    return df.withColumn(name or f"{col}_pct_{periods}", safe_ratio(F.col(col) - prev, prev) * 100)
 
 
 def publication_lag(df: DataFrame, keys: Sequence[str], time: str, col: str, periods: int = 1,
