@@ -195,3 +195,96 @@ def publication_folders(out_dir: str) -> list[str]:
             found += [f"{sym}/{m}" for m in sorted(os.listdir(f"{out_dir}/{sym}"))
                       if m.startswith("model=")]
     return found
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_CLOSES_SQL = """
+SELECT symbol, date, CASE WHEN isnan(close) THEN NULL ELSE close END AS close
+FROM (SELECT symbol, date, close,
+             row_number() OVER (PARTITION BY symbol, date ORDER BY ingested_at DESC, bar_id DESC) AS rn
+      FROM bars WHERE date >= DATE '2004-11-01' AND date < DATE '2026-08-22')
+WHERE rn = 1
+"""
+
+FORECAST_PERIOD_SQL = """
+SELECT forecast_id, symbol, model, run_date, target_date, prediction FROM forecast_log
+WHERE target_date >= DATE '2026-01-01' AND target_date < DATE '2027-01-01'
+"""
+
+CURRENT_PUBLICATIONS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM forecast_log),
+pubs AS (SELECT symbol, model, run_date, published_at, count(DISTINCT target_date) AS n_rows,
+                count(*) FILTER (WHERE prediction IS NULL) AS n_nulls, max(target_date) AS next_date
+         FROM f GROUP BY symbol, model, run_date, published_at),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY symbol, model, run_date ORDER BY published_at DESC) AS rn,
+                  count(*) OVER (PARTITION BY symbol, model, run_date) AS n_pubs FROM pubs)
+SELECT symbol, model, run_date, published_at, CAST(n_pubs AS INTEGER) AS publications,
+       CAST(n_rows AS INTEGER) AS "rows", CAST(n_nulls AS INTEGER) AS nulls, next_date
+FROM ranked WHERE rn = 1
+"""
+
+FORECAST_TABLE_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM forecast_log),
+lr AS (SELECT symbol, model, max(run_date) AS run_date FROM f GROUP BY symbol, model),
+lp AS (SELECT f.symbol, f.model, f.run_date, max(f.published_at) AS published_at
+       FROM f JOIN lr USING (symbol, model, run_date) GROUP BY f.symbol, f.model, f.run_date),
+cur AS (SELECT f.* FROM f JOIN lp USING (symbol, model, run_date, published_at)),
+pub AS (SELECT symbol, model, target_date AS date, max(prediction) AS prediction
+        FROM cur GROUP BY symbol, model, target_date)
+SELECT p.symbol, p.model, p.date, p.prediction, c.close AS actual,
+       p.date = max(p.date) OVER (PARTITION BY p.symbol, p.model) AS is_future
+FROM pub p LEFT JOIN ({_CLOSES_SQL}) c ON c.symbol = p.symbol AND c.date = p.date
+"""
+
+FORECAST_MAPE_SQL = f"""
+SELECT symbol, model,
+       count(*) FILTER (WHERE prediction IS NOT NULL AND actual IS NOT NULL AND actual <> 0) AS rows_used,
+       100 * avg(abs((actual - prediction) / actual))
+           FILTER (WHERE prediction IS NOT NULL AND actual IS NOT NULL AND actual <> 0) AS mape
+FROM ({FORECAST_TABLE_SQL}) GROUP BY symbol, model
+"""
+
+DIRECTIONAL_ACCURACY_SQL = f"""
+WITH p AS (SELECT * FROM ({FORECAST_TABLE_SQL}) WHERE actual IS NOT NULL),
+d AS (SELECT symbol, model,
+             sign(actual - lag(actual) OVER w) AS da, sign(prediction - lag(prediction) OVER w) AS dp
+      FROM p WINDOW w AS (PARTITION BY symbol, model ORDER BY date))
+SELECT symbol, model, count(*) AS "rows",
+       count(*) FILTER (WHERE da IS NOT NULL AND dp IS NOT NULL AND da = dp) AS hits,
+       100.0 * count(*) FILTER (WHERE da IS NOT NULL AND dp IS NOT NULL AND da = dp) / count(*)
+           AS directional_accuracy
+FROM d GROUP BY symbol, model
+"""
+
+PUBLISHED_SCORING_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM forecast_log),
+cur AS (SELECT symbol, model, run_date, target_date AS date, prediction FROM (
+          SELECT *, row_number() OVER (PARTITION BY symbol, model, run_date
+                                       ORDER BY published_at DESC, target_date DESC) AS rn FROM f)
+        WHERE rn = 1),
+pairs AS (SELECT cur.*, c.close AS actual FROM cur JOIN ({_CLOSES_SQL}) c
+          ON c.symbol = cur.symbol AND c.date = cur.date WHERE c.close IS NOT NULL),
+d AS (SELECT *, sign(actual - lag(actual) OVER w) AS da, sign(prediction - lag(prediction) OVER w) AS dp
+      FROM pairs WINDOW w AS (PARTITION BY symbol, model ORDER BY date, run_date))
+SELECT symbol, model, count(*) AS "rows",
+       100 * avg(abs((actual - prediction) / actual))
+           FILTER (WHERE prediction IS NOT NULL AND actual <> 0) AS mape,
+       100.0 * count(*) FILTER (WHERE da IS NOT NULL AND dp IS NOT NULL AND da = dp) / count(*)
+           AS directional_accuracy
+FROM d GROUP BY symbol, model
+"""
+
+FORECAST_ERROR_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM forecast_log),
+cur AS (SELECT symbol, model, run_date, target_date AS date, prediction FROM (
+          SELECT *, row_number() OVER (PARTITION BY symbol, model, run_date
+                                       ORDER BY published_at DESC, target_date DESC) AS rn FROM f)
+        WHERE rn = 1),
+pairs AS (SELECT cur.*, c.close AS actual FROM cur JOIN ({_CLOSES_SQL}) c
+          ON c.symbol = cur.symbol AND c.date = cur.date
+          WHERE c.close IS NOT NULL AND cur.prediction IS NOT NULL)
+SELECT symbol, model, count(*) AS "rows", avg(abs(prediction - actual)) AS mae,
+       sqrt(avg((prediction - actual) ^ 2)) AS rmse, avg(prediction - actual) AS bias
+FROM pairs GROUP BY symbol, model
+"""

@@ -176,3 +176,136 @@ def history_sufficiency_check(spark: SparkSession, data_dir: str, train: int = 5
         out = out.withColumn("enough", F.when(F.col("enough"), F.col("enough")).otherwise(
             F.raise_error(F.concat(F.lit("not enough history for "), F.col("symbol")))))
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# the results of the jobs above with default parameters.
+
+SELECT_CLOSES_SQL = """
+SELECT symbol, date, CASE WHEN isnan(close) THEN NULL ELSE close END AS close
+FROM (SELECT symbol, date, close,
+             row_number() OVER (PARTITION BY symbol, date ORDER BY ingested_at DESC, bar_id DESC) AS rn
+      FROM bars WHERE date >= DATE '2004-11-01' AND date < DATE '2026-08-22')
+WHERE rn = 1
+"""
+
+CURRENT_BARS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY ingested_at DESC, bar_id DESC) AS rn
+  FROM bars),
+versions AS (SELECT symbol, date, count(DISTINCT bar_id) AS versions FROM bars GROUP BY symbol, date)
+SELECT r.symbol, r.date, r.bar_id,
+       CASE WHEN isnan(r.open) THEN NULL ELSE r.open END AS open,
+       CASE WHEN isnan(r.high) THEN NULL ELSE r.high END AS high,
+       CASE WHEN isnan(r.low) THEN NULL ELSE r.low END AS low,
+       CASE WHEN isnan(r.close) THEN NULL ELSE r.close END AS close,
+       CASE WHEN r.volume >= 0 THEN r.volume END AS volume,
+       r.ingested_at, CAST(v.versions AS INTEGER) AS versions
+FROM ranked r JOIN versions v USING (symbol, date) WHERE r.rn = 1
+"""
+
+CURRENT_OBSERVATIONS_SQL = """
+SELECT series, area, date, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, published_at
+FROM (SELECT *, row_number() OVER (PARTITION BY series, area, date
+                                   ORDER BY published_at DESC, obs_id DESC) AS rn
+      FROM observations
+      WHERE date >= DATE '2004-11-01'
+        AND series IN ('usd_index', 'real_yield_10y', 'breakeven_10y', 'crude_spot', 'policy_rate',
+                       'cpi_index', 'money_stock'))
+WHERE rn = 1
+"""
+
+CHART_VALUE_BOUNDS_SQL = f"""
+WITH cur AS ({CURRENT_BARS_SQL})
+SELECT symbol, min(least(open, high, low, close)) * 0.999 AS lo,
+       max(greatest(open, high, low, close)) * 1.001 AS hi
+FROM cur GROUP BY symbol
+"""
+
+TARGET_CLOSES_SQL = f"""
+SELECT c.symbol, i.area, c.date, c.close
+FROM ({SELECT_CLOSES_SQL}) c JOIN instruments i ON i.symbol = c.symbol AND i.role = 'target'
+WHERE c.close IS NOT NULL
+"""
+
+TIME_INDEX_SQL = f"""
+SELECT symbol, date, row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS t
+FROM ({TARGET_CLOSES_SQL})
+"""
+
+LOG_POLYNOMIAL_TERMS_SQL = f"""
+SELECT symbol, date, t, CASE WHEN close > 0 THEN ln(close) END AS log_close,
+       CAST(t AS DOUBLE) AS t_1, CAST(t AS DOUBLE) ^ 2 AS t_2, CAST(t AS DOUBLE) ^ 3 AS t_3
+FROM (SELECT symbol, date, close, row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS t
+      FROM ({TARGET_CLOSES_SQL}))
+"""
+
+NEXT_BUSINESS_DAY_SQL = f"""
+SELECT symbol, max(date) AS last_date,
+       max(date) + CASE isodow(max(date)) WHEN 5 THEN 3 WHEN 6 THEN 2 ELSE 1 END AS next_date
+FROM ({TARGET_CLOSES_SQL}) GROUP BY symbol
+"""
+
+EVERY_OTHER_ROW_SQL = f"""
+SELECT symbol, t, date, close FROM (
+  SELECT symbol, date, close, row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS t
+  FROM ({SELECT_CLOSES_SQL}) WHERE close IS NOT NULL)
+WHERE t % 2 = 0
+"""
+
+PRICE_DIRECTION_SQL = f"""
+SELECT symbol, date, close,
+       CAST(sign(close - lag(close) OVER (PARTITION BY symbol ORDER BY date)) AS INTEGER) AS direction
+FROM ({SELECT_CLOSES_SQL}) WHERE close IS NOT NULL
+"""
+
+LATEST_ROWS_SQL = f"""
+SELECT symbol, CAST(rn AS INTEGER) AS rn, date, close FROM (
+  SELECT symbol, date, close, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn
+  FROM ({CURRENT_BARS_SQL}))
+WHERE rn <= 21
+"""
+
+FIRST_ROWS_SQL = f"""
+SELECT symbol, CAST(rn AS INTEGER) AS rn, date, close FROM (
+  SELECT symbol, date, close, row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn
+  FROM ({CURRENT_BARS_SQL}))
+WHERE rn <= 5
+"""
+
+HISTORY_SUFFICIENCY_SQL = """
+WITH cur AS (
+  SELECT symbol, date, CASE WHEN isnan(close) THEN NULL ELSE close END AS close
+  FROM (SELECT symbol, date, close,
+               row_number() OVER (PARTITION BY symbol, date ORDER BY ingested_at DESC, bar_id DESC) AS rn
+        FROM bars) WHERE rn = 1),
+s AS (SELECT c.symbol, c.date, row_number() OVER (PARTITION BY c.symbol ORDER BY c.date DESC) AS back,
+             count(*) OVER (PARTITION BY c.symbol) AS n
+      FROM cur c JOIN instruments i ON i.symbol = c.symbol AND i.role = 'target'
+      WHERE c.close IS NOT NULL)
+SELECT symbol, max(n) AS rows, max(n) >= 514 AS enough,
+       CASE WHEN max(n) >= 514 THEN min(date) FILTER (WHERE back <= 514) END AS first_kept,
+       max(date) AS last_date
+FROM s GROUP BY symbol
+"""
+
+ALIGN_DAILY_SERIES_SQL = f"""
+WITH closes AS (
+  SELECT i.area, c.date, i.role AS name, c.close AS value
+  FROM ({SELECT_CLOSES_SQL}) c JOIN instruments i ON i.symbol = c.symbol
+  WHERE i.role IN ('target', 'equity', 'volatility')),
+macro AS (
+  SELECT area, date, series AS name, value FROM ({CURRENT_OBSERVATIONS_SQL})
+  WHERE series IN ('usd_index', 'real_yield_10y', 'breakeven_10y', 'policy_rate', 'crude_spot')),
+long AS (SELECT * FROM closes UNION ALL SELECT * FROM macro)
+SELECT area, date,
+       max(value) FILTER (WHERE name = 'target') AS target,
+       max(value) FILTER (WHERE name = 'equity') AS equity,
+       max(value) FILTER (WHERE name = 'volatility') AS volatility,
+       max(value) FILTER (WHERE name = 'usd_index') AS usd_index,
+       max(value) FILTER (WHERE name = 'real_yield_10y') AS real_yield_10y,
+       max(value) FILTER (WHERE name = 'breakeven_10y') AS breakeven_10y,
+       max(value) FILTER (WHERE name = 'policy_rate') AS policy_rate,
+       max(value) FILTER (WHERE name = 'crude_spot') AS crude_spot
+FROM long GROUP BY area, date
+"""

@@ -248,3 +248,43 @@ def weekend_sentiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["SCHEMAS"]
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+LOAD_SENTIMENT_HISTORY_SQL = "SELECT topic, date, sentiment FROM sentiment_history"
+
+UNION_ARTICLE_SHARDS_SQL = "SELECT article_id, topic, pub_date, abstract, shard, fetched_at FROM articles"
+
+WEEKEND_COVERAGE_SQL = """
+WITH cur AS (
+  SELECT symbol, date, CASE WHEN isnan(close) THEN NULL ELSE close END AS close
+  FROM (SELECT symbol, date, close,
+               row_number() OVER (PARTITION BY symbol, date ORDER BY ingested_at DESC, bar_id DESC) AS rn
+        FROM bars WHERE date >= DATE '2004-11-01' AND date < DATE '2026-08-22') WHERE rn = 1),
+days AS (SELECT DISTINCT symbol, date FROM cur WHERE close IS NOT NULL),
+sent AS (SELECT i.symbol, h.topic, h.date FROM sentiment_history h
+         JOIN instruments i ON i.news_topic = h.topic AND i.role = 'target')
+SELECT s.symbol, s.topic, count(*) AS sentiment_days, count(d.date) AS matched,
+       count(*) - count(d.date) AS unmatched, count(*) FILTER (WHERE isodow(s.date) >= 6) AS weekend
+FROM sent s LEFT JOIN days d ON d.symbol = s.symbol AND d.date = s.date
+GROUP BY s.symbol, s.topic
+"""
+
+SENTIMENT_ROLLING_MEAN_SQL = """
+SELECT topic, date, sentiment,
+       avg(sentiment) OVER (PARTITION BY topic ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+           AS rolling_30
+FROM sentiment_history
+"""
+
+MONTH_FETCH_RANGES_SQL = """
+WITH runs AS (SELECT run_id, min(topic) AS topic, min(begin_date) AS s, max(end_date) AS e
+              FROM page_log GROUP BY run_id),
+months AS (SELECT run_id, topic, s, e, CAST(m AS DATE) AS month_start
+           FROM runs, generate_series(date_trunc('month', s), date_trunc('month', e), INTERVAL 1 MONTH) AS g(m))
+SELECT run_id, topic, month_start,
+       strftime(greatest(month_start, s), '%Y%m%d') AS begin_str,
+       strftime(least(last_day(month_start), e), '%Y%m%d') AS end_str
+FROM months
+"""
