@@ -1,4 +1,4 @@
-"""Lexicon-and-rule sentiment of free text, scored inside one row per document.
+"""Lexicon-and-rule sentiment of free text as a token-table Spark job.
 
 The score follows the rule-based compound score of Hutto and Gilbert (2014):
 
@@ -18,14 +18,21 @@ The score follows the rule-based compound score of Hutto and Gilbert (2014):
   ``s``, and ``compound = s / sqrt(s^2 + 15)`` rounded to four places; a text
   without any lexicon word scores 0.
 
-The lexicon is a small dimension table (``token, valence, kind``).  It is
-checked against a row bound and turned into a literal map, so every document
-is scored by JVM expressions over its own token array: no Python worker and no
-shuffle of token rows, however long the text.
+Plan: document-level facts (first contrast position, whether any token is
+not all capitals, the ``!`` count) come from regular expressions on the text;
+``posexplode`` yields one row per token; word valences come from a broadcast
+hash join with the lexicon (its size is checked first); boosters and
+negators among the previous three tokens are ``IN``-set tests.  Token
+contributions are summed per document by a hash aggregate that combines
+map-side, so only one row per document (and never the text) is shuffled.
+Everything runs in whole-stage generated code, without Python workers.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,114 +49,113 @@ CONTRAST_BEFORE, CONTRAST_AFTER = 0.5, 1.5
 
 # White space as Python's str.split() sees it (ASCII, Unicode separators and
 # the information separators), and the characters stripped from token ends.
-WHITESPACE = "[\\s\\p{Z}\\x1c-\\x1f\\x85]+"
+WS_CLASS = "\\s\\p{Z}\\x1c-\\x1f\\x85"
+WHITESPACE = f"[{WS_CLASS}]+"
 TOKEN_EDGE = "^[^\\p{L}\\p{N}']+|[^\\p{L}\\p{N}']+$"
+OUTER_WS = f"^[{WS_CLASS}]+|[{WS_CLASS}]+$"
+# A token without any cased letter (digits, symbols, emoji): not all capitals.
+UNCASED_TOKEN = f"(?:^|[{WS_CLASS}])[^\\p{{Lu}}\\p{{Ll}}\\p{{Lt}}{WS_CLASS}]+(?=[{WS_CLASS}]|$)"
 
 LEXICON_MAX_ROWS = 200_000
 
 
-def lexicon_maps(lexicon: DataFrame, max_rows: int = LEXICON_MAX_ROWS) -> tuple[Column, Column]:
-    """Literal ``token -> kind`` and ``token -> valence`` maps of a bounded lexicon.
+def lexicon_rules(lexicon: DataFrame, max_rows: int = LEXICON_MAX_ROWS) -> dict:
+    """Boosters by valence, negators and contrast tokens of a bounded lexicon (lower case).
 
-    Tokens are lower-cased.  A lexicon over ``max_rows`` entries is refused
-    rather than shipped inside the plan.
+    The lexicon is a small dimension table; a lexicon over ``max_rows``
+    entries is refused.
     """
-    rows = lexicon.select(F.lower("token").alias("token"), "kind", "valence").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    rows = (lexicon.filter(F.col("kind") != "word")
+            .select(F.lower("token").alias("token"), "kind", "valence").collect())
+    n_words = lexicon.filter(F.col("kind") == "word").limit(max_rows + 1).count()
+    if n_words + len(rows) > max_rows:
         raise ValueError(f"lexicon exceeds {max_rows} entries")
-    kinds, vals = {}, {}
+    boosters: dict[float, list[str]] = {}
     for r in rows:
-        kinds[r["token"]] = r["kind"]
-        vals[r["token"]] = float(r["valence"])
-    if not kinds:
-        empty = F.create_map().cast("map<string,string>")
-        return empty, F.create_map().cast("map<string,double>")
-    kind_map = F.create_map(*[F.lit(x) for kv in kinds.items() for x in kv])
-    val_map = F.create_map(*[F.lit(x) for k, v in vals.items() for x in (k, v)])
-    return kind_map, val_map
-
+        if r["kind"] == "booster":
+            boosters.setdefault(float(r["valence"]), []).append(r["token"])
+    return {"boosters": boosters,
+            "negators": sorted(r["token"] for r in rows if r["kind"] == "negator"),
+            "contrast": sorted(r["token"] for r in rows if r["kind"] == "contrast")}
 
-def _is_upper(tok: Column) -> Column:
-    return (tok == F.upper(tok)) & (tok != F.lower(tok))
 
+def lexicon_words(lexicon: DataFrame) -> DataFrame:
+    """(token, valence) of the lexicon's words, lower-cased, one row per token, for broadcasting."""
+    words = lexicon.filter(F.col("kind") == "word").select(
+        F.lower("token").alias("_lex"), F.col("valence").alias("_val"))
+    return F.broadcast(words.groupBy("_lex").agg(F.max("_val").alias("_val")))
 
-def token_info(text: Column, kind_map: Column, val_map: Column) -> Column:
-    """Array of ``struct(up, kind, val)`` per white-space token of ``text``."""
-    toks = F.filter(F.split(text, WHITESPACE), lambda x: x != "")
 
-    def info(tok: Column) -> Column:
-        stripped = F.regexp_replace(tok, TOKEN_EDGE, "")
-        low = F.lower(stripped)
-        return F.struct(_is_upper(stripped).alias("up"),
-                        F.try_element_at(kind_map, low).alias("kind"),
-                        F.try_element_at(val_map, low).alias("val"))
-    return F.transform(toks, info)
+def _stripped(tok: Column) -> Column:
+    return F.regexp_replace(tok, TOKEN_EDGE, "")
 
 
-def has_lower_token(info: Column) -> Column:
-    """Whether any token is not all capitals (capital emphasis needs a contrast)."""
-    return F.exists(info, lambda x: ~x["up"])
+def _is_upper(tok: Column) -> Column:
+    return (tok == F.upper(tok)) & (tok != F.lower(tok))
 
 
-def first_contrast(info: Column) -> Column:
-    """1-based position of the first contrast token, 0 when there is none."""
-    return F.array_position(F.transform(info, lambda x: x["kind"]), "contrast")
+def _first_contrast(clean: Column, contrast: Sequence[str]) -> Column:
+    """1-based token position of the first contrast token, 0 when there is none."""
+    if not contrast:
+        return F.lit(0)
+    alts = "|".join(re.escape(c) for c in contrast)
+    pattern = (f"(?iu)(?:^|[{WS_CLASS}])[^\\p{{L}}\\p{{N}}']*(?:{alts})[^\\p{{L}}\\p{{N}}']*"
+               f"(?=[{WS_CLASS}]|$)")
+    at = F.regexp_instr(clean, F.lit(pattern))
+    before = F.regexp_replace(F.substring(clean, F.lit(1), at - 1), OUTER_WS, "")
+    count = F.when(F.length(before) == 0, 0).otherwise(F.size(F.split(before, WHITESPACE)))
+    return F.when(at > 0, count + 1).otherwise(0)
 
 
-def token_valences(info: Column, has_lower: Column, contrast_at: Column) -> Column:
-    """Rule-adjusted valence per token (null for non-word tokens) of a ``token_info`` array.
+def score_texts(df: DataFrame, id_cols: Sequence[str], text: str, lexicon: DataFrame,
+                name: str = "compound") -> DataFrame:
+    """Compound score per distinct ``id_cols``: ``(id_cols..., name)``.
 
-    ``has_lower`` and ``contrast_at`` are per-document columns computed once,
-    so each token's rule costs a constant number of array lookups.
+    Rows sharing ``id_cols`` are taken as copies of one document (their
+    contributions are averaged, so exact repeats count once).  A null text
+    scores null.
     """
-
-    def valence(tok: Column, i: Column) -> Column:
-        v = F.when(tok["kind"] == "word", tok["val"])
-        v = F.when(tok["up"] & has_lower, v + F.signum(v) * CAPS_BOOST).otherwise(v)
-        sgn = F.signum(v)
-        boost = F.lit(0.0)
-        negs = F.lit(1.0)
-        for k, damp in enumerate(BOOSTER_DAMPING, start=1):
-            prev = F.when(i - k >= 0, F.try_element_at(info, i - k + 1))
-            boost = boost + F.when(prev["kind"] == "booster", prev["val"] * sgn * damp).otherwise(0.0)
-            negs = negs * F.when(prev["kind"] == "negator", F.lit(NEGATION_FACTOR)).otherwise(1.0)
-        v = (v + boost) * negs
-        pos = i + 1
-        scale = (F.when((contrast_at > 0) & (pos < contrast_at), CONTRAST_BEFORE)
-                 .when((contrast_at > 0) & (pos > contrast_at), CONTRAST_AFTER)
-                 .otherwise(1.0))
-        return v * scale
-    return F.transform(info, valence)
-
-
-def compound_score(text: Column, valences: Column, total: Column) -> Column:
-    """Add '!' emphasis to the valence sum ``total`` and normalise to [-1, 1] (4 places)."""
-    hits = F.exists(valences, lambda x: x.isNotNull())
-    bangs = F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))
-    emphasis = F.least(bangs, F.lit(EXCLAIM_CAP)) * EXCLAIM_BOOST
+    rules = lexicon_rules(lexicon)
+    ids = list(id_cols)
+    clean = F.regexp_replace(F.col(text), OUTER_WS, "")
+    docs = df.select(*ids, clean.alias("_clean")).withColumns({
+        "_fc": _first_contrast(F.col("_clean"), rules["contrast"]),
+        "_has_lower": F.col("_clean").rlike("\\p{Ll}") | F.col("_clean").rlike(UNCASED_TOKEN),
+        "_bangs": F.length("_clean") - F.length(F.replace(F.col("_clean"), F.lit("!"), F.lit(""))),
+        "_toks": F.split(F.col("_clean"), WHITESPACE),
+        "_nul": F.col("_clean").isNull().cast("int"),
+    })
+    toks = docs.select(*ids, "_fc", "_has_lower", "_bangs", "_toks", "_nul",
+                       F.posexplode_outer("_toks").alias("_pos", "_tok"))
+    toks = toks.withColumn("_s", _stripped(F.col("_tok")))
+    toks = toks.withColumn("_low", F.lower("_s"))
+    toks = toks.join(lexicon_words(lexicon), F.col("_low") == F.col("_lex"), "left")
+    v = F.col("_val")
+    sgn = F.signum(v)
+    caps = F.when(_is_upper(F.col("_s")) & F.col("_has_lower"), sgn * CAPS_BOOST).otherwise(0.0)
+    boost, negs = F.lit(0.0), F.lit(1.0)
+    for k, damp in enumerate(BOOSTER_DAMPING, start=1):
+        prev = F.when(F.col("_pos") - k >= 0,
+                      F.lower(_stripped(F.try_element_at("_toks", F.col("_pos") - k + 1))))
+        bval = F.lit(0.0)
+        for val, words in rules["boosters"].items():
+            bval = F.when(prev.isin(words), F.lit(val)).otherwise(bval)
+        boost = boost + bval * sgn * damp
+        if rules["negators"]:
+            negs = negs * F.when(prev.isin(rules["negators"]), F.lit(NEGATION_FACTOR)).otherwise(1.0)
+    pos = F.col("_pos") + 1
+    fc = F.col("_fc")
+    scale = (F.when((fc > 0) & (pos < fc), CONTRAST_BEFORE)
+             .when((fc > 0) & (pos > fc), CONTRAST_AFTER).otherwise(1.0))
+    contrib = (v + caps + boost) * negs * scale
+    agg = toks.groupBy(*ids).agg(
+        F.sum(contrib).alias("_sum"), F.count(v).alias("_hits"),
+        F.count(F.when(F.col("_pos") == 0, 1)).alias("_copies"),
+        F.max("_bangs").alias("_bangs"), F.max("_nul").alias("_null"))
+    total = F.col("_sum") / F.greatest(F.col("_copies"), F.lit(1))
+    emphasis = F.least(F.col("_bangs"), F.lit(EXCLAIM_CAP)) * EXCLAIM_BOOST
     s = F.when(total != 0, total + F.signum(total) * emphasis).otherwise(total)
     compound = F.round(s / F.sqrt(s * s + NORMALISER), 4)
-    return F.when(text.isNull(), F.lit(None).cast("double")).when(~hits, F.lit(0.0)).otherwise(compound)
-
-
-def score_documents(df: DataFrame, text: str, lexicon: DataFrame, name: str = "compound") -> DataFrame:
-    """Add the compound score of ``text`` to every row."""
-    kind_map, val_map = lexicon_maps(lexicon)
-    return score_with_maps(df, text, kind_map, val_map, name)
-
-
-def score_with_maps(df: DataFrame, text: str, kind_map: Column, val_map: Column,
-                    name: str = "compound") -> DataFrame:
-    """Score with prepared lexicon maps (see :func:`lexicon_maps`).
-
-    The token array and the valence array are separate projections, each
-    computed once per row; the rule lambdas only index into them.
-    """
-    staged = df.withColumn("_info", token_info(F.col(text), kind_map, val_map))
-    staged = staged.withColumns({"_low": has_lower_token(F.col("_info")),
-                                 "_but": first_contrast(F.col("_info"))})
-    staged = staged.withColumn("_val", token_valences(F.col("_info"), F.col("_low"), F.col("_but")))
-    staged = staged.withColumn("_sum", F.aggregate("_val", F.lit(0.0),
-                                                   lambda acc, x: acc + F.coalesce(x, F.lit(0.0))))
-    return (staged.withColumn(name, compound_score(F.col(text), F.col("_val"), F.col("_sum")))
-            .drop("_info", "_low", "_but", "_val", "_sum"))
+    score = (F.when(F.col("_null") == 1, F.lit(None).cast("double"))
+             .when(F.col("_hits") == 0, F.lit(0.0)).otherwise(compound))
+    return agg.select(*ids, score.alias(name))

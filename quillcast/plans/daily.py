@@ -61,7 +61,7 @@ def daily_forecast_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_O
     n = F.col("n")
     first = F.when(n >= need, n - origins - 1)
     fits = boosted.rolling_boosted_fits(feats, panel.feature_columns(True), window, first, n - 1,
-                                        params)
+                                        params, origins=origins + 1)
     fits = fits.withColumn("date", F.coalesce("date", next_business_day("origin_date")))
     targets = mk.symbols_with_role(read_table(spark, data_dir, "instruments")).select("area", "symbol")
     table = fits.join(targets, "area").select("area", "symbol", "date", "prediction", "actual")

@@ -107,8 +107,9 @@ def scored_articles(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     Scoring happens before the per-article reduction, so the shuffle carries
     only (id, topic, date, score) and never the text.
     """
-    complete = news.with_event_date(news.complete_articles(articles))
-    scored = text.score_documents(complete, "abstract", lexicon)
+    complete = news.complete_articles(articles)
+    ids = ["article_id", "fetched_at", "shard", "topic", "pub_date"]
+    scored = news.with_event_date(text.score_texts(complete, ids, "abstract", lexicon))
     return news.latest_article_versions(scored, ["topic", "event_date", "compound"])
 
 

@@ -106,12 +106,12 @@ def stream_daily_sentiment(spark: SparkSession, data_dir: str, state_dir: str |
     landed = LandedTable(spark, f"{root}/landed", SCORED)
     latest = SnapshotTable(spark, f"{root}/articles", LATEST)
     daily = SnapshotTable(spark, f"{root}/daily", DAILY_OUT)
-    kind_map, val_map = text.lexicon_maps(read_table(spark, data_dir, "lexicon"))
+    lexicon = read_table(spark, data_dir, "lexicon")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        complete = news_src.complete_articles(batch).withColumn("event_date", event_date("pub_date"))
-        scored = text.score_with_maps(complete, "abstract", kind_map, val_map)
-        landed.append(scored, batch_id)
+        ids = ["article_id", "fetched_at", "shard", "topic", "pub_date"]
+        scored = text.score_texts(news_src.complete_articles(batch), ids, "abstract", lexicon)
+        landed.append(scored.withColumn("event_date", event_date("pub_date")), batch_id)
         ids = batch.select("article_id").distinct()
         rows = landed.read(batch_id).join(ids, "article_id", "left_semi")
         new_latest = news_src.latest_article_versions(rows, ["topic", "event_date", "compound"])
