@@ -36,6 +36,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillcast.operators.blocks import spread_for_cpu
+
 # Rule constants of the compound score: capital emphasis, negation scale,
 # per-'!' emphasis with its cap, normalisation constant, and the damping of a
 # booster 1, 2 and 3 tokens before the word.
@@ -118,16 +120,16 @@ def score_texts(df: DataFrame, id_cols: Sequence[str], text: str, lexicon: DataF
     rules = lexicon_rules(lexicon)
     ids = list(id_cols)
     clean = F.regexp_replace(F.col(text), OUTER_WS, "")
-    docs = df.select(*ids, clean.alias("_clean")).withColumns({
+    docs = spread_for_cpu(df.select(*ids, clean.alias("_clean"))).withColumns({
         "_fc": _first_contrast(F.col("_clean"), rules["contrast"]),
         "_has_lower": F.col("_clean").rlike("\\p{Ll}") | F.col("_clean").rlike(UNCASED_TOKEN),
         "_bangs": F.length("_clean") - F.length(F.replace(F.col("_clean"), F.lit("!"), F.lit(""))),
-        "_toks": F.split(F.col("_clean"), WHITESPACE),
+        "_strs": F.transform(F.split(F.col("_clean"), WHITESPACE), _stripped),
         "_nul": F.col("_clean").isNull().cast("int"),
     })
-    toks = docs.select(*ids, "_fc", "_has_lower", "_bangs", "_toks", "_nul",
-                       F.posexplode_outer("_toks").alias("_pos", "_tok"))
-    toks = toks.withColumn("_s", _stripped(F.col("_tok")))
+    docs = docs.withColumn("_lows", F.transform("_strs", F.lower))
+    toks = docs.select(*ids, "_fc", "_has_lower", "_bangs", "_lows", "_nul",
+                       F.posexplode_outer("_strs").alias("_pos", "_s"))
     toks = toks.withColumn("_low", F.lower("_s"))
     toks = toks.join(lexicon_words(lexicon), F.col("_low") == F.col("_lex"), "left")
     v = F.col("_val")
@@ -135,8 +137,7 @@ def score_texts(df: DataFrame, id_cols: Sequence[str], text: str, lexicon: DataF
     caps = F.when(_is_upper(F.col("_s")) & F.col("_has_lower"), sgn * CAPS_BOOST).otherwise(0.0)
     boost, negs = F.lit(0.0), F.lit(1.0)
     for k, damp in enumerate(BOOSTER_DAMPING, start=1):
-        prev = F.when(F.col("_pos") - k >= 0,
-                      F.lower(_stripped(F.try_element_at("_toks", F.col("_pos") - k + 1))))
+        prev = F.when(F.col("_pos") - k >= 0, F.try_element_at("_lows", F.col("_pos") - k + 1))
         bval = F.lit(0.0)
         for val, words in rules["boosters"].items():
             bval = F.when(prev.isin(words), F.lit(val)).otherwise(bval)
