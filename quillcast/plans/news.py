@@ -12,6 +12,7 @@ from quillcast.functions import calendar as cal
 from quillcast.operators import align, frames, text, windows
 from quillcast.sources import market as mk
 from quillcast.sources import news
+from quillcast.session import shared_path
 from quillcast.sources.sinks import overwrite_table
 from quillcast.sources.tables import SCHEMAS, read_table, table_path
 
@@ -34,9 +35,13 @@ def flatten_page_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_backfill_landing(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
-    """Flat article records of committed months; with ``out_dir`` the table is overwritten there."""
+    """Flat article records of committed months, overwriting the landed article table.
+
+    The table goes to ``out_dir`` (by default a fixed folder below the
+    session's shared folder) and the written table is returned.
+    """
     docs = news.landed_docs(_t(spark, data_dir, "page_log"))
-    return overwrite_table(docs, out_dir, spark) if out_dir else docs
+    return overwrite_table(docs, out_dir or shared_path(spark, "tables", "landed_articles"), spark)
 
 
 def complete_fetch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,17 +186,17 @@ def incremental_sentiment_merge(spark: SparkSession, data_dir: str,
                                 store: str | None = None) -> DataFrame:
     """Fresh daily sentiment merged into history, fresh values winning; safe to rerun.
 
-    With ``store`` (a parquet folder) the merged table replaces the stored one:
-    the merge is written to a new folder next to it first, so the old table is
-    never read while it is being overwritten.
+    The merged table replaces the stored one in ``store`` (a parquet folder,
+    by default a fixed folder below the session's shared folder).  The merge
+    is written to a staging folder first, so the stored table is never read
+    while it is being overwritten, and the written table is returned.
     """
     hist = _t(spark, data_dir, "sentiment_history")
     fresh = daily_sentiment_index(spark, data_dir)
     merged = merge_sentiment(hist, fresh)
-    if store:
-        staged = overwrite_table(merged, f"{store}.staged", spark)
-        return overwrite_table(staged, store, spark)
-    return merged
+    store = store or shared_path(spark, "tables", "sentiment_store")
+    staged = overwrite_table(merged, f"{store}.staged", spark)
+    return overwrite_table(staged, store, spark)
 
 
 def sentiment_history_rebuild(spark: SparkSession, data_dir: str,
@@ -204,7 +209,7 @@ def sentiment_history_rebuild(spark: SparkSession, data_dir: str,
     daily = windows.rolling_mean(daily, ["topic"], "date", "sentiment", window, 1,
                                  f"rolling_{window}")
     out = daily.select("topic", "date", "row_num", "sentiment", f"rolling_{window}")
-    return overwrite_table(out, out_dir, spark) if out_dir else out
+    return overwrite_table(out, out_dir or shared_path(spark, "tables", "sentiment_history"), spark)
 
 
 # --- sentiment on trading days ----------------------------------------------------

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from quillcast.operators import profile, windows
 from quillcast.plans import market, news
 from quillcast.sources import market as mk
+from quillcast.session import shared_path
+from quillcast.sources.sinks import overwrite_table
 from quillcast.sources.tables import read_table
 
 DAILY = list(market.DAILY_COLUMNS)
@@ -141,11 +143,16 @@ def panel_correlation_matrix(spark: SparkSession, data_dir: str, start: str = "2
     return profile.correlation_matrix(build_panel(spark, data_dir, start, sentiment), ["area"], cols)
 
 
-def panel_exploration_report(spark: SparkSession, data_dir: str, start: str = "2006-01-01") -> DataFrame:
+def panel_exploration_report(spark: SparkSession, data_dir: str, start: str = "2006-01-01",
+                             out_dir: str | None = None) -> DataFrame:
     """Correlations of the long exploration panel (from 2006, without sentiment).
 
-    Its missing-value profile is :func:`panel_exploration_nulls`.
+    Its missing-value profile before and after filling
+    (:func:`panel_exploration_nulls`) is written to ``out_dir/null_profile``,
+    by default a fixed folder below the session's shared folder.
     """
+    out_dir = out_dir or shared_path(spark, "reports", "panel_exploration")
+    overwrite_table(panel_exploration_nulls(spark, data_dir, start), f"{out_dir}/null_profile", spark)
     return panel_correlation_matrix(spark, data_dir, start, sentiment=False)
 
 

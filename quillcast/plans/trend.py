@@ -10,7 +10,8 @@ from quillcast.functions.numeric import safe_log
 from quillcast.operators import frames, metrics, trend
 from quillcast.plans.market import target_series
 from quillcast.sources import market as mk
-from quillcast.sources.sinks import overwrite_table
+from quillcast.session import shared_path
+from quillcast.sources.sinks import overwrite_table, publish_forecast_csv
 from quillcast.sources.tables import read_table
 
 KEYS = ["symbol"]
@@ -76,17 +77,18 @@ def trend_backtest_study(spark: SparkSession, data_dir: str, year: int = 2025,
                          out_dir: str | None = None) -> DataFrame:
     """The baseline study: 325 rolling trend forecasts per target, scored on one year.
 
-    When ``out_dir`` is given the per-origin forecast table and the newest 252
-    residuals are written there (overwriting), and the scores are computed from
-    the written forecasts.
+    The per-origin forecast table and the newest 252 residuals per symbol are
+    written (overwriting) to ``out_dir``, by default a fixed folder below the
+    session's shared folder, and the scores are computed from the written
+    forecasts.
     """
+    out_dir = out_dir or shared_path(spark, "studies", "trend")
     bt = trend_backtest(spark, data_dir).select("symbol", "origin", "date", "actual", "prediction")
-    if out_dir:
-        bt = overwrite_table(bt, f"{out_dir}/trend_backtest", spark)
-        overwrite_table(frames.tail_rows(bt, KEYS, "date", 252).select(
-            "symbol", "date", "actual", "prediction",
-            (F.col("actual") - F.col("prediction")).alias("residual")),
-            f"{out_dir}/trend_residuals", spark)
+    bt = overwrite_table(bt, f"{out_dir}/trend_backtest", spark)
+    overwrite_table(frames.tail_rows(bt, KEYS, "date", 252).select(
+        "symbol", "date", "actual", "prediction",
+        (F.col("actual") - F.col("prediction")).alias("residual")),
+        f"{out_dir}/trend_residuals", spark)
     scored = frames.filter_period(bt, "date", year)
     return metrics.score(scored, KEYS, "date", "actual", "prediction").select(
         "symbol", "rows", "mape", "directional_accuracy")
@@ -98,8 +100,10 @@ def daily_trend_forecast_refresh(spark: SparkSession, data_dir: str, start: str
     """The daily refresh with the trend model: 10 backtest rows plus the next business day.
 
     Symbols with fewer than ``window + origins`` rows fail validation and are
-    left out; they are listed by :func:`failing_trend_symbols`.  With
-    ``publish_dir`` the table overwrites the published CSV forecast folders.
+    left out; they are listed by :func:`failing_trend_symbols` and written to
+    ``<publish_dir>/_failing_symbols``.  The table overwrites the published CSV
+    forecast folders under ``publish_dir`` (by default a fixed folder below the
+    session's shared folder) and the written table is returned.
     """
     s = log_series(spark, data_dir, start=start, end=None)
     s = s.filter(F.col("n") >= window + origins)
@@ -108,9 +112,11 @@ def daily_trend_forecast_refresh(spark: SparkSession, data_dir: str, start: str
                                         F.col("n") - 1, degree)
     out = out.withColumn("date", F.coalesce("date", next_business_day("origin_date")))
     table = out.select("symbol", "date", "prediction", "actual")
-    if publish_dir:
-        from quillcast.sources.sinks import publish_forecast_csv
-        publish_forecast_csv(table.withColumn("model", F.lit("trend")), publish_dir)
+    publish_dir = publish_dir or shared_path(spark, "published_forecasts", "trend")
+    table = overwrite_table(table, f"{publish_dir}/_table", spark)
+    publish_forecast_csv(table.withColumn("model", F.lit("trend")), publish_dir)
+    overwrite_table(failing_trend_symbols(spark, data_dir, start, window + origins),
+                    f"{publish_dir}/_failing_symbols", spark)
     return table
 
 
