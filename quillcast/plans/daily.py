@@ -11,7 +11,7 @@ from quillcast.plans import boosted, news, panel
 from quillcast.session import shared_path
 from quillcast.sources import market as mk
 from quillcast.sources import news as news_src
-from quillcast.sources.sinks import overwrite_table, publish_forecast_csv
+from quillcast.sources.sinks import materialize, overwrite_table, publish_forecast_csv
 from quillcast.sources.tables import read_table
 
 AS_OF = "2026-08-22"
@@ -56,7 +56,7 @@ def daily_forecast_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_O
     model) under ``publish_dir``, by default a fixed folder below the
     session's shared folder, and the written table is returned.
     """
-    feats = daily_features(spark, data_dir, as_of, start)
+    feats = materialize(daily_features(spark, data_dir, as_of, start), spark, "daily_features")
     need = window + origins
     n = F.col("n")
     first = F.when(n >= need, n - origins - 1)

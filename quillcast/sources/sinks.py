@@ -27,6 +27,16 @@ def overwrite_table(df: DataFrame, path: str, spark: SparkSession | None = None,
     return spark.read.schema(df.schema).format(fmt).load(path)
 
 
+def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the shared folder and continue from the files.
+
+    Cuts the lineage before expensive fan-outs, so a lost executor costs a
+    re-read of the written table instead of recomputing the whole upstream.
+    """
+    from quillcast.session import shared_path
+    return overwrite_table(df, shared_path(spark, "staging", name, unique=True), spark)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with header CSV; a missing value is an empty field."""
     (df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
