@@ -288,3 +288,56 @@ SELECT symbol, model, count(*) AS "rows", avg(abs(prediction - actual)) AS mae,
        sqrt(avg((prediction - actual) ^ 2)) AS rmse, avg(prediction - actual) AS bias
 FROM pairs GROUP BY symbol, model
 """
+
+NEXT_DAY_PAIRS_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM forecast_log),
+cur AS (SELECT symbol, model, run_date, target_date AS date, prediction FROM (
+          SELECT *, row_number() OVER (PARTITION BY symbol, model, run_date
+                                       ORDER BY published_at DESC, target_date DESC) AS rn FROM f)
+        WHERE rn = 1)
+SELECT cur.*, c.close AS actual FROM cur JOIN ({_CLOSES_SQL}) c
+  ON c.symbol = cur.symbol AND c.date = cur.date WHERE c.close IS NOT NULL
+"""
+
+MODEL_COMPARISON_SQL = f"""
+WITH pairs AS (SELECT * FROM ({NEXT_DAY_PAIRS_SQL})
+               WHERE date >= DATE '2026-01-01' AND date < DATE '2027-01-01'),
+d AS (SELECT *, sign(actual - lag(actual) OVER w) AS da, sign(prediction - lag(prediction) OVER w) AS dp
+      FROM pairs WINDOW w AS (PARTITION BY symbol, model ORDER BY date, run_date)),
+s AS (SELECT symbol, model, count(*) AS n_rows,
+             100 * avg(abs((actual - prediction) / actual))
+                 FILTER (WHERE prediction IS NOT NULL AND actual <> 0) AS mape,
+             100.0 * count(*) FILTER (WHERE da IS NOT NULL AND dp IS NOT NULL AND da = dp) / count(*)
+                 AS directional_accuracy
+      FROM d GROUP BY symbol, model)
+SELECT symbol, model, n_rows AS "rows", mape, directional_accuracy,
+       coalesce(mape = min(mape) OVER (PARTITION BY symbol), false) AS best
+FROM s
+"""
+
+NAIVE_BASELINE_SQL = f"""
+WITH pairs AS ({NEXT_DAY_PAIRS_SQL}),
+nn AS (SELECT symbol, date, close FROM ({_CLOSES_SQL}) WHERE close IS NOT NULL),
+j AS (SELECT p.*, c.close AS naive FROM pairs p ASOF LEFT JOIN nn c ON p.symbol = c.symbol AND p.date > c.date),
+k AS (SELECT * FROM j WHERE naive IS NOT NULL AND actual <> 0)
+SELECT symbol, model, count(*) AS "rows",
+       100 * avg(abs((actual - prediction) / actual)) AS mape_model,
+       100 * avg(abs((actual - naive) / actual)) AS mape_naive,
+       count(*) FILTER (WHERE abs(actual - prediction) < abs(actual - naive)) AS wins
+FROM k GROUP BY symbol, model
+"""
+
+DASHBOARD_FEED_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM forecast_log),
+lr AS (SELECT symbol, model, max(run_date) AS run_date FROM f GROUP BY symbol, model),
+lp AS (SELECT f.symbol, f.model, f.run_date, max(f.published_at) AS published_at
+       FROM f JOIN lr USING (symbol, model, run_date) GROUP BY f.symbol, f.model, f.run_date),
+cur AS (SELECT f.* FROM f JOIN lp USING (symbol, model, run_date, published_at)),
+j AS (SELECT cur.*, c.close AS actual,
+             max(cur.target_date) OVER (PARTITION BY cur.symbol, cur.model) AS next_date
+      FROM cur LEFT JOIN ({_CLOSES_SQL}) c ON c.symbol = cur.symbol AND c.date = cur.target_date)
+SELECT symbol, model, max(run_date) AS run_date, max(next_date) AS next_date,
+       max(prediction) FILTER (WHERE target_date = next_date) AS next_prediction,
+       min(least(prediction, actual)) * 0.999 AS lo, max(greatest(prediction, actual)) * 1.001 AS hi
+FROM j GROUP BY symbol, model
+"""

@@ -309,3 +309,33 @@ SELECT area, date,
        max(value) FILTER (WHERE name = 'crude_spot') AS crude_spot
 FROM long GROUP BY area, date
 """
+
+FORWARD_FILL_SQL = f"""
+SELECT series, area, date, value,
+       last_value(value IGNORE NULLS) OVER (PARTITION BY series, area ORDER BY date
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filled
+FROM ({CURRENT_OBSERVATIONS_SQL})
+WHERE series IN ('usd_index', 'real_yield_10y', 'breakeven_10y', 'policy_rate', 'crude_spot')
+"""
+
+MONTH_END_LAST_SQL = f"""
+WITH obs AS (SELECT * FROM ({CURRENT_OBSERVATIONS_SQL}) WHERE series IN ('cpi_index', 'money_stock')),
+m AS (SELECT series, area, CAST(date_trunc('month', date) AS DATE) AS month,
+             arg_max(value, date) FILTER (WHERE value IS NOT NULL) AS value
+      FROM obs GROUP BY series, area, CAST(date_trunc('month', date) AS DATE)),
+span AS (SELECT series, area, min(month) AS lo, max(month) AS hi FROM m GROUP BY series, area),
+months AS (SELECT series, area, CAST(g AS DATE) AS month
+           FROM span, generate_series(lo, hi, INTERVAL 1 MONTH) AS t(g))
+SELECT months.series, months.area, last_day(months.month) AS month_end, m.value
+FROM months LEFT JOIN m USING (series, area, month)
+"""
+
+LAGGED_YOY_SQL = f"""
+WITH me AS ({MONTH_END_LAST_SQL}),
+c AS (SELECT *, last_value(value IGNORE NULLS) OVER (PARTITION BY series, area ORDER BY month_end
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS v FROM me),
+l AS (SELECT *, lag(v, 12) OVER (PARTITION BY series, area ORDER BY month_end) AS v0 FROM c),
+g AS (SELECT *, CASE WHEN v0 <> 0 THEN (v - v0) / v0 * 100 END AS growth FROM l)
+SELECT series, area, month_end, lag(growth) OVER (PARTITION BY series, area ORDER BY month_end) AS yoy
+FROM g
+"""

@@ -294,3 +294,37 @@ SELECT run_id, topic, month_start,
        strftime(least(last_day(month_start), e), '%Y%m%d') AS end_str
 FROM months
 """
+
+_TARGET_DAYS_SQL = """
+SELECT c.symbol, c.date FROM (
+  SELECT symbol, date, CASE WHEN isnan(close) THEN NULL ELSE close END AS close
+  FROM (SELECT symbol, date, close,
+               row_number() OVER (PARTITION BY symbol, date ORDER BY ingested_at DESC, bar_id DESC) AS rn
+        FROM bars WHERE date >= DATE '2004-11-01' AND date < DATE '2026-08-22') WHERE rn = 1) c
+JOIN instruments i ON i.symbol = c.symbol AND i.role = 'target'
+WHERE c.close IS NOT NULL
+"""
+
+_TARGET_SENTIMENT_SQL = """
+SELECT i.symbol, h.date, h.sentiment FROM sentiment_history h
+JOIN instruments i ON i.news_topic = h.topic AND i.role = 'target'
+"""
+
+ATTACH_EXACT_SQL = f"""
+SELECT d.symbol, d.date,
+       last_value(s.sentiment IGNORE NULLS) OVER (PARTITION BY d.symbol ORDER BY d.date
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sentiment
+FROM ({_TARGET_DAYS_SQL}) d LEFT JOIN ({_TARGET_SENTIMENT_SQL}) s ON s.symbol = d.symbol AND s.date = d.date
+"""
+
+ATTACH_ASOF_SQL = f"""
+SELECT d.symbol, d.date, s.sentiment
+FROM ({_TARGET_DAYS_SQL}) d ASOF LEFT JOIN ({_TARGET_SENTIMENT_SQL}) s
+  ON d.symbol = s.symbol AND d.date >= s.date
+"""
+
+INGEST_CUTOFF_SQL = """
+SELECT run_id, min(fetched_at) AS started_at,
+       CAST(min(fetched_at) AT TIME ZONE 'UTC' AT TIME ZONE 'America/New_York' AS DATE) - 1 AS cutoff
+FROM page_log GROUP BY run_id
+"""

@@ -39,6 +39,15 @@ CASES = [
     ("weekend_sentiment_coverage", news.weekend_sentiment_coverage, news.WEEKEND_COVERAGE_SQL),
     ("sentiment_rolling_mean", news.sentiment_rolling_mean, news.SENTIMENT_ROLLING_MEAN_SQL),
     ("month_fetch_ranges", news.month_fetch_ranges, news.MONTH_FETCH_RANGES_SQL),
+    ("forward_fill_series", market.forward_fill_series, market.FORWARD_FILL_SQL),
+    ("month_end_last_value", market.month_end_last_value, market.MONTH_END_LAST_SQL),
+    ("lagged_yoy_growth", market.lagged_yoy_growth, market.LAGGED_YOY_SQL),
+    ("attach_sentiment_exact", news.attach_sentiment_exact, news.ATTACH_EXACT_SQL),
+    ("attach_sentiment_asof", news.attach_sentiment_asof, news.ATTACH_ASOF_SQL),
+    ("ingest_cutoff_date", news.ingest_cutoff_date, news.INGEST_CUTOFF_SQL),
+    ("model_comparison", forecasts.model_comparison, forecasts.MODEL_COMPARISON_SQL),
+    ("naive_baseline_comparison", forecasts.naive_baseline_comparison, forecasts.NAIVE_BASELINE_SQL),
+    ("dashboard_feed", forecasts.dashboard_feed, forecasts.DASHBOARD_FEED_SQL),
 ]
 
 
