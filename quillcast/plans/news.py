@@ -328,3 +328,67 @@ SELECT run_id, min(fetched_at) AS started_at,
        CAST(min(fetched_at) AT TIME ZONE 'UTC' AT TIME ZONE 'America/New_York' AS DATE) - 1 AS cutoff
 FROM page_log GROUP BY run_id
 """
+
+FLATTEN_PAGES_SQL = """
+WITH p AS (SELECT DISTINCT fetch_id, body FROM page_log),
+j AS (SELECT fetch_id, CAST(json_extract(body, '$.response.docs') AS JSON[]) AS docs
+      FROM p WHERE body IS NOT NULL AND json_valid(body)
+        AND json_type(json_extract(body, '$.response.docs')) = 'ARRAY')
+SELECT fetch_id, CAST(i - 1 AS INTEGER) AS doc_pos, docs[i] ->> '_id' AS doc_id,
+       docs[i] ->> 'abstract' AS abstract, docs[i] ->> 'pub_date' AS pub_date,
+       docs[i] -> 'headline' ->> 'main' AS headline, docs[i] ->> 'section_name' AS section_name
+FROM j, generate_series(1, len(docs)) AS t(i)
+"""
+
+MONTH_STATES_SQL = """
+WITH p AS (SELECT DISTINCT * FROM page_log),
+pp AS (SELECT run_id, topic, begin_date, end_date, page, status,
+              CASE WHEN status = 200 AND body IS NOT NULL AND json_valid(body)
+                   THEN coalesce(json_array_length(json_extract(body, '$.response.docs')), 0)
+                   ELSE 0 END AS n
+       FROM p WHERE page < 5),
+m AS (SELECT *, status = 200 AND n > 0 AS contrib,
+             min(CASE WHEN NOT (status = 200 AND n > 0) THEN page END)
+                 OVER (PARTITION BY run_id, topic, begin_date, end_date) AS end_page
+      FROM pp),
+agg AS (SELECT run_id, topic, begin_date, end_date, min(end_page) AS end_page,
+               arg_min(status, page) FILTER (WHERE NOT contrib) AS end_status,
+               count(*) FILTER (WHERE contrib AND (end_page IS NULL OR page < end_page)) AS pages_used,
+               coalesce(sum(n) FILTER (WHERE contrib AND (end_page IS NULL OR page < end_page)), 0) AS docs
+        FROM m GROUP BY run_id, topic, begin_date, end_date),
+f AS (SELECT *, min(CASE WHEN end_status = 429 THEN begin_date END) OVER (PARTITION BY run_id) AS first_fail
+      FROM agg),
+s AS (SELECT *, CASE WHEN begin_date > first_fail THEN 'skipped'
+                     WHEN end_status = 429 AND begin_date = first_fail THEN 'failed'
+                     WHEN end_status IS NOT NULL AND end_status NOT IN (200, 429) THEN 'partial'
+                     ELSE 'complete' END AS state
+      FROM f)
+SELECT run_id, topic, begin_date, end_date, CAST(pages_used AS INTEGER) AS pages_used,
+       CAST(docs AS BIGINT) AS docs, state, state IN ('complete', 'partial') AS kept, first_fail, end_page
+FROM s
+"""
+
+RESUME_POINT_SQL = f"""
+WITH s AS ({MONTH_STATES_SQL})
+SELECT run_id, topic, min(begin_date) AS first_begin,
+       max(end_date) FILTER (WHERE kept AND (first_fail IS NULL OR begin_date < first_fail))
+           AS last_committed_end,
+       min(first_fail) IS NOT NULL AS stopped,
+       coalesce(min(first_fail), max(end_date) + 1) AS resume_from
+FROM s GROUP BY run_id, topic
+"""
+
+LANDING_SQL = f"""
+WITH s AS (SELECT * FROM ({MONTH_STATES_SQL}) WHERE kept),
+p AS (SELECT DISTINCT * FROM page_log),
+j AS (SELECT run_id, topic, begin_date, end_date, fetch_id, page,
+             CAST(json_extract(body, '$.response.docs') AS JSON[]) AS docs
+      FROM p WHERE status = 200 AND page < 5 AND body IS NOT NULL AND json_valid(body)
+        AND json_type(json_extract(body, '$.response.docs')) = 'ARRAY'),
+k AS (SELECT j.* FROM j JOIN s USING (run_id, topic, begin_date, end_date)
+      WHERE s.end_page IS NULL OR j.page < s.end_page)
+SELECT run_id, topic, fetch_id, page, docs[i] ->> '_id' AS doc_id, docs[i] ->> 'abstract' AS abstract,
+       docs[i] ->> 'pub_date' AS pub_date, docs[i] -> 'headline' ->> 'main' AS headline,
+       docs[i] ->> 'web_url' AS web_url
+FROM k, generate_series(1, len(docs)) AS t(i)
+"""

@@ -48,6 +48,10 @@ CASES = [
     ("model_comparison", forecasts.model_comparison, forecasts.MODEL_COMPARISON_SQL),
     ("naive_baseline_comparison", forecasts.naive_baseline_comparison, forecasts.NAIVE_BASELINE_SQL),
     ("dashboard_feed", forecasts.dashboard_feed, forecasts.DASHBOARD_FEED_SQL),
+    ("flatten_page_responses", news.flatten_page_responses, news.FLATTEN_PAGES_SQL),
+    ("complete_fetch_batches", news.complete_fetch_batches, news.MONTH_STATES_SQL),
+    ("fetch_resume_point", news.fetch_resume_point, news.RESUME_POINT_SQL),
+    ("news_backfill_landing", news.news_backfill_landing, news.LANDING_SQL),
 ]
 
 
