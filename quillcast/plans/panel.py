@@ -163,3 +163,31 @@ def panel_exploration_nulls(spark: SparkSession, data_dir: str, start: str = "20
 
 def column_pairs(cols: list[str]) -> list[tuple[str, str]]:
     return [(a, b) for a, b in combinations(sorted(cols), 2)]
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the
+# exploration panel (from 2006, without sentiment) and its correlation matrix.
+
+EXPLORATION_PANEL_SQL = f"""
+WITH a AS ({market.ALIGN_DAILY_SERIES_SQL}),
+k AS (SELECT * FROM a WHERE date >= DATE '2006-01-01' AND target IS NOT NULL),
+y AS ({market.LAGGED_YOY_SQL}),
+cpi AS (SELECT area, month_end, yoy FROM y WHERE series = 'cpi_index' AND yoy IS NOT NULL),
+mon AS (SELECT area, month_end, yoy FROM y WHERE series = 'money_stock' AND yoy IS NOT NULL),
+j1 AS (SELECT k.*, c.yoy AS cpi_yoy FROM k ASOF LEFT JOIN cpi c ON k.area = c.area AND k.date >= c.month_end),
+j2 AS (SELECT j1.*, m.yoy AS money_yoy FROM j1 ASOF LEFT JOIN mon m
+         ON j1.area = m.area AND j1.date >= m.month_end)
+SELECT area, date, target,
+       {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in
+                  ["equity", "volatility", "usd_index", "real_yield_10y", "breakeven_10y",
+                   "policy_rate", "crude_spot", "cpi_yoy", "money_yoy"])}
+FROM j2 WINDOW w AS (PARTITION BY area ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+EXPLORATION_CORRELATION_SQL = f"""
+WITH p AS ({EXPLORATION_PANEL_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT area, '{a}' AS col_a, '{b}' AS col_b, regr_count({a}, {b}) AS n, "
+    f"CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 "
+    f"THEN corr({a}, {b}) END AS corr FROM p GROUP BY area"
+    for a, b in combinations(sorted(DAILY + MONTHLY), 2))

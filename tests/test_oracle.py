@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from quillcast.plans import forecasts, market, news
+from quillcast.plans import forecasts, market, news, panel
 
 TABLES = ["articles", "page_log", "observations", "bars", "instruments", "sentiment_history",
           "lexicon", "forecast_log"]
@@ -52,6 +52,7 @@ CASES = [
     ("complete_fetch_batches", news.complete_fetch_batches, news.MONTH_STATES_SQL),
     ("fetch_resume_point", news.fetch_resume_point, news.RESUME_POINT_SQL),
     ("news_backfill_landing", news.news_backfill_landing, news.LANDING_SQL),
+    ("panel_exploration_report", panel.panel_exploration_report, panel.EXPLORATION_CORRELATION_SQL),
 ]
 
 
