@@ -7,8 +7,6 @@ count once.  Actuals come from the corrected closes of the bars table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -187,16 +185,6 @@ def publish_forecast_csv_job(spark: SparkSession, data_dir: str,
     return read_forecast_csv(spark, out_dir)
 
 
-def publication_folders(out_dir: str) -> list[str]:
-    """The ``symbol=<s>/model=<m>`` folders under a local publication path."""
-    found = []
-    for sym in sorted(os.listdir(out_dir)):
-        if sym.startswith("symbol="):
-            found += [f"{sym}/{m}" for m in sorted(os.listdir(f"{out_dir}/{sym}"))
-                      if m.startswith("model=")]
-    return found
-
-
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 _CLOSES_SQL = """

@@ -14,7 +14,7 @@ from quillcast.sources import market as mk
 from quillcast.sources import news
 from quillcast.session import shared_path
 from quillcast.sources.sinks import overwrite_table
-from quillcast.sources.tables import SCHEMAS, read_table, table_path
+from quillcast.sources.tables import read_table, table_path
 
 SENTIMENT_COLUMNS = ["topic", "date", "sentiment"]
 
@@ -253,8 +253,6 @@ def weekend_sentiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
              (F.col("sentiment_days") - F.col("matched")).alias("unmatched"), "weekend")
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["SCHEMAS"]
-
 
 # Reference SQL (DuckDB, tables registered as views under their names).
 

@@ -161,10 +161,6 @@ def panel_exploration_nulls(spark: SparkSession, data_dir: str, start: str = "20
     return panel_null_profile(spark, data_dir, start, sentiment=False)
 
 
-def column_pairs(cols: list[str]) -> list[tuple[str, str]]:
-    return [(a, b) for a, b in combinations(sorted(cols), 2)]
-
-
 # Reference SQL (DuckDB, tables registered as views under their names): the
 # exploration panel (from 2006, without sentiment) and its correlation matrix.
 
