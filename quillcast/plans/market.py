@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillcast.functions import calendar as cal
-from quillcast.functions.numeric import safe_log
+from quillcast.functions.numeric import polynomial_terms, safe_log
 from quillcast.operators import align, frames, windows
 from quillcast.sources import market as mk
 from quillcast.sources.tables import read_table
@@ -90,9 +90,8 @@ def time_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_polynomial_terms(spark: SparkSession, data_dir: str, degree: int = 3) -> DataFrame:
     """Log close and powers of the time index, the inputs of a trend fit."""
     indexed = windows.time_index(target_series(spark, data_dir), ["symbol"], "date")
-    powers = {f"t_{k}": F.pow(F.col("t").cast("double"), float(k)) for k in range(1, degree + 1)}
     return indexed.select("symbol", "date", "t", safe_log("close").alias("log_close"),
-                          *[v.alias(k) for k, v in powers.items()])
+                          *polynomial_terms("t", degree))
 
 
 def next_business_day(spark: SparkSession, data_dir: str) -> DataFrame:

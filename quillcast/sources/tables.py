@@ -55,3 +55,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if missing:
         raise ValueError(f"table {name} lacks columns {missing}")
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_dated_csv(spark: SparkSession, path: str, schema: T.StructType,
+                   ordinal: bool = False) -> DataFrame:
+    """Read a header CSV keyed by a date column with a declared schema.
+
+    With ``ordinal`` the file starts with an unnamed row-number column, which
+    is read as a long and dropped.  Values that do not fit the schema fail the
+    read (``FAILFAST``) instead of becoming nulls.
+    """
+    fields = ([T.StructField("_ordinal", T.LongType())] if ordinal else []) + list(schema.fields)
+    df = (spark.read.schema(T.StructType(fields)).option("header", True).option("mode", "FAILFAST")
+          .option("dateFormat", "yyyy-MM-dd").csv(path))
+    return df.drop("_ordinal") if ordinal else df
