@@ -22,7 +22,7 @@ from quillcast.session import shared_path
 from quillcast.sources import market as mk
 from quillcast.sources import news as news_src
 from quillcast.sources.tables import SCHEMAS, read_table, table_path
-from quillcast.streaming.upsert import LandedTable, SnapshotTable, file_stream, run_stream, upsert_keys
+from quillcast.streaming.upsert import LandedTable, SnapshotTable, file_stream, run_stream
 
 
 def _state(spark: SparkSession, name: str, state_dir: str | None) -> str:
@@ -42,15 +42,14 @@ def stream_bar_corrections(spark: SparkSession, data_dir: str, state_dir: str |
     """Current bar per (symbol, date) maintained as bars and late corrections stream in."""
     root = _state(spark, "bar_corrections", state_dir)
     landed = LandedTable(spark, f"{root}/landed", SCHEMAS["bars"])
-    result = SnapshotTable(spark, f"{root}/current", BARS_OUT)
     keys = ["symbol", "date"]
+    result = SnapshotTable(spark, f"{root}/current", BARS_OUT, keys)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         landed.append(batch, batch_id)
         touched = batch.select(*keys).distinct()
         rows = landed.read(batch_id).join(touched, keys, "left_semi")
-        result.write(upsert_keys(result.read(before=batch_id), mk.current_bars(rows), touched, keys),
-                     batch_id)
+        result.upsert(batch_id, mk.current_bars(rows), touched)
 
     src = file_stream(spark, source or table_path(data_dir, "bars"), SCHEMAS["bars"])
     run_stream(src, f"{root}/checkpoint", process)
@@ -68,15 +67,15 @@ def stream_macro_vintages(spark: SparkSession, data_dir: str, state_dir: str | N
     """Latest vintage of every macro observation, maintained as releases and revisions stream in."""
     root = _state(spark, "macro_vintages", state_dir)
     landed = LandedTable(spark, f"{root}/landed", SCHEMAS["observations"])
-    result = SnapshotTable(spark, f"{root}/current", OBS_OUT)
     keys = ["series", "area", "date"]
+    result = SnapshotTable(spark, f"{root}/current", OBS_OUT, keys)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         landed.append(batch, batch_id)
         touched = batch.select(*keys).distinct()
         rows = landed.read(batch_id).join(touched, keys, "left_semi")
         cur = mk.current_observations(rows, mk.ALL_MACRO, start)
-        result.write(upsert_keys(result.read(before=batch_id), cur, touched, keys), batch_id)
+        result.upsert(batch_id, cur, touched)
 
     src = file_stream(spark, source or table_path(data_dir, "observations"), SCHEMAS["observations"])
     run_stream(src, f"{root}/checkpoint", process)
@@ -104,8 +103,8 @@ def stream_daily_sentiment(spark: SparkSession, data_dir: str, state_dir: str |
     """
     root = _state(spark, "daily_sentiment", state_dir)
     landed = LandedTable(spark, f"{root}/landed", SCORED)
-    latest = SnapshotTable(spark, f"{root}/articles", LATEST)
-    daily = SnapshotTable(spark, f"{root}/daily", DAILY_OUT)
+    latest = SnapshotTable(spark, f"{root}/articles", LATEST, ["article_id"])
+    daily = SnapshotTable(spark, f"{root}/daily", DAILY_OUT, ["topic", "date"])
     lexicon = read_table(spark, data_dir, "lexicon")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -115,17 +114,16 @@ def stream_daily_sentiment(spark: SparkSession, data_dir: str, state_dir: str |
         ids = batch.select("article_id").distinct()
         rows = landed.read(batch_id).join(ids, "article_id", "left_semi")
         new_latest = news_src.latest_article_versions(rows, ["topic", "event_date", "compound"])
-        old_latest = latest.read(before=batch_id)
-        old_touched = old_latest.join(ids, "article_id", "left_semi")
-        merged = upsert_keys(old_latest, new_latest, ids, ["article_id"])
-        latest.write(merged, batch_id)
+        # The previous state is read as of the batch before; its version folders are
+        # never rewritten by this batch, so the lazy read stays valid after the upsert.
+        old_touched = latest.read(before=batch_id).join(ids, "article_id", "left_semi")
         days = (old_touched.select("topic", F.col("event_date").alias("date"))
                 .unionByName(new_latest.select("topic", F.col("event_date").alias("date"))).distinct())
+        latest.upsert(batch_id, new_latest, ids)
         merged = latest.read(before=batch_id + 1)
         affected = merged.join(days.withColumnRenamed("date", "event_date"), ["topic", "event_date"],
                                "left_semi")
-        fresh = news_plans.sentiment_index(affected)
-        daily.write(upsert_keys(daily.read(before=batch_id), fresh, days, ["topic", "date"]), batch_id)
+        daily.upsert(batch_id, news_plans.sentiment_index(affected), days)
 
     src = file_stream(spark, source or table_path(data_dir, "articles"), SCHEMAS["articles"])
     run_stream(src, f"{root}/checkpoint", process)
@@ -150,7 +148,7 @@ def stream_page_landing(spark: SparkSession, data_dir: str, state_dir: str | Non
     """
     root = _state(spark, "page_landing", state_dir)
     landed = LandedTable(spark, f"{root}/landed", SCHEMAS["page_log"])
-    result = SnapshotTable(spark, f"{root}/articles", LANDING_OUT)
+    result = SnapshotTable(spark, f"{root}/articles", LANDING_OUT, ["run_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         landed.append(batch, batch_id)
@@ -162,7 +160,7 @@ def stream_page_landing(spark: SparkSession, data_dir: str, state_dir: str | Non
                                | (F.col("pages_used") >= news_src.MAX_PAGES)
                                | (F.col("begin_date") < later)).filter("_known AND kept")
         docs = _known_docs(pages, known)
-        result.write(upsert_keys(result.read(before=batch_id), docs, runs, ["run_id"]), batch_id)
+        result.upsert(batch_id, docs, runs)
 
     src = file_stream(spark, source or table_path(data_dir, "page_log"), SCHEMAS["page_log"])
     run_stream(src, f"{root}/checkpoint", process)
@@ -197,7 +195,7 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str, state_dir: str |
     root = _state(spark, "forecast_scoring", state_dir)
     fc_landed = LandedTable(spark, f"{root}/forecasts", SCHEMAS["forecast_log"])
     bar_landed = LandedTable(spark, f"{root}/bars", SCHEMAS["bars"])
-    result = SnapshotTable(spark, f"{root}/scores", SCORE_OUT)
+    result = SnapshotTable(spark, f"{root}/scores", SCORE_OUT, ["symbol"])
     fc_cols = [f.name for f in SCHEMAS["forecast_log"].fields]
     bar_cols = [f.name for f in SCHEMAS["bars"].fields]
 
@@ -210,7 +208,7 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str, state_dir: str |
         all_fc = fc_landed.read(batch_id).join(syms, "symbol", "left_semi").dropDuplicates(["forecast_id"])
         closes = mk.select_closes(bar_landed.read(batch_id).join(syms, "symbol", "left_semi"))
         scores = fc_plans.score_next_day(fc_plans.pair_next_day(all_fc, closes))
-        result.write(upsert_keys(result.read(before=batch_id), scores, syms, ["symbol"]), batch_id)
+        result.upsert(batch_id, scores, syms)
 
     fcs = file_stream(spark, forecast_source or table_path(data_dir, "forecast_log"),
                       SCHEMAS["forecast_log"])

@@ -7,7 +7,7 @@ job, and writes a new snapshot of the result: the previous snapshot without
 the touched keys, plus the recomputed rows.
 
 Every write for batch ``b`` depends only on batch ``b``'s rows and the
-snapshot of the batch before it, and overwrites its own folders; a batch
+table as of the batch before it, and overwrites its own folders; a batch
 replayed after a restart (Structured Streaming re-delivers the same rows
 under the same id) therefore rewrites identical output.  Progress and
 restarts are tracked by the stream's checkpoint folder.
@@ -58,28 +58,61 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 class SnapshotTable:
-    """A result table kept as one parquet snapshot per micro-batch id."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    """A keyed result table whose rows live in hash buckets of the key.
+
+    Batch ``b`` writes new versions only of the buckets it touches, under
+    ``data/v=<b>/_b=<bucket>``, and a manifest ``manifest/v=<b>`` naming the
+    current version of every bucket (at most ``buckets`` rows).  Readers take
+    the newest complete manifest, so a batch costs the size of the buckets it
+    touches rather than of the whole table, and a replayed batch rewrites the
+    same folders with the same content.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
+                 buckets: int = 64):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.keys, self.buckets = list(keys), buckets
 
-    def _path(self, batch_id: int) -> str:
-        return f"{self.root}/v={batch_id:012d}"
+    def _bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("_b", F.pmod(F.hash(*self.keys), F.lit(self.buckets)))
 
-    def _ids(self) -> list[int]:
-        return sorted(int(n[2:]) for n, ok in _fs_children(self.spark, self.root)
-                      if ok and n.startswith("v="))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete snapshot (older than ``before`` when given), or an empty table."""
-        ids = [i for i in self._ids() if before is None or i < before]
+    def _manifest(self, before: int | None) -> dict[int, int]:
+        ids = sorted(int(n[2:]) for n, ok in _fs_children(self.spark, f"{self.root}/manifest")
+                     if ok and n.startswith("v="))
+        ids = [i for i in ids if before is None or i < before]
         if not ids:
+            return {}
+        rows = self.spark.read.parquet(f"{self.root}/manifest/v={ids[-1]:012d}").collect()
+        return {int(r["bucket"]): int(r["version"]) for r in rows}
+
+    def _read(self, manifest: dict[int, int], only: set[int] | None = None) -> DataFrame:
+        paths = [f"{self.root}/data/v={v:012d}/_b={b}" for b, v in sorted(manifest.items())
+                 if v >= 0 and (only is None or b in only)]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(ids[-1]))
+        return self.spark.read.schema(self.schema).parquet(*paths).select(
+            [f.name for f in self.schema.fields])
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            self._path(batch_id))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The whole table as of the newest batch (older than ``before`` when given)."""
+        return self._read(self._manifest(before))
+
+    def upsert(self, batch_id: int, recomputed: DataFrame, touched: DataFrame) -> None:
+        """Replace the rows of the ``touched`` keys with ``recomputed`` as batch ``batch_id``."""
+        touched = self._bucket(touched.select(*self.keys).distinct())
+        hit = {int(r["_b"]) for r in touched.select("_b").distinct().collect()}
+        manifest = self._manifest(batch_id)
+        previous = self._read(manifest, hit)
+        kept = previous.join(touched.select(*self.keys), self.keys, "left_anti")
+        cols = [f.name for f in self.schema.fields]
+        new = self._bucket(kept.select(*cols).unionByName(recomputed.select(*cols)))
+        new.write.mode("overwrite").partitionBy("_b").parquet(f"{self.root}/data/v={batch_id:012d}")
+        present = {int(r["_b"]) for r in new.select("_b").distinct().collect()}
+        for b in hit:
+            manifest[b] = batch_id if b in present else -1
+        rows = [(b, v) for b, v in sorted(manifest.items())]
+        (self.spark.createDataFrame(rows, "bucket int, version long").coalesce(1).write
+         .mode("overwrite").parquet(f"{self.root}/manifest/v={batch_id:012d}"))
 
 
 class LandedTable:
@@ -101,13 +134,6 @@ class LandedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-def upsert_keys(previous: DataFrame, recomputed: DataFrame, touched: DataFrame,
-                keys: Sequence[str]) -> DataFrame:
-    """Previous result without the touched keys, plus the recomputed rows for them."""
-    kept = previous.join(touched.select(*keys).distinct(), list(keys), "left_anti")
-    return kept.unionByName(recomputed.select(*previous.columns))
-
-
 def run_stream(stream: DataFrame, checkpoint: str,
                process: Callable[[DataFrame, int], None]) -> None:
     """Run a stream over all available input (``availableNow``) and wait for it."""
