@@ -44,12 +44,16 @@ def current_forecast_publications(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _latest_publication(fc: DataFrame) -> DataFrame:
-    """Rows of each (symbol, model)'s latest run and, within it, latest publication."""
-    w = Window.partitionBy(*SM)
-    latest = fc.withColumn("_run", F.max("run_date").over(w)).filter(F.col("run_date") == F.col("_run"))
-    latest = latest.withColumn("_pub", F.max("published_at").over(w)).filter(
-        F.col("published_at") == F.col("_pub"))
-    return latest.drop("_run", "_pub")
+    """Rows of each (symbol, model)'s latest run and, within it, latest publication.
+
+    One aggregate (combined map-side) finds the latest (run_date, published_at)
+    per key; joining on it keeps that publication's rows.  No window has to
+    gather a key's whole history in one task, however hot the key.
+    """
+    latest = fc.groupBy(*SM).agg(F.max(F.struct("run_date", "published_at")).alias("_cur"))
+    latest = latest.select(*SM, F.col("_cur.run_date").alias("run_date"),
+                           F.col("_cur.published_at").alias("published_at"))
+    return fc.join(latest, [*SM, "run_date", "published_at"])
 
 
 def forecast_table_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
