@@ -189,7 +189,7 @@ def publish_forecast_csv_job(spark: SparkSession, data_dir: str,
     return read_forecast_csv(spark, out_dir)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL statements of the expected results (DuckDB, tables registered as views under their names).
 
 _CLOSES_SQL = """
 SELECT symbol, date, CASE WHEN isnan(close) THEN NULL ELSE close END AS close

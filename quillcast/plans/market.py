@@ -177,7 +177,7 @@ def history_sufficiency_check(spark: SparkSession, data_dir: str, train: int = 5
     return out
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# SQL statements of the expected results (DuckDB, tables registered as views under their names) of
 # the results of the jobs above with default parameters.
 
 SELECT_CLOSES_SQL = """

@@ -254,7 +254,7 @@ def weekend_sentiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL statements of the expected results (DuckDB, tables registered as views under their names).
 
 LOAD_SENTIMENT_HISTORY_SQL = "SELECT topic, date, sentiment FROM sentiment_history"
 

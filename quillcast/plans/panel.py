@@ -161,7 +161,7 @@ def panel_exploration_nulls(spark: SparkSession, data_dir: str, start: str = "20
     return panel_null_profile(spark, data_dir, start, sentiment=False)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names): the
+# SQL statements of the expected results (DuckDB, tables registered as views under their names): the
 # exploration panel (from 2006, without sentiment) and its correlation matrix.
 
 EXPLORATION_PANEL_SQL = f"""

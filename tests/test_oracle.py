@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run by DuckDB over the same parquet tables."""
+"""Jobs compared with SQL statements of their expected results, run by DuckDB over the same parquet tables."""
 
 import datetime as dt
 import math
@@ -100,7 +100,7 @@ def duck(data_root):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, duck, data_root, sf, name, job, sql):
+def test_job_matches_expected_sql(spark, duck, data_root, sf, name, job, sql):
     folder = os.path.join(data_root, sf)
     for t in TABLES:
         duck.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
