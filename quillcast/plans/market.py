@@ -177,8 +177,8 @@ def history_sufficiency_check(spark: SparkSession, data_dir: str, train: int = 5
     return out
 
 
-# SQL statements of the expected results (DuckDB, tables registered as views under their names) of
-# the results of the jobs above with default parameters.
+# SQL statements of the expected results of the jobs above with default parameters
+# (DuckDB, tables registered as views under their names).
 
 SELECT_CLOSES_SQL = """
 SELECT symbol, date, CASE WHEN isnan(close) THEN NULL ELSE close END AS close
