@@ -29,6 +29,11 @@ def _state(spark: SparkSession, name: str, state_dir: str | None) -> str:
     return state_dir or shared_path(spark, "streams", name, unique=True)
 
 
+def _month_of_date():
+    """Bucket of time-keyed rows: the yyyymm month of ``date``; batches touch few months."""
+    return F.date_format("date", "yyyyMM")
+
+
 BARS_OUT = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType()),
     T.StructField("bar_id", T.LongType()), T.StructField("open", T.DoubleType()),
@@ -41,14 +46,15 @@ def stream_bar_corrections(spark: SparkSession, data_dir: str, state_dir: str |
                            source: str | None = None) -> DataFrame:
     """Current bar per (symbol, date) maintained as bars and late corrections stream in."""
     root = _state(spark, "bar_corrections", state_dir)
-    landed = LandedTable(spark, f"{root}/landed", SCHEMAS["bars"])
+    landed = LandedTable(spark, f"{root}/landed", SCHEMAS["bars"], _month_of_date)
     keys = ["symbol", "date"]
-    result = SnapshotTable(spark, f"{root}/current", BARS_OUT, keys)
+    result = SnapshotTable(spark, f"{root}/current", BARS_OUT, keys, bucket=_month_of_date)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         landed.append(batch, batch_id)
         touched = batch.select(*keys).distinct()
-        rows = landed.read(batch_id).join(touched, keys, "left_semi")
+        months = result.touched_buckets(touched)
+        rows = landed.read(batch_id, months).join(touched, keys, "left_semi")
         result.upsert(batch_id, mk.current_bars(rows), touched)
 
     src = file_stream(spark, source or table_path(data_dir, "bars"), SCHEMAS["bars"])
@@ -66,14 +72,15 @@ def stream_macro_vintages(spark: SparkSession, data_dir: str, state_dir: str | N
                           source: str | None = None, start: str = mk.DEFAULT_START) -> DataFrame:
     """Latest vintage of every macro observation, maintained as releases and revisions stream in."""
     root = _state(spark, "macro_vintages", state_dir)
-    landed = LandedTable(spark, f"{root}/landed", SCHEMAS["observations"])
+    landed = LandedTable(spark, f"{root}/landed", SCHEMAS["observations"], _month_of_date)
     keys = ["series", "area", "date"]
-    result = SnapshotTable(spark, f"{root}/current", OBS_OUT, keys)
+    result = SnapshotTable(spark, f"{root}/current", OBS_OUT, keys, bucket=_month_of_date)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         landed.append(batch, batch_id)
         touched = batch.select(*keys).distinct()
-        rows = landed.read(batch_id).join(touched, keys, "left_semi")
+        months = result.touched_buckets(touched)
+        rows = landed.read(batch_id, months).join(touched, keys, "left_semi")
         cur = mk.current_observations(rows, mk.ALL_MACRO, start)
         result.upsert(batch_id, cur, touched)
 

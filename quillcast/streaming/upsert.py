@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,12 +69,13 @@ class SnapshotTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
-                 buckets: int = 64):
+                 buckets: int = 64, bucket: Callable[[], Column] | None = None):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-        self.keys, self.buckets = list(keys), buckets
+        self.keys, self.buckets, self.bucket = list(keys), buckets, bucket
 
     def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("_b", F.pmod(F.hash(*self.keys), F.lit(self.buckets)))
+        expr = self.bucket() if self.bucket else F.pmod(F.hash(*self.keys), F.lit(self.buckets))
+        return df.withColumn("_b", expr.cast("int"))
 
     def _manifest(self, before: int | None) -> dict[int, int]:
         ids = sorted(int(n[2:]) for n, ok in _fs_children(self.spark, f"{self.root}/manifest")
@@ -97,6 +98,11 @@ class SnapshotTable:
         """The whole table as of the newest batch (older than ``before`` when given)."""
         return self._read(self._manifest(before))
 
+    def touched_buckets(self, touched: DataFrame) -> set[int]:
+        """Bucket ids holding the ``touched`` keys (at most ``buckets`` values)."""
+        b = self._bucket(touched.select(*self.keys).distinct())
+        return {int(r["_b"]) for r in b.select("_b").distinct().collect()}
+
     def upsert(self, batch_id: int, recomputed: DataFrame, touched: DataFrame) -> None:
         """Replace the rows of the ``touched`` keys with ``recomputed`` as batch ``batch_id``."""
         touched = self._bucket(touched.select(*self.keys).distinct())
@@ -116,22 +122,43 @@ class SnapshotTable:
 
 
 class LandedTable:
-    """Append-only landed rows, partitioned by the micro-batch that brought them."""
+    """Append-only landed rows, partitioned by micro-batch and, optionally, by a bucket column.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+    With ``bucket`` (a column expression, e.g. the month of the row's date)
+    the rows needed to recompute some keys are read only from the buckets of
+    those keys, in every batch, instead of from the whole landed history.
+    """
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.select([f.name for f in self.schema.fields]).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}"))
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 bucket: Callable[[], Column] | None = None):
+        self.spark, self.root, self.schema, self.bucket = spark, root.rstrip("/"), schema, bucket
 
-    def read(self, upto: int) -> DataFrame:
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select([f.name for f in self.schema.fields])
+        writer_path = f"{self.root}/batch={batch_id}"
+        if self.bucket is None:
+            rows.write.mode("overwrite").parquet(writer_path)
+        else:
+            rows.withColumn("_b", self.bucket().cast("int")).write.mode("overwrite").partitionBy(
+                "_b").parquet(writer_path)
+
+    def read(self, upto: int, buckets: set[int] | None = None) -> DataFrame:
         names = sorted(n for n, ok in _fs_children(self.spark, self.root)
                        if ok and n.startswith("batch=") and int(n[6:]) <= upto)
         if not names:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/{n}" for n in names]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        cols = [f.name for f in self.schema.fields]
+        if self.bucket is None or buckets is None:
+            paths = [f"{self.root}/{n}" for n in names]
+            return self.spark.read.schema(self.schema).parquet(*paths).select(*cols)
+        paths = []
+        for n in names:
+            have = {int(c[3:]) for c, _ in _fs_children(self.spark, f"{self.root}/{n}")
+                    if c.startswith("_b=")}
+            paths += [f"{self.root}/{n}/_b={b}" for b in sorted(have & buckets)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*cols)
 
 
 def run_stream(stream: DataFrame, checkpoint: str,
