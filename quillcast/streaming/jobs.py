@@ -151,16 +151,22 @@ def stream_page_landing(spark: SparkSession, data_dir: str, state_dir: str | Non
 
     A month is known when the page that ends it has arrived, all five pages
     contributed, or a later month of the run has started.  Runs touched by a
-    batch are recomputed from all their landed pages.
+    batch are recomputed from all their landed pages, which are stored in
+    buckets of the run id so only the touched runs' buckets are read.
     """
     root = _state(spark, "page_landing", state_dir)
-    landed = LandedTable(spark, f"{root}/landed", SCHEMAS["page_log"])
-    result = SnapshotTable(spark, f"{root}/articles", LANDING_OUT, ["run_id"])
+    def run_bucket():
+        return F.pmod(F.hash("run_id"), F.lit(64))
+
+    landed = LandedTable(spark, f"{root}/landed", SCHEMAS["page_log"], run_bucket)
+    result = SnapshotTable(spark, f"{root}/articles", LANDING_OUT, ["run_id"], bucket=run_bucket)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         landed.append(batch, batch_id)
         runs = batch.select("run_id").distinct()
-        pages = news_src.distinct_requests(landed.read(batch_id).join(runs, "run_id", "left_semi"))
+        hit = result.touched_buckets(runs)
+        pages = news_src.distinct_requests(
+            landed.read(batch_id, hit).join(runs, "run_id", "left_semi"))
         dec = news_src.month_decisions(pages)
         later = F.max("begin_date").over(Window.partitionBy("run_id"))
         known = dec.withColumn("_known", F.col("end_page").isNotNull()
