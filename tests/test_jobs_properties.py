@@ -48,6 +48,8 @@ JOBS = {
     "boosted_backtest": (lambda s, d: boosted.boosted_backtest(s, d, 3, params=SMALL), ["area", "origin"]),
     "boosted_model_fit": (lambda s, d: boosted.boosted_model_fit(s, d, params=SMALL), ["area"]),
     "daily_forecast_refresh": (lambda s, d: daily.daily_forecast_refresh(s, d, params=SMALL), ["area", "date"]),
+    "sentiment_feature_effect": (lambda s, d: boosted.sentiment_feature_effect(s, d, 3, params=SMALL), ["area"]),
+    "hybrid_latest_forecast": (stats.hybrid_latest_forecast, ["symbol"]),
 }
 
 
