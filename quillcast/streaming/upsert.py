@@ -72,6 +72,8 @@ class SnapshotTable:
                  buckets: int = 64, bucket: Callable[[], Column] | None = None):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
         self.keys, self.buckets, self.bucket = list(keys), buckets, bucket
+        self._made: set[tuple[int, int]] = set()
+        self._made_manifests: set[int] = set()
 
     def _bucket(self, df: DataFrame) -> DataFrame:
         expr = self.bucket() if self.bucket else F.pmod(F.hash(*self.keys), F.lit(self.buckets))
@@ -117,8 +119,32 @@ class SnapshotTable:
         for b in hit:
             manifest[b] = batch_id if b in present else -1
         rows = [(b, v) for b, v in sorted(manifest.items())]
+        previous_manifest = self._manifest(batch_id)
         (self.spark.createDataFrame(rows, "bucket int, version long").coalesce(1).write
          .mode("overwrite").parquet(f"{self.root}/manifest/v={batch_id:012d}"))
+        self._made |= {(batch_id, b) for b in present}
+        self._made_manifests.add(batch_id)
+        self._prune(manifest, previous_manifest, batch_id)
+
+    def _prune(self, current: dict[int, int], previous: dict[int, int], batch_id: int) -> None:
+        """Delete bucket versions and manifests this object wrote that no kept manifest uses.
+
+        The current and the previous manifest (needed to replay this batch) are
+        kept with every bucket version they name; nothing written by another
+        run or process is touched.
+        """
+        keep = {(v, b) for b, v in current.items()} | {(v, b) for b, v in previous.items()}
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for v, b in sorted(self._made - keep):
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/data/v={v:012d}/_b={b}")
+            path.getFileSystem(conf).delete(path, True)
+            self._made.discard((v, b))
+        prev_id = max((v for v in self._made_manifests if v < batch_id), default=None)
+        for v in sorted(self._made_manifests - {batch_id, prev_id}):
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/manifest/v={v:012d}")
+            path.getFileSystem(conf).delete(path, True)
+            self._made_manifests.discard(v)
 
 
 class LandedTable:
