@@ -272,3 +272,15 @@ def _within(batches: Iterator[pa.RecordBatch], t: float) -> Iterator[pa.RecordBa
         if batch.num_rows:
             near = ~_too_far(_cells(batch.column(2)), _cells(batch.column(3)), t)
             yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array(near))
+
+
+def drop_near_copies(docs: DataFrame, text_col: str = "text", *, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Keep one row of each group of linked documents, the first in table order.
+
+    Rows without words are no copies of anything and all stay, as do all columns.  Repeated
+    rows, repeated ids and null ids need no care: rows are told apart by their own number.
+    """
+    docs = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), docs.sparkSession, "numbered")
+    linked = jaccard_components(docs, "_row", text_col, shingle=shingle, threshold=threshold)
+    copies = linked.where("component_id <> _row").select("_row")
+    return docs.join(copies, "_row", "left_anti").drop("_row")
