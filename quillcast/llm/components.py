@@ -11,7 +11,7 @@ from quillcast.sources.sinks import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``; the component is its smallest node.
 
-    Alternates two steps until nothing changes: every node hands its larger
+    Alternates two steps until only stars are left: every node hands its larger
     neighbours to its smallest neighbour, then its smaller ones.  Each keeps the
     connectivity and the graph shrinks to stars in a logarithmic number of steps.
     Edges are combined before each shuffle and written to the shared folder, so
@@ -20,7 +20,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = materialize(links, spark, "links")
-    before = None
     while True:
         both = links.union(links.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -31,9 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
             .select("e.*").where("a <> b").distinct())
         links = materialize(small, spark, "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+        roles = links.select(F.col("a").alias("n"), F.lit(1).alias("below")).union(links.select("b", F.lit(0)).distinct())
+        if not roles.groupBy("n").agg(F.count("*").alias("links")).where("links > 1").take(1):
+            break  # every node has one link, to a node that has none: only stars are left
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

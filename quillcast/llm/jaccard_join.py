@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,14 +42,16 @@ from quillcast.sources.sinks import materialize
 
 CELLS = 64
 BAND_GROWTH = 1.5
-FIRST_PIVOTS = 64
+PIVOTS_AT_ONCE = 1 << 16
 
 
+@lru_cache(maxsize=1 << 16)
 def most_different(size: int, other: int, t: Fraction) -> int:
     """The largest symmetric difference that two linked sets of these sizes can have."""
     return int((1 - t) * (size + other) / (1 + t))
 
 
+@lru_cache(maxsize=1 << 16)
 def band_of(size: int) -> int:
     """The size band of a set: band b holds sizes from ceil(1.5**b) on."""
     b = int(np.log(size) / np.log(BAND_GROWTH)) + 1
@@ -66,13 +69,13 @@ def region_keys(shingles: np.ndarray, t: Fraction) -> np.ndarray:
     slices is entered again among finer ones, where single shingles count too.
     """
     n, keys = len(shingles), []
-    own, least = band_of(n), band_of(int(np.ceil(n * t)))
+    own, least = band_of(n), band_of(-(-n * t.numerator // t.denominator))
     high = shingles >> np.uint64(32)
     mixed = mix(shingles)
     for band in range(least, own + 1):
         top = max(1, int(np.ceil(BAND_GROWTH ** (band + 1))) - 1)
-        bound = most_different(n, int(n / t) if band == own else top, t)
-        slices = int(1.1 * most_different(top, int(top / t), t)) + 1
+        bound = most_different(n, n * t.denominator // t.numerator if band == own else top, t)
+        slices = int(1.1 * most_different(top, top * t.denominator // t.numerator, t)) + 1
         needed, level = 2, 0
         while True:
             part = (high * np.uint64(slices)) >> np.uint64(32) if slices < 2**31 else shingles
@@ -144,12 +147,12 @@ def _cells(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype="<i4").reshape(-1, CELLS)
 
 
-def _next_pairs(batches: Iterator[pa.RecordBatch], t: float, start: int, stop: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of each region's pivots number ``start`` to ``stop`` with later members of other components.
+def _open_pairs(batches: Iterator[pa.RecordBatch], t: float, start: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of a region's members that are in different components and may still be linked.
 
-    Rows ``(region, node, component, cells)`` come sorted by region and node; of a
-    region only these pivots are held.  A last row per batch tells whether a region had
-    more members.
+    Rows ``(region, node, component, cells)`` come sorted by region and node.  Of each region the
+    members from number ``start`` on serve as pivots, ``PIVOTS_AT_ONCE`` at most; a row of nulls tells
+    that a region has more.  The work grows with the members outside its largest component.
     """
     region, seen = None, 0
     p_node = p_comp = p_cells = None
@@ -158,26 +161,31 @@ def _next_pairs(batches: Iterator[pa.RecordBatch], t: float, start: int, stop: i
             continue
         k, v, c = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
         cells = _cells(batch.column(3))
-        out, more = [], False
+        out, more = [np.zeros((0, 2), np.int64)], False
         cuts = np.r_[0, np.flatnonzero(k[1:] != k[:-1]) + 1, len(k)]
         for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
             if region is None or k[lo] != region:
                 region, seen = k[lo], 0
                 p_node, p_comp, p_cells = v[:0], c[:0], cells[:0]
-            first, last = max(lo, lo + start - seen), min(hi, lo + stop - seen)
+            first, last = max(lo, lo + start - seen), min(hi, lo + start + PIVOTS_AT_ONCE - seen)
             if first < last:
                 p_node, p_comp = np.r_[p_node, v[first:last]], np.r_[p_comp, c[first:last]]
                 p_cells = np.concatenate([p_cells, cells[first:last]])
-            for at in range(lo, hi, 4096):
-                upto = min(hi, at + 4096)
-                for i in range(len(p_node)):
-                    other = at + np.flatnonzero((c[at:upto] != p_comp[i]) & (v[at:upto] > p_node[i]))
-                    near = other[~_too_far(cells[other], p_cells[i], t)]
-                    out.append(np.stack([np.full(len(near), p_node[i]), v[near]], axis=1))
             seen += hi - lo
-            more = more or bool(seen > stop)
-        pairs = np.concatenate(out) if out else np.zeros((0, 2), np.int64)
-        pairs = np.unique(pairs, axis=0)
+            more = more or bool(seen > start + PIVOTS_AT_ONCE)
+            if not len(p_node):
+                continue
+            names, counts = np.unique(p_comp, return_counts=True)
+            largest = names[counts.argmax()]
+            for i in np.flatnonzero(p_comp != largest):
+                other = lo + np.flatnonzero(c[lo:hi] != p_comp[i])
+                near = v[other[~_too_far(cells[other], p_cells[i], t)]]
+                out.append(np.stack([np.minimum(near, p_node[i]), np.maximum(near, p_node[i])], axis=1))
+            for i in lo + np.flatnonzero(c[lo:hi] != largest):
+                other = np.flatnonzero(p_comp == largest)
+                near = p_node[other[~_too_far(p_cells[other], cells[i], t)]]
+                out.append(np.stack([np.minimum(near, v[i]), np.maximum(near, v[i])], axis=1))
+        pairs = np.unique(np.concatenate(out), axis=0)
         a, b = [*pairs[:, 0].tolist(), *[None] * more], [*pairs[:, 1].tolist(), *[None] * more]
         yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -231,35 +239,34 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     nearest = (shared.groupBy("node", "pivot").count().groupBy("node").agg(F.max_by("pivot", "count").alias("pivot")))
     a, b = (sets.select(F.col("node").alias(x), F.col("cells").alias(f"cells_{x}")) for x in "ab")
-    pairs = (nearest.select(F.col("pivot").alias("a"), F.col("node").alias("b")).join(a, "a").join(b, "b")
+    pairs = (nearest.select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct().join(a, "a").join(b, "b")
              .select("a", "b", "cells_a", "cells_b").mapInArrow(lambda x: _within(x, float(t)), "a long, b long"))
     pairs = materialize(pairs, spark, "pairs")
     members = shared.select("region", "node").union(shared.select("region", F.col("pivot").alias("node")).distinct())
 
-    links = tested = None
-    start, stop = 0, FIRST_PIVOTS
+    links, tested, start, more = None, pairs, 0, True
     while True:
-        if tested is None or pairs.take(1):
+        if links is None or pairs.take(1):
             wanted = key_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-            texts = materialize(text.select("text").mapInArrow(
-                lambda x, w=wanted: _texts(x, shingle, w), "node long, text string").dropDuplicates(["node"]), spark, "texts")
+            texts = text.select("text").mapInArrow(
+                lambda x, w=wanted: _texts(x, shingle, w), "node long, text string").dropDuplicates(["node"])
+            texts = materialize(texts, spark, "texts")
             a, b = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
             found = materialize(pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
                                 .mapInArrow(lambda x: _compare(x, shingle, t), "a long, b long"), spark, "found")
-            links = connected_components(found if links is None else found.union(
-                links.select(F.col("component").alias("a"), F.col("node").alias("b"))))
-            tested = pairs if tested is None else tested.union(pairs)
+            if links is None or found.take(1):
+                links = connected_components(found if links is None else found.union(
+                    links.select(F.col("component").alias("a"), F.col("node").alias("b"))))
+        if not more:
+            break
         placed = members.join(links, "node", "left").select("region", "node", F.coalesce("component", "node").alias("component"))
-        open_regions = placed.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        rows = (placed.join(open_regions.select("region"), "region", "left_semi").join(sets.select("node", "cells"), "node")
+        several = placed.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+        rows = (placed.join(several.select("region"), "region", "left_semi").join(sets.select("node", "cells"), "node")
                 .select("region", "node", "component", "cells").repartition("region").sortWithinPartitions("region", "node"))
-        step = materialize(rows.mapInArrow(
-            lambda x, i=start, j=stop: _next_pairs(x, float(t), i, j), "a long, b long").distinct(), spark, "pairs")
+        step = materialize(rows.mapInArrow(lambda x, i=start: _open_pairs(x, float(t), i), "a long, b long").distinct(), spark, "pairs")
         more = bool(step.where("a is null").take(1))
         pairs = materialize(step.where("a is not null").join(tested, ["a", "b"], "left_anti"), spark, "pairs")
-        if not more and not pairs.take(1):
-            break
-        start, stop = stop, stop + 8 * (stop - start)
+        tested, start = tested.union(pairs), start + PIVOTS_AT_ONCE
     least = (sets.join(links, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component")))
     root = least.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = least.join(root, "component").select("node", "component_id")

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 17
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -96,7 +96,8 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     grams = mix(grams)
     for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
         if hi - lo >= size:
-            yield np.unique(grams[lo:hi - size + 1])
+            own = np.sort(grams[lo:hi - size + 1])
+            yield own[np.r_[True, own[1:] != own[:-1]]]
         elif hi > lo:
             short = np.array([hi - lo], dtype=np.uint64)
             for k in range(lo, hi):
