@@ -296,7 +296,10 @@ def drop_near_copies(docs: DataFrame, text_col: str = "text", *, shingle: int =
     Rows without words are no copies of anything and all stay, as do all columns.  Repeated
     rows, repeated ids and null ids need no care: rows are told apart by their own number.
     """
-    docs = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), docs.sparkSession, "numbered")
-    linked = jaccard_components(docs, "_row", text_col, shingle=shingle, threshold=threshold)
-    copies = linked.where("component_id <> _row").select("_row")
-    return docs.join(copies, "_row", "left_anti").drop("_row")
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    docs = materialize(docs.withColumn(row, F.monotonically_increasing_id()), docs.sparkSession, "numbered")
+    linked = jaccard_components(docs, row, text_col, shingle=shingle, threshold=threshold)
+    copies = linked.where(F.col("component_id") != F.col(row)).select(row)
+    return docs.join(copies, row, "left_anti").drop(row)
