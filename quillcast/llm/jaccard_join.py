@@ -12,12 +12,12 @@ the join its steps:
 2. *Pivots.*  Each region's first members are its pivots.  A document is first
    compared with the nearest pivot (that of most of its regions), which settles
    nearly all groups of copies with one comparison a document.
-3. *Windows.*  Every set carries its distances to the empty set within 64
+3. *Windows.*  Every set carries its distances to the empty set within 128
    slices.  By the triangle inequality the differences of two such vectors bound
    the distance of the sets from below; pairs beyond the bound are never read.
 4. *Recursion.*  Regions whose members are still in several components are taken
-   up again, first with each member's nearest candidates, then with ever more, until
-   none is left.  No link is lost, and groups of copies aren't expanded into pairs.
+   up again with the next pivots until none is left, so no link is lost and
+   no group of copies is expanded into pairs.
 
 Sets are compared by 64-bit hashes of their shingles, each whole set (and thus
 each group of equal sets) standing under one 64-bit fingerprint.
@@ -40,7 +40,7 @@ from quillcast.llm.shingles import fingerprint, mix, shingle_sets
 from quillcast.session import ship_package
 from quillcast.sources.sinks import materialize
 
-CELLS = 64
+CELLS = 128
 BAND_GROWTH = 1.5
 PIVOTS_AT_ONCE = 1 << 16
 
@@ -92,13 +92,13 @@ def region_keys(shingles: np.ndarray, t: Fraction) -> np.ndarray:
 
 
 def _profile(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Per document: set size, fingerprint, and shingle counts in 64 slices (its pivot distances)."""
+    """Per document: set size, fingerprint, and shingle counts in 128 slices (its pivot distances)."""
     for batch in batches:
         sizes, nodes, cells = [], [], []
         for s in shingle_sets(batch.column(1), size):
             sizes.append(len(s))
             nodes.append(fingerprint(s) if len(s) else None)
-            cells.append(np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=CELLS).astype("<i4").tobytes())
+            cells.append(np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=CELLS).astype("<i4").tobytes())
         yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                                pa.array(cells, pa.binary())], ["id", "n_shingles", "node", "cells"])
 
@@ -137,41 +137,31 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(k[keep]), pa.array(v[keep]), pa.array(pivots[keep])], ["region", "node", "pivot"])
 
 
-def _room(a: np.ndarray, b: np.ndarray, t: float) -> np.ndarray:
-    """By how much two sets may differ beyond what their pivot distances show; below 0 they can't be linked."""
+def _too_far(a: np.ndarray, b: np.ndarray, t: float) -> np.ndarray:
+    """Whether the pivot distances alone show that sets differ too much to be linked."""
     total = a.sum(axis=-1) + b.sum(axis=-1)
-    return (1 - t) / (1 + t) * total + 1e-6 - np.abs(a - b).sum(axis=-1)
+    return np.abs(a - b).sum(axis=-1) > (1 - t) / (1 + t) * total + 1e-6
 
 
 def _cells(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype="<i4").reshape(-1, CELLS)
 
 
-def _open_pairs(batches: Iterator[pa.RecordBatch], t: float, start: int, nearest: int) -> Iterator[pa.RecordBatch]:
+def _open_pairs(batches: Iterator[pa.RecordBatch], t: float, start: int) -> Iterator[pa.RecordBatch]:
     """Pairs of a region's members that are in different components and may still be linked.
 
     Rows ``(region, node, component, cells)`` come sorted by region and node.  Of each region the
-    members from number ``start`` on serve as pivots, ``PIVOTS_AT_ONCE`` at most, and each member outside
-    the largest component is paired with its ``nearest`` candidates by pivot distances.  A row
-    ``(null, 0)`` tells that some member has more candidates, ``(null, 1)`` that a region has more pivots.
+    members from number ``start`` on serve as pivots, ``PIVOTS_AT_ONCE`` at most; a row of nulls tells
+    that a region has more.  The work grows with the members outside its largest component.
     """
-    def paired(node: int, own: np.ndarray, others: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        nonlocal cut
-        room = _room(theirs, own, t)
-        near = np.flatnonzero(room >= 0)
-        if len(near) > nearest:
-            cut = True
-            near = near[np.argpartition(-room[near], nearest)[:nearest]]
-        return np.stack([np.minimum(others[near], node), np.maximum(others[near], node)], axis=1)
-
-    region, seen, cut = None, 0, False
+    region, seen = None, 0
     p_node = p_comp = p_cells = None
     for batch in batches:
         if not batch.num_rows:
             continue
         k, v, c = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
         cells = _cells(batch.column(3))
-        out, more, cut = [np.zeros((0, 2), np.int64)], False, False
+        out, more = [np.zeros((0, 2), np.int64)], False
         cuts = np.r_[0, np.flatnonzero(k[1:] != k[:-1]) + 1, len(k)]
         for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
             if region is None or k[lo] != region:
@@ -189,12 +179,14 @@ def _open_pairs(batches: Iterator[pa.RecordBatch], t: float, start: int, nearest
             largest = names[counts.argmax()]
             for i in np.flatnonzero(p_comp != largest):
                 other = lo + np.flatnonzero(c[lo:hi] != p_comp[i])
-                out.append(paired(p_node[i], p_cells[i], v[other], cells[other]))
+                near = v[other[~_too_far(cells[other], p_cells[i], t)]]
+                out.append(np.stack([np.minimum(near, p_node[i]), np.maximum(near, p_node[i])], axis=1))
             for i in lo + np.flatnonzero(c[lo:hi] != largest):
                 other = np.flatnonzero(p_comp == largest)
-                out.append(paired(v[i], cells[i], p_node[other], p_cells[other]))
+                near = p_node[other[~_too_far(p_cells[other], cells[i], t)]]
+                out.append(np.stack([np.minimum(near, v[i]), np.maximum(near, v[i])], axis=1))
         pairs = np.unique(np.concatenate(out), axis=0)
-        a, b = [*pairs[:, 0].tolist(), *[None] * (cut + more)], [*pairs[:, 1].tolist(), *[0] * cut, *[1] * more]
+        a, b = [*pairs[:, 0].tolist(), *[None] * more], [*pairs[:, 1].tolist(), *[None] * more]
         yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
@@ -252,7 +244,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     pairs = materialize(pairs, spark, "pairs")
     members = shared.select("region", "node").union(shared.select("region", F.col("pivot").alias("node")).distinct())
 
-    links, tested, start, nearest, more = None, pairs, 0, 4, True
+    links, tested, start, more = None, pairs, 0, True
     while True:
         if links is None or pairs.take(1):
             wanted = key_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
@@ -271,11 +263,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         several = placed.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
         rows = (placed.join(several.select("region"), "region", "left_semi").join(sets.select("node", "cells"), "node")
                 .select("region", "node", "component", "cells").repartition("region").sortWithinPartitions("region", "node"))
-        step = materialize(rows.mapInArrow(lambda x, i=start, k=nearest: _open_pairs(x, float(t), i, k), "a long, b long").distinct(), spark, "pairs")
-        more = {row.b for row in step.where("a is null").collect()}  # two rows at most
+        step = materialize(rows.mapInArrow(lambda x, i=start: _open_pairs(x, float(t), i), "a long, b long").distinct(), spark, "pairs")
+        more = bool(step.where("a is null").take(1))
         pairs = materialize(step.where("a is not null").join(tested, ["a", "b"], "left_anti"), spark, "pairs")
-        tested = tested.union(pairs)
-        start, nearest = (start, nearest * 64) if 0 in more else (start + PIVOTS_AT_ONCE, 4)
+        tested, start = tested.union(pairs), start + PIVOTS_AT_ONCE
     least = (sets.join(links, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component")))
     root = least.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = least.join(root, "component").select("node", "component_id")
@@ -286,7 +277,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def _within(batches: Iterator[pa.RecordBatch], t: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            near = _room(_cells(batch.column(2)), _cells(batch.column(3)), t) >= 0
+            near = ~_too_far(_cells(batch.column(2)), _cells(batch.column(3)), t)
             yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array(near))
 
 
