@@ -36,7 +36,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillcast.operators.blocks import spread_for_cpu
 
 # Rule constants of the compound score: capital emphasis, negation scale,
 # per-'!' emphasis with its cap, normalisation constant, and the damping of a
@@ -58,20 +57,19 @@ OUTER_WS = f"^[{WS_CLASS}]+|[{WS_CLASS}]+$"
 # A token without any cased letter (digits, symbols, emoji): not all capitals.
 UNCASED_TOKEN = f"(?:^|[{WS_CLASS}])[^\\p{{Lu}}\\p{{Ll}}\\p{{Lt}}{WS_CLASS}]+(?=[{WS_CLASS}]|$)"
 
-LEXICON_MAX_ROWS = 200_000
+FUNCTION_WORDS_MAX = 10_000
 
 
-def lexicon_rules(lexicon: DataFrame, max_rows: int = LEXICON_MAX_ROWS) -> dict:
-    """Boosters by valence, negators and contrast tokens of a bounded lexicon (lower case).
+def lexicon_rules(lexicon: DataFrame, max_words: int = FUNCTION_WORDS_MAX) -> dict:
+    """Boosters by valence, negators and contrast tokens of a lexicon (lower case).
 
-    The lexicon is a small dimension table; a lexicon over ``max_rows``
-    entries is refused.
+    These function words become part of the plan; they are a closed class of a language,
+    and more than ``max_words`` of them are refused.  Valued words have no limit.
     """
     rows = (lexicon.filter(F.col("kind") != "word")
-            .select(F.lower("token").alias("token"), "kind", "valence").collect())
-    n_words = lexicon.filter(F.col("kind") == "word").limit(max_rows + 1).count()
-    if n_words + len(rows) > max_rows:
-        raise ValueError(f"lexicon exceeds {max_rows} entries")
+            .select(F.lower("token").alias("token"), "kind", "valence").limit(max_words + 1).collect())
+    if len(rows) > max_words:
+        raise ValueError(f"the lexicon has more than {max_words} function words")
     boosters: dict[float, list[str]] = {}
     for r in rows:
         if r["kind"] == "booster":
@@ -82,10 +80,10 @@ def lexicon_rules(lexicon: DataFrame, max_rows: int = LEXICON_MAX_ROWS) -> dict:
 
 
 def lexicon_words(lexicon: DataFrame) -> DataFrame:
-    """(token, valence) of the lexicon's words, lower-cased, one row per token, for broadcasting."""
+    """(token, valence) of the lexicon's words, lower-cased, one row per token."""
     words = lexicon.filter(F.col("kind") == "word").select(
         F.lower("token").alias("_lex"), F.col("valence").alias("_val"))
-    return F.broadcast(words.groupBy("_lex").agg(F.max("_val").alias("_val")))
+    return words.groupBy("_lex").agg(F.max("_val").alias("_val"))
 
 
 def _stripped(tok: Column) -> Column:
@@ -110,17 +108,19 @@ def _first_contrast(clean: Column, contrast: Sequence[str]) -> Column:
 
 
 def score_texts(df: DataFrame, id_cols: Sequence[str], text: str, lexicon: DataFrame,
-                name: str = "compound") -> DataFrame:
+                name: str = "compound", partitions: int | None = None) -> DataFrame:
     """Compound score per distinct ``id_cols``: ``(id_cols..., name)``.
 
     Rows sharing ``id_cols`` are taken as copies of one document (their
     contributions are averaged, so exact repeats count once).  A null text
-    scores null.
+    scores null.  ``partitions`` spreads the texts over so many tasks first, for inputs
+    that are scanned in fewer tasks than there are cores.
     """
     rules = lexicon_rules(lexicon)
     ids = list(id_cols)
     clean = F.regexp_replace(F.col(text), OUTER_WS, "")
-    docs = spread_for_cpu(df.select(*ids, clean.alias("_clean"))).withColumns({
+    docs = df.select(*ids, clean.alias("_clean"))
+    docs = (docs.repartition(partitions) if partitions else docs).withColumns({
         "_fc": _first_contrast(F.col("_clean"), rules["contrast"]),
         "_has_lower": F.col("_clean").rlike("\\p{Ll}") | F.col("_clean").rlike(UNCASED_TOKEN),
         "_bangs": F.length("_clean") - F.length(F.replace(F.col("_clean"), F.lit("!"), F.lit(""))),

@@ -39,9 +39,11 @@ def daily_features(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     return panel.features_from_panel(pnl, True)
 
 
-def failing_areas(features: DataFrame, need: int) -> DataFrame:
-    """Areas whose feature table has fewer than ``need`` rows."""
-    return features.groupBy("area").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") < need)
+def failing_areas(features: DataFrame, areas: DataFrame, need: int) -> DataFrame:
+    """Those of ``areas`` with fewer than ``need`` feature rows, none at all included."""
+    counts = features.groupBy("area").agg(F.count(F.lit(1)).alias("rows"))
+    return (areas.select("area").distinct().join(counts, "area", "left").fillna(0, ["rows"])
+            .filter(F.col("rows") < need))
 
 
 def daily_forecast_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
@@ -52,9 +54,8 @@ def daily_forecast_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_O
 
     Areas with fewer than ``window + origins`` feature rows fail validation;
     they get no rows and are written to ``<publish_dir>/_failing_areas``.  The
-    forecast table overwrites the published CSV folders (one per symbol and
-    model) under ``publish_dir``, by default a fixed folder below the
-    session's shared folder, and the written table is returned.
+    forecast table overwrites the published CSV in ``<publish_dir>/forecasts``, by
+    default below a new folder in the session's shared folder, and the written table is returned.
     """
     feats = materialize(daily_features(spark, data_dir, as_of, start), spark, "daily_features")
     need = window + origins
@@ -65,8 +66,8 @@ def daily_forecast_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_O
     fits = fits.withColumn("date", F.coalesce("date", next_business_day("origin_date")))
     targets = mk.symbols_with_role(read_table(spark, data_dir, "instruments")).select("area", "symbol")
     table = fits.join(targets, "area").select("area", "symbol", "date", "prediction", "actual")
-    publish_dir = publish_dir or shared_path(spark, "published_forecasts", "boosted")
+    publish_dir = publish_dir or shared_path(spark, "published_forecasts", "boosted", unique=True)
     table = overwrite_table(table, f"{publish_dir}/_table", spark)
-    publish_forecast_csv(table.withColumn("model", F.lit("boosted")), publish_dir)
-    overwrite_table(failing_areas(feats, need), f"{publish_dir}/_failing_areas", spark)
+    publish_forecast_csv(table.withColumn("model", F.lit("boosted")), f"{publish_dir}/forecasts")
+    overwrite_table(failing_areas(feats, targets, need), f"{publish_dir}/_failing_areas", spark)
     return table

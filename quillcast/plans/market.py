@@ -158,7 +158,7 @@ def history_sufficiency_check(spark: SparkSession, data_dir: str, train: int = 5
                               test: int = 10, hard: bool = False) -> DataFrame:
     """Whether each target has ``train + test`` clean closes, and where the kept rows start.
 
-    With ``hard`` the job fails when any target is short; the check runs on the
+    A target without any clean close has 0 rows.  With ``hard`` the job fails when any target is short; the check runs on the
     executors as part of the query (``raise_error``), not on the driver.
     """
     need = train + test
@@ -168,7 +168,8 @@ def history_sufficiency_check(spark: SparkSession, data_dir: str, train: int = 5
         F.count(F.lit(1)).alias("kept"), F.min("date").alias("first_kept"))
     counts = series.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"),
                                           F.max("date").alias("last_date"))
-    out = counts.join(report, "symbol").select(
+    targets = mk.symbols_with_role(_t(spark, data_dir, "instruments")).select("symbol").distinct()
+    out = targets.join(counts.join(report, "symbol"), "symbol", "left").fillna(0, ["rows"]).select(
         "symbol", "rows", (F.col("rows") >= need).alias("enough"),
         F.when(F.col("rows") >= need, F.col("first_kept")).alias("first_kept"), "last_date")
     if hard:

@@ -13,7 +13,7 @@ from quillcast.operators import align, frames, text, windows
 from quillcast.sources import market as mk
 from quillcast.sources import news
 from quillcast.session import shared_path
-from quillcast.sources.sinks import overwrite_table
+from quillcast.sources.sinks import materialize, overwrite_table
 from quillcast.sources.tables import read_table, table_path
 
 SENTIMENT_COLUMNS = ["topic", "date", "sentiment"]
@@ -41,7 +41,7 @@ def news_backfill_landing(spark: SparkSession, data_dir: str,
     session's shared folder) and the written table is returned.
     """
     docs = news.landed_docs(_t(spark, data_dir, "page_log"))
-    return overwrite_table(docs, out_dir or shared_path(spark, "tables", "landed_articles"), spark)
+    return overwrite_table(docs, out_dir or shared_path(spark, "tables", "landed_articles", unique=True), spark)
 
 
 def complete_fetch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,17 +186,19 @@ def incremental_sentiment_merge(spark: SparkSession, data_dir: str,
                                 store: str | None = None) -> DataFrame:
     """Fresh daily sentiment merged into history, fresh values winning; safe to rerun.
 
-    The merged table replaces the stored one in ``store`` (a parquet folder,
-    by default a fixed folder below the session's shared folder).  The merge
-    is written to a staging folder first, so the stored table is never read
-    while it is being overwritten, and the written table is returned.
+    ``store`` names a table of the session's catalog.  It is created from
+    ``sentiment_history`` by the first run; later runs merge into what it holds, so
+    days stay after their articles have left the input.  The merged rows are written to a
+    staging folder before they replace the stored ones.  Without ``store`` history is merged
+    into a new folder.
     """
-    hist = _t(spark, data_dir, "sentiment_history")
-    fresh = daily_sentiment_index(spark, data_dir)
-    merged = merge_sentiment(hist, fresh)
-    store = store or shared_path(spark, "tables", "sentiment_store")
-    staged = overwrite_table(merged, f"{store}.staged", spark)
-    return overwrite_table(staged, store, spark)
+    known = store is not None and spark.catalog.tableExists(store)
+    hist = spark.table(store) if known else _t(spark, data_dir, "sentiment_history")
+    merged = materialize(merge_sentiment(hist, daily_sentiment_index(spark, data_dir)), spark, "sentiment_merge")
+    if store is not None:
+        writer = merged.drop("source").write
+        (writer.insertInto(store, overwrite=True) if known else writer.saveAsTable(store))
+    return merged
 
 
 def sentiment_history_rebuild(spark: SparkSession, data_dir: str,
@@ -209,7 +211,7 @@ def sentiment_history_rebuild(spark: SparkSession, data_dir: str,
     daily = windows.rolling_mean(daily, ["topic"], "date", "sentiment", window, 1,
                                  f"rolling_{window}")
     out = daily.select("topic", "date", "row_num", "sentiment", f"rolling_{window}")
-    return overwrite_table(out, out_dir or shared_path(spark, "tables", "sentiment_history"), spark)
+    return overwrite_table(out, out_dir or shared_path(spark, "tables", "sentiment_history", unique=True), spark)
 
 
 # --- sentiment on trading days ----------------------------------------------------
@@ -241,12 +243,17 @@ def attach_sentiment_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekend_sentiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much stored sentiment falls on days an exactly joined panel never sees."""
-    sent = target_sentiment(spark, data_dir).select("symbol", "topic", "date")
+    """How much stored sentiment falls on days an exactly joined panel never sees.
+
+    Every target has a row, with zeros if its topic has no stored sentiment.
+    """
+    targets = mk.symbols_with_role(_t(spark, data_dir, "instruments")).select(
+        "symbol", F.col("news_topic").alias("topic"))
+    sent = targets.join(_t(spark, data_dir, "sentiment_history").select("topic", "date"), "topic", "left")
     days = _trading_days(spark, data_dir).withColumn("_trading", F.lit(True))
     joined = sent.join(days, ["symbol", "date"], "left")
     return joined.groupBy("symbol", "topic").agg(
-        F.count(F.lit(1)).alias("sentiment_days"),
+        F.count("date").alias("sentiment_days"),
         F.count(F.when(F.col("_trading"), 1)).alias("matched"),
         F.count(F.when(F.weekday("date") >= 5, 1)).alias("weekend"),
     ).select("symbol", "topic", "sentiment_days", "matched",

@@ -82,7 +82,7 @@ def trend_backtest_study(spark: SparkSession, data_dir: str, year: int = 2025,
     session's shared folder, and the scores are computed from the written
     forecasts.
     """
-    out_dir = out_dir or shared_path(spark, "studies", "trend")
+    out_dir = out_dir or shared_path(spark, "studies", "trend", unique=True)
     bt = trend_backtest(spark, data_dir).select("symbol", "origin", "date", "actual", "prediction")
     bt = overwrite_table(bt, f"{out_dir}/trend_backtest", spark)
     overwrite_table(frames.tail_rows(bt, KEYS, "date", 252).select(
@@ -102,7 +102,7 @@ def daily_trend_forecast_refresh(spark: SparkSession, data_dir: str, start: str
     Symbols with fewer than ``window + origins`` rows fail validation and are
     left out; they are listed by :func:`failing_trend_symbols` and written to
     ``<publish_dir>/_failing_symbols``.  The table overwrites the published CSV
-    forecast folders under ``publish_dir`` (by default a fixed folder below the
+    forecasts in ``<publish_dir>/forecasts`` (by default below a new folder in the
     session's shared folder) and the written table is returned.
     """
     s = log_series(spark, data_dir, start=start, end=None)
@@ -112,9 +112,9 @@ def daily_trend_forecast_refresh(spark: SparkSession, data_dir: str, start: str
                                         F.col("n") - 1, degree)
     out = out.withColumn("date", F.coalesce("date", next_business_day("origin_date")))
     table = out.select("symbol", "date", "prediction", "actual")
-    publish_dir = publish_dir or shared_path(spark, "published_forecasts", "trend")
+    publish_dir = publish_dir or shared_path(spark, "published_forecasts", "trend", unique=True)
     table = overwrite_table(table, f"{publish_dir}/_table", spark)
-    publish_forecast_csv(table.withColumn("model", F.lit("trend")), publish_dir)
+    publish_forecast_csv(table.withColumn("model", F.lit("trend")), f"{publish_dir}/forecasts")
     overwrite_table(failing_trend_symbols(spark, data_dir, start, window + origins),
                     f"{publish_dir}/_failing_symbols", spark)
     return table

@@ -46,14 +46,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 def publish_forecast_csv(table: DataFrame, out_dir: str) -> None:
     """Write ``(symbol, model, date, prediction, actual)`` as one CSV folder per symbol and model.
 
-    Folders are ``symbol=<s>/model=<m>``; only the folders being published are
-    replaced (dynamic partition overwrite).  Rows are sorted by date inside a
+    Folders are ``symbol=<s>/model=<m>``.  The table replaces the last publication as a
+    whole, so forecasts of a symbol that drops out don't stay published.  Rows are sorted by date inside a
     single file per folder, so writing the same table twice gives the same
     file contents.
     """
     rows = (table.select("symbol", "model", "date", "prediction", "actual")
             .repartition("symbol", "model").sortWithinPartitions("symbol", "model", "date"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("header", True).option("dateFormat", "yyyy-MM-dd")
      .partitionBy("symbol", "model").csv(out_dir))
 

@@ -19,6 +19,7 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 SCHEMAS: dict[str, T.StructType] = {
+    "csv_files": _schema(("file_id", _L), ("path", _S), ("kind", _S), ("topic", _S), ("content", _S)),
     "articles": _schema(("article_id", _L), ("topic", _S), ("pub_date", _S), ("abstract", _S),
                         ("headline", _S), ("section", _S), ("outlet", _S), ("word_count", _I),
                         ("shard", _S), ("fetched_at", _TS)),

@@ -31,7 +31,7 @@ def test_daily_trend_refresh_publishes_and_reports(spark, sf001, scratch):
     back = read_forecast_csv(spark, scratch).collect()
     assert sorted((r.symbol, r.date, r.prediction) for r in back) == sorted(
         (r.symbol, r.date, r.prediction) for r in rows)
-    assert any(name.startswith("symbol=") for name in os.listdir(scratch))
+    assert any(name.startswith("symbol=") for name in os.listdir(f"{scratch}/forecasts"))
     assert spark.read.parquet(f"{scratch}/_failing_symbols").count() == 0
 
 
