@@ -28,7 +28,7 @@ def test_daily_trend_refresh_publishes_and_reports(spark, sf001, scratch):
     table = trend.daily_trend_forecast_refresh(spark, sf001, publish_dir=scratch)
     rows = table.collect()
     assert len(rows) % 11 == 0 and sum(r.actual is None for r in rows) == len(rows) // 11
-    back = read_forecast_csv(spark, scratch).collect()
+    back = read_forecast_csv(spark, f"{scratch}/forecasts").collect()
     assert sorted((r.symbol, r.date, r.prediction) for r in back) == sorted(
         (r.symbol, r.date, r.prediction) for r in rows)
     assert any(name.startswith("symbol=") for name in os.listdir(f"{scratch}/forecasts"))
