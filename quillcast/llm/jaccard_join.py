@@ -15,9 +15,10 @@ the join its steps:
 3. *Windows.*  Every set carries its distances to the empty set within 128
    slices.  By the triangle inequality the differences of two such vectors bound
    the distance of the sets from below; pairs beyond the bound are never read.
-4. *Recursion.*  Regions whose members are still in several components are taken
-   up again with the next pivots until none is left, so no link is lost and
-   no group of copies is expanded into pairs.
+4. *Recursion.*  In regions whose members are still in several components, each
+   member outside the largest one is first compared with the member that seems
+   nearest, which joins most of them.  What stays apart is then taken up with
+   all pivots, so no link is lost and no group of copies is expanded into pairs.
 
 Sets are compared by 64-bit hashes of their shingles, each whole set (and thus
 each group of equal sets) standing under one 64-bit fingerprint.
@@ -137,22 +138,27 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(k[keep]), pa.array(v[keep]), pa.array(pivots[keep])], ["region", "node", "pivot"])
 
 
+def _excess(a: np.ndarray, b: np.ndarray, t: float) -> np.ndarray:
+    """By how much the least difference that the pivot distances allow is beyond that of linked sets."""
+    return np.abs(a - b).sum(axis=-1) - (1 - t) / (1 + t) * (a.sum(axis=-1) + b.sum(axis=-1))
+
+
 def _too_far(a: np.ndarray, b: np.ndarray, t: float) -> np.ndarray:
     """Whether the pivot distances alone show that sets differ too much to be linked."""
-    total = a.sum(axis=-1) + b.sum(axis=-1)
-    return np.abs(a - b).sum(axis=-1) > (1 - t) / (1 + t) * total + 1e-6
+    return _excess(a, b, t) > 1e-6
 
 
 def _cells(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype="<i4").reshape(-1, CELLS)
 
 
-def _open_pairs(batches: Iterator[pa.RecordBatch], t: float, start: int) -> Iterator[pa.RecordBatch]:
+def _open_pairs(batches: Iterator[pa.RecordBatch], t: float, start: int, nearest: bool) -> Iterator[pa.RecordBatch]:
     """Pairs of a region's members that are in different components and may still be linked.
 
     Rows ``(region, node, component, cells)`` come sorted by region and node.  Of each region the
     members from number ``start`` on serve as pivots, ``PIVOTS_AT_ONCE`` at most; a row of nulls tells
     that a region has more.  The work grows with the members outside its largest component.
+    With ``nearest``, each such member is only paired with the pivot that seems nearest to it.
     """
     region, seen = None, 0
     p_node = p_comp = p_cells = None
@@ -172,11 +178,19 @@ def _open_pairs(batches: Iterator[pa.RecordBatch], t: float, start: int) -> Iter
                 p_node, p_comp = np.r_[p_node, v[first:last]], np.r_[p_comp, c[first:last]]
                 p_cells = np.concatenate([p_cells, cells[first:last]])
             seen += hi - lo
-            more = more or bool(seen > start + PIVOTS_AT_ONCE)
+            more = more or bool(not nearest and seen > start + PIVOTS_AT_ONCE)
             if not len(p_node):
                 continue
             names, counts = np.unique(p_comp, return_counts=True)
             largest = names[counts.argmax()]
+            if nearest:
+                for i in lo + np.flatnonzero(c[lo:hi] != largest):
+                    other = np.flatnonzero(p_comp != c[i])
+                    excess = _excess(p_cells[other], cells[i], t)
+                    if len(other) and excess.min() <= 1e-6:
+                        mate = p_node[other[excess.argmin()]]
+                        out.append(np.array([[min(mate, v[i]), max(mate, v[i])]]))
+                continue
             for i in np.flatnonzero(p_comp != largest):
                 other = lo + np.flatnonzero(c[lo:hi] != p_comp[i])
                 near = v[other[~_too_far(cells[other], p_cells[i], t)]]
@@ -244,7 +258,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     pairs = materialize(pairs, spark, "pairs")
     members = shared.select("region", "node").union(shared.select("region", F.col("pivot").alias("node")).distinct())
 
-    links, tested, start, more = None, pairs, 0, True
+    links, tested, start, nearest, more = None, pairs, 0, True, True
     while True:
         if links is None or pairs.take(1):
             wanted = key_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
@@ -263,10 +277,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         several = placed.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
         rows = (placed.join(several.select("region"), "region", "left_semi").join(sets.select("node", "cells"), "node")
                 .select("region", "node", "component", "cells").repartition("region").sortWithinPartitions("region", "node"))
-        step = materialize(rows.mapInArrow(lambda x, i=start: _open_pairs(x, float(t), i), "a long, b long").distinct(), spark, "pairs")
-        more = bool(step.where("a is null").take(1))
+        step = materialize(rows.mapInArrow(lambda x, i=start, n=nearest: _open_pairs(x, float(t), i, n), "a long, b long").distinct(), spark, "pairs")
+        more = nearest or bool(step.where("a is null").take(1))
         pairs = materialize(step.where("a is not null").join(tested, ["a", "b"], "left_anti"), spark, "pairs")
-        tested, start = tested.union(pairs), start + PIVOTS_AT_ONCE
+        tested, start, nearest = tested.union(pairs), start if nearest else start + PIVOTS_AT_ONCE, False
     least = (sets.join(links, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component")))
     root = least.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = least.join(root, "component").select("node", "component_id")
