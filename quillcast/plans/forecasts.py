@@ -80,17 +80,17 @@ def directional_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         *SM, "rows", "hits", "directional_accuracy")
 
 
-def pair_next_day(forecasts: DataFrame, closes: DataFrame) -> DataFrame:
-    """Each run's current next-day forecast paired with its date's non-null close.
-
-    ``forecasts`` are forecast-log rows (repeats removed); ``closes`` are
-    corrected (symbol, date, close) rows.
-    """
+def next_day_forecasts(forecasts: DataFrame) -> DataFrame:
+    """Each run's current next-day forecast; repeated rows of the forecast log change nothing."""
     runs = forecasts.groupBy(*SM, "run_date").agg(
         F.max_by(F.struct("target_date", "prediction"),
                  F.struct("published_at", "target_date")).alias("c"))
-    fx = runs.select(*SM, "run_date", F.col("c.target_date").alias("date"),
-                     F.col("c.prediction").alias("prediction"))
+    return runs.select(*SM, "run_date", F.col("c.target_date").alias("date"),
+                       F.col("c.prediction").alias("prediction"))
+
+
+def pair_with_closes(fx: DataFrame, closes: DataFrame) -> DataFrame:
+    """Next-day forecasts paired with the non-null close of their date."""
     actual = closes.filter(F.col("close").isNotNull()).select(
         "symbol", "date", F.col("close").alias("actual"))
     return fx.join(actual, ["symbol", "date"])
@@ -104,7 +104,7 @@ def score_next_day(pairs: DataFrame) -> DataFrame:
 
 def next_day_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's current next-day forecast paired with the close that arrived for its date."""
-    return pair_next_day(distinct_forecasts(spark, data_dir), _closes(spark, data_dir))
+    return pair_with_closes(next_day_forecasts(read_table(spark, data_dir, "forecast_log")), _closes(spark, data_dir))
 
 
 def published_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

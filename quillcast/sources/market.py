@@ -35,7 +35,7 @@ def current_bars(bars: DataFrame) -> DataFrame:
     order = F.struct("ingested_at", "bar_id")
     cur = F.max_by(F.struct("bar_id", "open", "high", "low", "close", "volume", "ingested_at"), order)
     agg = (bars.groupBy("symbol", "date")
-           .agg(cur.alias("c"), F.count_distinct("bar_id").cast("int").alias("versions")))
+           .agg(cur.alias("c"), F.size(F.collect_set("bar_id")).alias("versions")))
     return agg.select(
         "symbol", "date", F.col("c.bar_id").alias("bar_id"),
         *[nan_to_null(F.col(f"c.{p}")).alias(p) for p in ("open", "high", "low", "close")],

@@ -74,18 +74,28 @@ def explode_docs(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
         F.col("doc.section_name").alias("section_name"), F.col("doc.web_url").alias("web_url"))
 
 
-def month_decisions(pages: DataFrame) -> DataFrame:
+def parse_requests(page_log: DataFrame) -> DataFrame:
+    """Page-log rows with their parsed ``docs`` and the docs' number ``n`` in place of the body."""
+    n = F.when(F.col("docs").isNotNull(), F.size("docs")).otherwise(0)
+    return parse_pages(page_log).select(*MONTH, "fetch_id", "page", "status", n.alias("n"), "docs")
+
+
+def month_decisions(page_log: DataFrame) -> DataFrame:
+    """Commit state of every requested month of every run in the page log."""
+    return decide_months(parse_requests(page_log))
+
+
+def decide_months(requests: DataFrame) -> DataFrame:
     """Commit state of every requested month of every run.
 
     Columns: the month key, ``pages_used`` and ``docs`` (contributing pages
     before the month's end and their docs), ``end_page`` and ``end_status`` of
     the page that ended the month (null when all read pages contributed),
-    ``state`` (complete, partial, failed, skipped) and ``kept``.
+    ``state`` (complete, partial, failed, skipped) and ``kept``.  Requests logged
+    twice count once; only their slim columns are shuffled, never docs or bodies.
     """
-    n_docs = F.size(F.col("docs"))
-    slim = parse_pages(pages).select(
-        *MONTH, "page", "status", F.coalesce(F.when(F.col("docs").isNotNull(), n_docs), F.lit(0)).alias("n"))
-    slim = slim.filter(F.col("page") < MAX_PAGES)
+    slim = (requests.filter(F.col("page") < MAX_PAGES).select(*MONTH, "fetch_id", "page", "status", "n")
+            .dropDuplicates(["fetch_id"]))
     contrib = (F.col("status") == 200) & (F.col("n") > 0)
     ending = F.when(~contrib, F.col("page"))
     end_page = F.min(ending).over(Window.partitionBy(*MONTH))
@@ -107,16 +117,20 @@ def month_decisions(pages: DataFrame) -> DataFrame:
         "kept", F.col("state").isin("complete", "partial")).withColumnRenamed("_first_fail", "first_failed_begin")
 
 
+def docs_of_kept_pages(requests: DataFrame, months: DataFrame) -> DataFrame:
+    """Docs of the pages before the end of each kept month, once per request and position."""
+    pages = requests.filter((F.col("status") == 200) & (F.col("page") < MAX_PAGES))
+    docs = explode_docs(pages, [*MONTH, "fetch_id", "page"])
+    kept = docs.join(months.filter("kept").select(*MONTH, "end_page"), MONTH)
+    kept = kept.filter(F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
+    return kept.dropDuplicates(["fetch_id", "doc_pos"]).select(
+        "run_id", "topic", "fetch_id", "page", "doc_id", "abstract", "pub_date", "headline", "web_url")
+
+
 def landed_docs(page_log: DataFrame) -> DataFrame:
     """Docs of kept pages: one row per doc, not deduplicated across pages."""
-    pages = distinct_requests(page_log)
-    decisions = month_decisions(pages).filter("kept").select(*MONTH, "end_page")
-    parsed = parse_pages(pages).filter((F.col("status") == 200) & (F.col("page") < MAX_PAGES))
-    docs = explode_docs(parsed, [*MONTH, "fetch_id", "page"])
-    kept = docs.join(decisions, MONTH)
-    kept = kept.filter(F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
-    return kept.select("run_id", "topic", "fetch_id", "page", "doc_id", "abstract", "pub_date",
-                       "headline", "web_url")
+    requests = parse_requests(page_log)
+    return docs_of_kept_pages(requests, decide_months(requests))
 
 
 def landed_articles(page_log: DataFrame, before: str | None = None) -> DataFrame:
@@ -128,7 +142,7 @@ def landed_articles(page_log: DataFrame, before: str | None = None) -> DataFrame
     log = page_log if before is None else page_log.filter(
         F.col("fetched_at") < F.lit(before).cast("timestamp"))
     docs = landed_docs(log)
-    fetched = distinct_requests(log).select("fetch_id", "fetched_at")
+    fetched = log.select("fetch_id", "fetched_at").dropDuplicates(["fetch_id"])
     return docs.join(fetched, "fetch_id").select(
         F.col("doc_id").alias("article_id"), "topic", "pub_date", "abstract",
         F.lit("daily").alias("shard"), "fetched_at")

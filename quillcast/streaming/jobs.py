@@ -1,234 +1,153 @@
 """Streaming jobs: current bars, current macro vintages, daily sentiment, page landing, scoring.
 
-Each job reads its landed table(s) as a file stream, keeps its state below
-``state_dir`` (landed rows, result snapshots and the stream checkpoint) and
-returns the final result table once all available input is processed.
-Rerunning with the same ``state_dir`` resumes where the stream stopped.
-The results equal the batch jobs over the whole tables because every result
-key is recomputed from all landed rows of that key with the batch code.
+Each job reads its landed table(s) as a file stream, keeps its change logs and stream
+checkpoints below ``state_dir`` and returns the result table once all available input is
+processed.  Rerunning with the same ``state_dir`` resumes where the stream stopped.  Keys
+are never closed by a watermark: corrections count however late they arrive.
+``max_files`` limits the files that one micro-batch takes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
 from quillcast.functions.calendar import event_date
 from quillcast.operators import text
 from quillcast.plans import forecasts as fc_plans
-from quillcast.plans import news as news_plans
-from quillcast.session import shared_path
+from quillcast.session import shared_path, ship_package
 from quillcast.sources import market as mk
 from quillcast.sources import news as news_src
 from quillcast.sources.tables import SCHEMAS, read_table, table_path
-from quillcast.streaming.upsert import LandedTable, SnapshotTable, file_stream, run_stream
+from quillcast.streaming.changelog import ChangeLog, file_stream
 
 
 def _state(spark: SparkSession, name: str, state_dir: str | None) -> str:
     return state_dir or shared_path(spark, "streams", name, unique=True)
 
 
-def _month_of_date():
-    """Bucket of time-keyed rows: the yyyymm month of ``date``; batches touch few months."""
-    return F.date_format("date", "yyyyMM")
-
-
-BARS_OUT = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("bar_id", T.LongType()), T.StructField("open", T.DoubleType()),
-    T.StructField("high", T.DoubleType()), T.StructField("low", T.DoubleType()),
-    T.StructField("close", T.DoubleType()), T.StructField("volume", T.LongType()),
-    T.StructField("ingested_at", T.TimestampType()), T.StructField("versions", T.IntegerType())])
-
-
 def stream_bar_corrections(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                           source: str | None = None) -> DataFrame:
+                           source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Current bar per (symbol, date) maintained as bars and late corrections stream in."""
     root = _state(spark, "bar_corrections", state_dir)
-    landed = LandedTable(spark, f"{root}/landed", SCHEMAS["bars"], _month_of_date)
-    keys = ["symbol", "date"]
-    result = SnapshotTable(spark, f"{root}/current", BARS_OUT, keys, bucket=_month_of_date)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        landed.append(batch, batch_id)
-        touched = batch.select(*keys).distinct()
-        months = result.touched_buckets(touched)
-        rows = landed.read(batch_id, months).join(touched, keys, "left_semi")
-        result.upsert(batch_id, mk.current_bars(rows), touched)
-
-    src = file_stream(spark, source or table_path(data_dir, "bars"), SCHEMAS["bars"])
-    run_stream(src, f"{root}/checkpoint", process)
-    return result.read()
-
-
-OBS_OUT = T.StructType([
-    T.StructField("series", T.StringType()), T.StructField("area", T.StringType()),
-    T.StructField("date", T.DateType()), T.StructField("value", T.DoubleType()),
-    T.StructField("published_at", T.TimestampType())])
+    bars = file_stream(spark, source or table_path(data_dir, "bars"), SCHEMAS["bars"], max_files)
+    current = mk.current_bars(bars)
+    log = ChangeLog(spark, f"{root}/changes", current.schema)
+    log.follow(current, f"{root}/checkpoint")
+    return log.current(["symbol", "date"])
 
 
 def stream_macro_vintages(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                          source: str | None = None, start: str = mk.DEFAULT_START) -> DataFrame:
+                          source: str | None = None, start: str = mk.DEFAULT_START,
+                          max_files: int | None = None) -> DataFrame:
     """Latest vintage of every macro observation, maintained as releases and revisions stream in."""
     root = _state(spark, "macro_vintages", state_dir)
-    landed = LandedTable(spark, f"{root}/landed", SCHEMAS["observations"], _month_of_date)
-    keys = ["series", "area", "date"]
-    result = SnapshotTable(spark, f"{root}/current", OBS_OUT, keys, bucket=_month_of_date)
+    obs = file_stream(spark, source or table_path(data_dir, "observations"), SCHEMAS["observations"], max_files)
+    current = mk.current_observations(obs, mk.ALL_MACRO, start)
+    log = ChangeLog(spark, f"{root}/changes", current.schema)
+    log.follow(current, f"{root}/checkpoint")
+    return log.current(["series", "area", "date"])
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        landed.append(batch, batch_id)
-        touched = batch.select(*keys).distinct()
-        months = result.touched_buckets(touched)
-        rows = landed.read(batch_id, months).join(touched, keys, "left_semi")
-        cur = mk.current_observations(rows, mk.ALL_MACRO, start)
-        result.upsert(batch_id, cur, touched)
 
-    src = file_stream(spark, source or table_path(data_dir, "observations"), SCHEMAS["observations"])
-    run_stream(src, f"{root}/checkpoint", process)
-    return result.read()
+SCORED = "article_id long, fetched long, shard string, topic string, day string, compound double"
+DAY_CHANGE = "topic string, day string, compound double, articles long"
 
 
-SCORED = T.StructType([
-    T.StructField("article_id", T.LongType()), T.StructField("topic", T.StringType()),
-    T.StructField("event_date", T.DateType()), T.StructField("compound", T.DoubleType()),
-    T.StructField("fetched_at", T.TimestampType()), T.StructField("shard", T.StringType())])
-LATEST = T.StructType([f for f in SCORED.fields if f.name not in ("fetched_at", "shard")])
-DAILY_OUT = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("sentiment", T.DoubleType()), T.StructField("n_articles", T.LongType())])
+def _move_article(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take an article's previous version out of its day and add the latest one to its own."""
+    old = state.get if state.exists else None
+    new = old
+    for rows in versions:
+        for row in rows[["fetched", "shard", "topic", "day", "compound"]].itertuples(index=False, name=None):
+            if new is None or row[:2] > tuple(new[:2]):
+                new = row
+    if new is not old:
+        state.update(tuple(new))
+        moved = [(*v[2:], n) for v, n in ((old, -1), (new, 1)) if v is not None]
+        yield pd.DataFrame([(topic, day, n * score, n) for topic, day, score, n in moved],
+                           columns=["topic", "day", "compound", "articles"])
 
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                           source: str | None = None) -> DataFrame:
+                           source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Daily sentiment per topic kept current as articles land, however late they arrive.
 
-    Only scored slim rows are landed (never the text).  A batch touches its
-    article ids; the days of their previous and new latest versions are
-    recomputed, so a repeated row or a later copy of an article never counts
-    twice and no lateness rule drops anything.
+    A first stream scores the articles and lands slim rows without text.  A second one
+    keeps each article's latest version as state and logs by how much it changes the sums
+    of its days, so a repeated row or a later copy never counts twice.
     """
+    ship_package(spark)
     root = _state(spark, "daily_sentiment", state_dir)
-    landed = LandedTable(spark, f"{root}/landed", SCORED)
-    latest = SnapshotTable(spark, f"{root}/articles", LATEST, ["article_id"])
-    daily = SnapshotTable(spark, f"{root}/daily", DAILY_OUT, ["topic", "date"])
     lexicon = read_table(spark, data_dir, "lexicon")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def score(batch: DataFrame) -> DataFrame:
         ids = ["article_id", "fetched_at", "shard", "topic", "pub_date"]
         scored = text.score_texts(news_src.complete_articles(batch), ids, "abstract", lexicon)
-        landed.append(scored.withColumn("event_date", event_date("pub_date")), batch_id)
-        ids = batch.select("article_id").distinct()
-        rows = landed.read(batch_id).join(ids, "article_id", "left_semi")
-        new_latest = news_src.latest_article_versions(rows, ["topic", "event_date", "compound"])
-        # The previous state is read as of the batch before; its version folders are
-        # never rewritten by this batch, so the lazy read stays valid after the upsert.
-        old_touched = latest.read(before=batch_id).join(ids, "article_id", "left_semi")
-        days = (old_touched.select("topic", F.col("event_date").alias("date"))
-                .unionByName(new_latest.select("topic", F.col("event_date").alias("date"))).distinct())
-        latest.upsert(batch_id, new_latest, ids)
-        merged = latest.read(before=batch_id + 1)
-        affected = merged.join(days.withColumnRenamed("date", "event_date"), ["topic", "event_date"],
-                               "left_semi")
-        daily.upsert(batch_id, news_plans.sentiment_index(affected), days)
-
-    src = file_stream(spark, source or table_path(data_dir, "articles"), SCHEMAS["articles"])
-    run_stream(src, f"{root}/checkpoint", process)
-    return daily.read()
-
-
-LANDING_OUT = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("topic", T.StringType()),
-    T.StructField("fetch_id", T.LongType()), T.StructField("page", T.IntegerType()),
-    T.StructField("doc_id", T.StringType()), T.StructField("abstract", T.StringType()),
-    T.StructField("pub_date", T.StringType()), T.StructField("headline", T.StringType()),
-    T.StructField("web_url", T.StringType())])
+        fetched = F.coalesce(F.unix_micros("fetched_at"), F.lit(-2**63))
+        return scored.select("article_id", fetched.alias("fetched"), F.coalesce("shard", F.lit("")).alias("shard"),
+                             "topic", event_date("pub_date").cast("string").alias("day"), "compound")
+
+    articles = file_stream(spark, source or table_path(data_dir, "articles"), SCHEMAS["articles"], max_files)
+    scored = ChangeLog(spark, f"{root}/scored", spark.createDataFrame([], SCORED).schema)
+    scored.follow(articles, f"{root}/scored-checkpoint", score)
+
+    versions = file_stream(spark, scored.root, scored.schema, max_files)
+    moves = versions.groupBy("article_id").applyInPandasWithState(
+        _move_article, DAY_CHANGE, SCORED.split(", ", 1)[1], "update", "NoTimeout")
+    days = ChangeLog(spark, f"{root}/days", spark.createDataFrame([], DAY_CHANGE).schema)
+    days.follow(moves, f"{root}/days-checkpoint", _sum_days)
+    return _sum_days(days.rows()).filter("articles > 0").select(
+        "topic", F.col("day").cast("date").alias("date"), (F.col("compound") / F.col("articles")).alias("sentiment"),
+        F.col("articles").alias("n_articles"))
+
+
+def _sum_days(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("topic", "day").agg(F.sum("compound").alias("compound"), F.sum("articles").alias("articles"))
 
 
 def stream_page_landing(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                        source: str | None = None) -> DataFrame:
+                        source: str | None = None, log_ended: bool = True,
+                        max_files: int | None = None) -> DataFrame:
     """Article records landed from the growing page log, a month only once its outcome is known.
 
-    A month is known when the page that ends it has arrived, all five pages
-    contributed, or a later month of the run has started.  Runs touched by a
-    batch are recomputed from all their landed pages, which are stored in
-    buckets of the run id so only the touched runs' buckets are read.
+    Each response is parsed once, when it arrives.  A month is known when the page that
+    ends it has arrived, all five pages contributed, or a later month of the run has
+    started.  With ``log_ended`` no more pages will come, which settles all open months.
     """
     root = _state(spark, "page_landing", state_dir)
-    def run_bucket():
-        return F.pmod(F.hash("run_id"), F.lit(64))
-
-    landed = LandedTable(spark, f"{root}/landed", SCHEMAS["page_log"], run_bucket)
-    result = SnapshotTable(spark, f"{root}/articles", LANDING_OUT, ["run_id"], bucket=run_bucket)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        landed.append(batch, batch_id)
-        runs = batch.select("run_id").distinct()
-        hit = result.touched_buckets(runs)
-        pages = news_src.distinct_requests(
-            landed.read(batch_id, hit).join(runs, "run_id", "left_semi"))
-        dec = news_src.month_decisions(pages)
+    requests = news_src.parse_requests(
+        file_stream(spark, source or table_path(data_dir, "page_log"), SCHEMAS["page_log"], max_files))
+    log = ChangeLog(spark, f"{root}/requests", requests.schema)
+    log.follow(requests, f"{root}/checkpoint")
+    months = news_src.decide_months(log.rows())
+    if not log_ended:
         later = F.max("begin_date").over(Window.partitionBy("run_id"))
-        known = dec.withColumn("_known", F.col("end_page").isNotNull()
-                               | (F.col("pages_used") >= news_src.MAX_PAGES)
-                               | (F.col("begin_date") < later)).filter("_known AND kept")
-        docs = _known_docs(pages, known)
-        result.upsert(batch_id, docs, runs)
-
-    src = file_stream(spark, source or table_path(data_dir, "page_log"), SCHEMAS["page_log"])
-    run_stream(src, f"{root}/checkpoint", process)
-    return result.read()
-
-
-def _known_docs(pages: DataFrame, known: DataFrame) -> DataFrame:
-    parsed = news_src.parse_pages(pages).filter(
-        (F.col("status") == 200) & (F.col("page") < news_src.MAX_PAGES))
-    docs = news_src.explode_docs(parsed, [*news_src.MONTH, "fetch_id", "page"])
-    kept = docs.join(known.select(*news_src.MONTH, "end_page"), news_src.MONTH)
-    kept = kept.filter(F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
-    return kept.select("run_id", "topic", "fetch_id", "page", "doc_id", "abstract", "pub_date",
-                       "headline", "web_url")
-
-
-SCORE_OUT = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("model", T.StringType()),
-    T.StructField("rows", T.LongType()), T.StructField("mape", T.DoubleType()),
-    T.StructField("directional_accuracy", T.DoubleType())])
+        months = months.withColumn("_later", later).filter(
+            F.col("end_page").isNotNull() | (F.col("pages_used") >= news_src.MAX_PAGES)
+            | (F.col("begin_date") < F.col("_later")))
+    return news_src.docs_of_kept_pages(log.rows(), months)
 
 
 def stream_forecast_scoring(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                            forecast_source: str | None = None,
-                            bar_source: str | None = None) -> DataFrame:
+                            forecast_source: str | None = None, bar_source: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
     """Next-day forecast scores kept current as forecasts and closes arrive, in any order.
 
-    Both tables stream through one query (a tagged union), so one batch sees
-    forecasts and closes together; symbols touched by a batch are rescored
-    from everything landed for them.
+    One stream keeps each run's current forecast, another the current closes; the scores
+    pair what both have, so a forecast waits for its close however late it arrives.
     """
     root = _state(spark, "forecast_scoring", state_dir)
-    fc_landed = LandedTable(spark, f"{root}/forecasts", SCHEMAS["forecast_log"])
-    bar_landed = LandedTable(spark, f"{root}/bars", SCHEMAS["bars"])
-    result = SnapshotTable(spark, f"{root}/scores", SCORE_OUT, ["symbol"])
-    fc_cols = [f.name for f in SCHEMAS["forecast_log"].fields]
-    bar_cols = [f.name for f in SCHEMAS["bars"].fields]
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        fc = batch.filter(F.col("kind") == "forecast").select("f.*")
-        bars = batch.filter(F.col("kind") == "bar").select("b.*")
-        fc_landed.append(fc, batch_id)
-        bar_landed.append(bars, batch_id)
-        syms = fc.select("symbol").unionByName(bars.select("symbol")).distinct()
-        all_fc = fc_landed.read(batch_id).join(syms, "symbol", "left_semi").dropDuplicates(["forecast_id"])
-        closes = mk.select_closes(bar_landed.read(batch_id).join(syms, "symbol", "left_semi"))
-        scores = fc_plans.score_next_day(fc_plans.pair_next_day(all_fc, closes))
-        result.upsert(batch_id, scores, syms)
-
-    fcs = file_stream(spark, forecast_source or table_path(data_dir, "forecast_log"),
-                      SCHEMAS["forecast_log"])
-    brs = file_stream(spark, bar_source or table_path(data_dir, "bars"), SCHEMAS["bars"])
-    null_f = F.lit(None).cast(SCHEMAS["forecast_log"])
-    null_b = F.lit(None).cast(SCHEMAS["bars"])
-    tagged = fcs.select(F.lit("forecast").alias("kind"), F.struct(*fc_cols).alias("f"), null_b.alias("b")) \
-        .unionByName(brs.select(F.lit("bar").alias("kind"), null_f.alias("f"), F.struct(*bar_cols).alias("b")))
-    run_stream(tagged, f"{root}/checkpoint", process)
-    return result.read()
+    runs = fc_plans.next_day_forecasts(file_stream(
+        spark, forecast_source or table_path(data_dir, "forecast_log"), SCHEMAS["forecast_log"], max_files))
+    closes = mk.select_closes(file_stream(
+        spark, bar_source or table_path(data_dir, "bars"), SCHEMAS["bars"], max_files))
+    run_log = ChangeLog(spark, f"{root}/forecasts", runs.schema)
+    close_log = ChangeLog(spark, f"{root}/closes", closes.schema)
+    run_log.follow(runs, f"{root}/forecasts-checkpoint")
+    close_log.follow(closes, f"{root}/closes-checkpoint")
+    return fc_plans.score_next_day(fc_plans.pair_with_closes(
+        run_log.current([*fc_plans.SM, "run_date"]), close_log.current(["symbol", "date"])))
