@@ -27,17 +27,15 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def flatten_page_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article record of every response body, before any page or status rule."""
-    pages = news.parse_pages(news.distinct_requests(_t(spark, data_dir, "page_log")))
-    docs = news.explode_docs(pages, ["fetch_id"])
-    return docs.select("fetch_id", "doc_pos", "doc_id", "abstract", "pub_date", "headline",
-                       "section_name")
+    return news.response_docs(_t(spark, data_dir, "page_log")).select(
+        "fetch_id", "doc_pos", "doc_id", "abstract", "pub_date", "headline", "section_name")
 
 
 def news_backfill_landing(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Flat article records of committed months, overwriting the landed article table.
 
-    The table goes to ``out_dir`` (by default a fixed folder below the
+    The table goes to ``out_dir`` (by default a new folder below the
     session's shared folder) and the written table is returned.
     """
     docs = news.landed_docs(_t(spark, data_dir, "page_log"))
@@ -46,15 +44,13 @@ def news_backfill_landing(spark: SparkSession, data_dir: str,
 
 def complete_fetch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit state of each requested month of each fetch run."""
-    pages = news.distinct_requests(_t(spark, data_dir, "page_log"))
-    return news.month_decisions(pages).select(
+    return news.month_decisions(_t(spark, data_dir, "page_log")).select(
         "run_id", "topic", "begin_date", "end_date", "pages_used", "docs", "state", "kept")
 
 
 def fetch_resume_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a stopped fetch run must resume, and its last committed month."""
-    pages = news.distinct_requests(_t(spark, data_dir, "page_log"))
-    dec = news.month_decisions(pages)
+    dec = news.month_decisions(_t(spark, data_dir, "page_log"))
     committed_before = F.col("kept") & (F.col("first_failed_begin").isNull()
                                         | (F.col("begin_date") < F.col("first_failed_begin")))
     agg = dec.groupBy("run_id", "topic").agg(

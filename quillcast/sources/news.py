@@ -50,11 +50,6 @@ NON_BLANK = "[^\\s\\p{Z}\\x1c-\\x1f\\x85]"
 ARTICLE_COLUMNS = ["article_id", "topic", "pub_date", "abstract", "shard", "fetched_at"]
 
 
-def distinct_requests(page_log: DataFrame) -> DataFrame:
-    """One row per request: rows equal in ``fetch_id`` are copies."""
-    return page_log.dropDuplicates(["fetch_id"])
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``docs``, the body's ``response.docs`` parsed against a declared schema.
 
@@ -74,6 +69,11 @@ def explode_docs(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
         F.col("doc.section_name").alias("section_name"), F.col("doc.web_url").alias("web_url"))
 
 
+def response_docs(page_log: DataFrame) -> DataFrame:
+    """Every doc of every response, once where a request was logged twice."""
+    return explode_docs(parse_pages(page_log), ["fetch_id"]).dropDuplicates(["fetch_id", "doc_pos"])
+
+
 def parse_requests(page_log: DataFrame) -> DataFrame:
     """Page-log rows with their parsed ``docs`` and the docs' number ``n`` in place of the body."""
     n = F.when(F.col("docs").isNotNull(), F.size("docs")).otherwise(0)

@@ -34,7 +34,7 @@ def test_partial_month_kept_and_rate_limit_drops_the_rest(spark):
     docs = sorted(r.doc_id for r in news.landed_docs(log).collect())
     assert docs == ["a1", "a2"]
     states = {r.begin_date.month: (r.state, r.kept, r.pages_used, r.docs)
-              for r in news.month_decisions(news.distinct_requests(log)).collect()}
+              for r in news.month_decisions(log).collect()}
     assert states == {1: ("partial", True, 1, 2), 2: ("failed", False, 1, 1), 3: ("skipped", False, 1, 1)}
 
 
@@ -50,7 +50,7 @@ def test_escaped_and_raw_unicode_decode_alike(spark):
     raw = '{"response": {"docs": [{"_id": "x", "abstract": "café “q”"}]}}'
     esc = '{"response": {"docs": [{"_id": "x", "abstract": "caf\\u00e9 \\u201cq\\u201d"}]}}'
     log = _log(spark, [(1, 1, *JAN, 0, 200, raw), (2, 1, *JAN, 1, 200, esc), (3, 1, *JAN, 2, 200, "not json")])
-    flat = news.explode_docs(news.parse_pages(news.distinct_requests(log)), ["fetch_id"]).collect()
+    flat = news.response_docs(log).collect()
     assert sorted(r.fetch_id for r in flat) == [1, 2]
     assert len({r.abstract for r in flat}) == 1
 

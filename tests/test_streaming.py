@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quillcast.plans import forecasts, market, news
+from quillcast.sources import news as news_src
 from quillcast.sources.tables import read_table
 from quillcast.streaming import jobs
 
@@ -37,7 +38,7 @@ def test_bar_stream_with_restart_equals_batch(spark, sf001, scratch):
     src = f"{scratch}/landing"
     _land(parts[:3], src)
     state = f"{scratch}/state"
-    jobs.stream_bar_corrections(spark, sf001, state_dir=state, source=src)
+    jobs.stream_bar_corrections(spark, sf001, state_dir=state, source=src, max_files=1)
     _land(parts[3:], src)
     out = jobs.stream_bar_corrections(spark, sf001, state_dir=state, source=src)
     assert _same(out, market.latest_bar_corrections(spark, sf001))
@@ -47,7 +48,9 @@ def test_sentiment_stream_counts_late_copies_once(spark, sf001, scratch):
     arts = read_table(spark, sf001, "articles")
     parts = _split(arts, "fetched_at", f"{scratch}/parts", 4)
     src = f"{scratch}/landing"
-    _land(parts, src)
+    _land(parts[:2], src)
+    jobs.stream_daily_sentiment(spark, sf001, state_dir=f"{scratch}/state", source=src)
+    _land(parts[2:], src)
     out = jobs.stream_daily_sentiment(spark, sf001, state_dir=f"{scratch}/state", source=src)
     ref = news.daily_sentiment_index(spark, sf001)
     a = {(r.topic, r.date): (round(r.sentiment, 9), r.n_articles) for r in out.collect()}
@@ -77,15 +80,27 @@ def test_page_stream_equals_batch_landing(spark, sf001, scratch):
     log = read_table(spark, sf001, "page_log")
     parts = _split(log, "fetched_at", f"{scratch}/parts", 5)
     src = f"{scratch}/landing"
-    _land(parts, src)
+    _land(parts[:3], src)
+    early = jobs.stream_page_landing(spark, sf001, state_dir=f"{scratch}/state", source=src, log_ended=False)
+    early = [(r.fetch_id, r.doc_id) for r in early.collect()]
+    _land(parts[3:], src)
     out = jobs.stream_page_landing(spark, sf001, state_dir=f"{scratch}/state", source=src)
     assert _same(out, news.news_backfill_landing(spark, sf001))
+    assert len(early) == len(set(early)) and set(early) <= {(r.fetch_id, r.doc_id) for r in out.collect()}
 
 
 def test_macro_stream_equals_batch(spark, sf001, scratch):
     obs = read_table(spark, sf001, "observations")
     parts = _split(obs, "published_at", f"{scratch}/parts", 3)
     src = f"{scratch}/landing"
-    _land(parts, src)
+    _land(parts[:1], src)
+    jobs.stream_macro_vintages(spark, sf001, state_dir=f"{scratch}/state", source=src)
+    _land(parts[1:], src)
     out = jobs.stream_macro_vintages(spark, sf001, state_dir=f"{scratch}/state", source=src)
     assert _same(out, market.select_macro_observations(spark, sf001))
+
+
+def test_page_landing_shuffles_no_bodies(spark, sf001):
+    plan = news_src.landed_docs(read_table(spark, sf001, "page_log"))._jdf.queryExecution().optimizedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert aggregates and not any("body" in line for line in aggregates)
