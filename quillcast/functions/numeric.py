@@ -32,11 +32,6 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num, F.when(den != 0, den))
 
 
-def sign(col: str | Column) -> Column:
-    """-1, 0 or 1 as an integer; null stays null."""
-    return F.signum(_c(col)).cast("int")
-
-
 def polynomial_terms(col: str | Column, degree: int = 3, prefix: str = "t") -> list[Column]:
     """Columns ``<prefix>_1 .. <prefix>_degree``: powers of ``col`` as doubles."""
     c = _c(col).cast("double")

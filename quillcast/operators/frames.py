@@ -12,11 +12,6 @@ from quillcast.functions.calendar import period_bounds
 from quillcast.operators.windows import series_window
 
 
-def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a null in any of ``subset`` (all columns when omitted)."""
-    return df.na.drop(how="any", subset=list(subset) if subset else None)
-
-
 def slice_dates(df: DataFrame, time: str, start: str, end: str | None = None) -> DataFrame:
     """Rows with ``start <= time`` (and ``time < end`` when given)."""
     out = df.filter(F.col(time) >= F.lit(start).cast("date"))

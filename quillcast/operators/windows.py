@@ -70,16 +70,3 @@ def direction(df: DataFrame, keys: Sequence[str], time: str, col: str,
     """Sign of the change from the previous row: 1, -1, 0; null on the first row."""
     prev = F.lag(col, 1).over(series_window(keys, time))
     return df.withColumn(name, F.signum(F.col(col) - prev).cast("int"))
-
-
-def pct_change(df: DataFrame, keys: Sequence[str], time: str, col: str, periods: int = 12,
-               name: str | None = None) -> DataFrame:
-    """``(x / x[-periods] - 1) * 100`` by row; null when either is null or the earlier is 0."""
-    prev = F.lag(col, periods).over(series_window(keys, time))
-    return df.withColumn(name or f"{col}_pct_{periods}", safe_ratio(F.col(col) - prev, prev) * 100)
-
-
-def publication_lag(df: DataFrame, keys: Sequence[str], time: str, col: str, periods: int = 1,
-                    name: str | None = None) -> DataFrame:
-    """Delay a column by ``periods`` rows so a value is used only once it is published."""
-    return df.withColumn(name or col, F.lag(col, periods).over(series_window(keys, time)))

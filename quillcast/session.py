@@ -55,14 +55,6 @@ def shared_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join(segs)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.checkpoint`` at the shared folder when it is not set yet."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_path(spark, "checkpoints"))
-    return sc.getCheckpointDir()
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per SparkContext).
 
