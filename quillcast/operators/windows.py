@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillcast.functions.numeric import nan_to_null, safe_ratio
+from quillcast.functions.numeric import nan_to_null
 
 
 def series_window(keys: Sequence[str], time: str | Column | Sequence[str | Column]):
