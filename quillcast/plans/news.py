@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +75,26 @@ def month_fetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
                          cal.yyyymmdd("m.end").alias("end_str"))
 
 
+def topic_fetch_gaps(spark: SparkSession, data_dir: str, first: str = "2023-01-01",
+                     last: str = "2026-08-21") -> DataFrame:
+    """Month requests still needed so that each topic's news is complete from ``first`` to ``last``.
+
+    Days are covered by complete months of any run; partial, failed and skipped months cover nothing.
+    """
+    log = _t(spark, data_dir, "page_log")
+    start, stop = F.lit(first).cast("date"), F.lit(last).cast("date")
+    covered = news.month_decisions(log).filter("state = 'complete' AND begin_date <= end_date")
+    after = F.date_add(stop, 1)
+    ends = log.select("topic").distinct().select("topic", after.alias("begin_date"), after.alias("end_date"))
+    earlier = Window.partitionBy("topic").orderBy("begin_date", "end_date").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.greatest(F.coalesce(F.max("end_date").over(earlier), F.date_sub(start, 1)), F.date_sub(start, 1))
+    gaps = covered.select("topic", "begin_date", "end_date").union(ends).select(
+        "topic", F.date_add(reached, 1).alias("begin"), F.least(F.date_sub("begin_date", 1), stop).alias("end"))
+    months = gaps.filter("begin <= end").select("topic", F.explode(cal.month_requests("begin", "end")).alias("m"))
+    return months.select("topic", F.col("m.begin").alias("begin_date"), F.col("m.end").alias("end_date"),
+                         (F.datediff("m.end", "m.begin") + 1).alias("days"))
+
+
 def ingest_cutoff_date(spark: SparkSession, data_dir: str, tz: str = "America/New_York") -> DataFrame:
     """The news cut-off of each run: yesterday in ``tz`` when the run started."""
     runs = _t(spark, data_dir, "page_log").groupBy("run_id").agg(
