@@ -43,7 +43,7 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool]] = [("html", 0, False)]
+        self.open: list[tuple[str, int, bool, bool]] = [("html", 0, False, False)]  # tag, number, in an aside, in the main part
         self.main: set[int] = set()
         self.text: list[str] = []
         self.tags, self.count = 1, 0
@@ -51,7 +51,7 @@ class _Lines(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple(n for _, n, _ in self.open)))
+            self.lines.append((text, self.tags, tuple(o[1] for o in self.open)))
             self.tags = 1
         self.text = []
 
@@ -66,16 +66,17 @@ class _Lines(HTMLParser):
         named = dict(attrs)
         main = tag in ("article", "main") or named.get("role") == "main" or named.get("itemprop") == "articleBody"
         name = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
-        inside = any(n in self.main for _, n, _ in self.open)
+        inside = self.open[-1][3]
         aside = tag in ASIDE or tag == "header" and not inside or bool(_ASIDE_NAME.search(name)) and tag not in ("html", "body")
         if tag in CONTAINERS or tag in ASIDE or aside:
             if main and not aside and self.open[-1][2] and self.open[-1][0] in ("div", "section", "header", "p"):
                 self.open = [o for o in self.open if not o[2]]  # an aside that was never closed
             self.flush()
             self.count += 1
-            self.open.append((tag, self.count, aside or self.open[-1][2]))
-            if main and not self.open[-1][2]:
+            aside = aside or self.open[-1][2]
+            if main and not aside:
                 self.main.add(self.count)
+            self.open.append((tag, self.count, aside, inside or main and not aside))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -86,6 +87,10 @@ class _Lines(HTMLParser):
             self.flush()
             del self.open[at:]
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![ ... >`` up to its first ``>``, as browsers do; the standard parser fails on unknown ones."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
             self.text.append(data)

@@ -70,3 +70,11 @@ def test_main_text(page, text):
 def test_pages_keep_rows_and_columns(spark):
     pages = spark.createDataFrame([(1, None, "a"), (1, "<p>x</p>", "b"), (1, "<p>x</p>", "b")], "page_id long, html string, main_text string")
     assert sorted(tuple(r) for r in html_text.extract_main_text(pages).collect()) == [(1, ""), (1, "x"), (1, "x")]
+
+
+@pytest.mark.parametrize("broken", ["<![foo bar]>", "<![", "<![CDATA[x]]>", "<![if !IE]>", "<!ELEMENT a", "</", "<div>" * 20000])
+def test_broken_markup_keeps_the_text_around_it(broken):
+    # made-up damage before and after the text
+    text = "The harvest was late. " * 9
+    assert html_text.main_text(f"<article><p>{text}</p></article>{broken}") == text.strip()
+    assert html_text.main_text(f"{broken}><article><p>{text}</p></article>").endswith(text.strip())
