@@ -131,7 +131,8 @@ def naive_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published next-day forecasts against the same-as-yesterday forecast on the same days.
 
     The naive value is the latest non-null close strictly before the pair's
-    date, found with a backward as-of window over the symbol's closes.
+    date, found with a backward as-of window over the symbol's closes.  A pair
+    without a prediction counts for neither, so both are measured on the same days.
     """
     pairs = next_day_pairs(spark, data_dir)
     closes = _closes(spark, data_dir).filter(F.col("close").isNotNull())
@@ -142,7 +143,7 @@ def naive_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow)
     looked = tagged.withColumn("naive", F.last("_close", ignorenulls=True).over(w)).filter(
         F.col("_side") == 1)
-    kept = looked.filter(F.col("naive").isNotNull() & (F.col("actual") != 0))
+    kept = looked.filter(F.col("prediction").isNotNull() & F.col("naive").isNotNull() & (F.col("actual") != 0))
     a = F.col("actual")
     err_m = F.abs((a - F.col("prediction")) / a)
     err_n = F.abs((a - F.col("naive")) / a)
@@ -315,7 +316,7 @@ NAIVE_BASELINE_SQL = f"""
 WITH pairs AS ({NEXT_DAY_PAIRS_SQL}),
 nn AS (SELECT symbol, date, close FROM ({_CLOSES_SQL}) WHERE close IS NOT NULL),
 j AS (SELECT p.*, c.close AS naive FROM pairs p ASOF LEFT JOIN nn c ON p.symbol = c.symbol AND p.date > c.date),
-k AS (SELECT * FROM j WHERE naive IS NOT NULL AND actual <> 0)
+k AS (SELECT * FROM j WHERE prediction IS NOT NULL AND naive IS NOT NULL AND actual <> 0)
 SELECT symbol, model, count(*) AS "rows",
        100 * avg(abs((actual - prediction) / actual)) AS mape_model,
        100 * avg(abs((actual - naive) / actual)) AS mape_naive,
