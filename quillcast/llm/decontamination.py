@@ -1,10 +1,10 @@
 """Find training documents that hold passages of a benchmark, edited copies included.
 
-Rare word trigrams of the benchmark items seed the search.  Of every four trigrams in a row
-an item keeps the one that is rarest in the corpus, so any six words copied in a row
-hold a seed, however common the passage is.  Where two seeds of an item lie in a
-document about as far apart as in the item, the item is aligned with that stretch by the
-Smith-Waterman recurrence over words.
+The word trigrams of the benchmark items seed the search.  All of them count, however common, so
+whether an edited copy is found does not depend on which other copies the corpus holds.
+Where two seeds of an item lie in a document about as far apart as in the item, the item is
+aligned with that stretch by the Smith-Waterman recurrence over words.  One seed is enough for
+items of less than eight words, as half of such an item may hold no second one.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from quillcast.session import ship_package
 from quillcast.sources.sinks import materialize
 
 GRAM = 3
-SEED_WINDOW = 4
+SHORT = 8
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 
 
@@ -117,12 +117,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     found = materialize(text.select("key", "text").mapInArrow(
         lambda b: _grams(b, bits), "id long, key long, at long, n_words long").select("id", "key", "at"), spark, "grams")
 
-    known = grams.join(found.groupBy("key").agg(F.count("*").alias("times")), "key")
-    rows = Window.partitionBy("id").orderBy("at").rangeBetween(0, SEED_WINDOW - 1)
-    rarest = F.min(F.struct("times", "key", "at")).over(rows)
-    seeds = (known.select("id", "n_words", rarest.alias("s")).distinct()
-             .select(F.col("id").alias("item"), "n_words", F.col("s.key").alias("key"), F.col("s.at").alias("item_at")))
-    seeds = seeds.withColumn("needed", F.least(F.lit(2), F.count("*").over(Window.partitionBy("item"))))
+    known = grams.join(found.select("key").distinct(), "key")
+    seeds = known.select(F.col("id").alias("item"), "n_words", "key", F.col("at").alias("item_at"))
+    seeds = seeds.withColumn("needed", F.when(F.col("n_words") < SHORT, 1).otherwise(
+        F.least(F.lit(2), F.count("*").over(Window.partitionBy("item")))))
 
     half = F.greatest(F.lit(8), F.expr("n_words div 2"))
     hits = (found.join(seeds, "key").withColumn("half", half)

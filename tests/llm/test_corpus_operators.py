@@ -115,6 +115,17 @@ def test_leaks_are_found_exactly_edited_and_in_capitals(spark, words):
         assert 25 <= r.end_word - r.first_word <= 31
 
 
+def test_edited_copies_are_found_beside_exact_ones(spark, words):
+    rng = np.random.default_rng(9)
+    items = [list(rng.choice(words, n)) for n in (4, 15, 30, 31, 45, 60)]
+    # made-up edits: every fifth word replaced, the last one in the shortest item
+    edited = [[f"new{i}" if i % 5 == 4 or i == len(item) - 1 == 3 else w for i, w in enumerate(item)] for item in items]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(items * 2 + edited)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = decontamination.find_leaks(docs, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i % 6) for i in range(18)}
+
+
 def test_hilbert_curve_visits_every_cell_by_single_steps():
     cells = sorted(product(range(8), repeat=3), key=lambda c: hilbert_shards.curve_position(c, 3))
     assert [hilbert_shards.curve_position(c, 3) for c in cells] == list(range(512))
