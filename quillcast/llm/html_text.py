@@ -3,8 +3,14 @@
 The standard library's parser streams a page's events.  Text between block tags makes one line
 with its number of characters per tag.  The ratios are smoothed with a Gaussian, lines above one
 standard deviation of the page form the content clusters, and the container that holds
-these clusters is the content region.  Menus, forms, notices and the like never
-become lines, so what is left of the region is returned whole.
+these clusters is the content region.  Menus, forms, notices and the like are left out
+before, so what is left of the region is returned whole.
+
+Elements such as ``nav`` tell this by their tag.  A class, id or role only suggests it, as names
+like ``has-sidebar`` or ``category-social`` also stand on articles: an outermost ``article`` or ``main``
+is never left out for its name, and another container only if its clusters hold less text than
+the page has without it, or if it lies outside the page's one article.  Readers' comments are left
+out however long they are.
 """
 
 from __future__ import annotations
@@ -29,21 +35,28 @@ CONTAINERS = {"html", "body", "div", "section", "article", "main", "table", "tbo
 BLOCKS = CONTAINERS | ASIDE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "figure",
                                "figcaption", "th", "hr", "address", "thead", "tfoot", "caption", "details", "summary"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Words in class, id and role that mark such parts where plain elements are used.
+# Words in class, id and role that suggest such parts where plain elements are used.
 _ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|banner|promo|cookies?|consent|notice|alert|popup|modal|overlay|"
     r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|widget|footer|masthead|toolbar|comments?|disqus|replies|"
     r"related|recommended|share|sharing|social|newsletter|subscribe|signup|login|search|pagination|pager|contentinfo|"
     r"complementary|skip)(?:$|[\s_-])", re.I)
 
+# Names of the comments themselves, unlike ``comments-open`` on an article.
+_COMMENTS_NAME = re.compile(r"(?:^|\s)(?:comments?|replies|disqus)(?:[_-](?:area|body|container|content|list|section|thread|wrapper))?(?:$|\s)", re.I)
+
 
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, containers)`` per block of a page."""
+    """Collects ``(text, tags, containers, part)`` per block of a page.
+
+    ``part`` is the innermost container around the block whose name suggests an aside, or 0.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool, bool]] = [("html", 0, False, False)]  # tag, number, in an aside, in the main part
+        self.lines: list[tuple[str, int, tuple[int, ...], int]] = []
+        # tag, number, in an aside by tag, part, in the main part
+        self.open: list[tuple[str, int, bool, int, bool]] = [("html", 0, False, 0, False)]
         self.main: set[int] = set()
         self.text: list[str] = []
         self.tags, self.count = 1, 0
@@ -51,7 +64,7 @@ class _Lines(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple(o[1] for o in self.open)))
+            self.lines.append((text, self.tags, tuple(o[1] for o in self.open), self.open[-1][3]))
             self.tags = 1
         self.text = []
 
@@ -63,20 +76,22 @@ class _Lines(HTMLParser):
             self.flush()
         if tag in VOID:
             return
-        named = dict(attrs)
-        main = tag in ("article", "main") or named.get("role") == "main" or named.get("itemprop") == "articleBody"
-        name = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
-        inside = self.open[-1][3]
-        aside = tag in ASIDE or tag == "header" and not inside or bool(_ASIDE_NAME.search(name)) and tag not in ("html", "body")
-        if tag in CONTAINERS or tag in ASIDE or aside:
-            if main and not aside and self.open[-1][2] and self.open[-1][0] in ("div", "section", "header", "p"):
-                self.open = [o for o in self.open if not o[2]]  # an aside that was never closed
+        given = dict(attrs)
+        main = tag in ("article", "main") or given.get("role") == "main" or given.get("itemprop") == "articleBody"
+        name = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
+        around, _, dropped, part, inside = self.open[-1]
+        named = bool(_ASIDE_NAME.search(name)) and tag not in ("html", "body") and not (main and not (inside or dropped or part))
+        aside = tag in ASIDE or tag == "header" and not inside or named and bool(_COMMENTS_NAME.search(name))
+        if tag in CONTAINERS or tag in ASIDE or named:
+            if main and not named and (dropped or part) and around in ("div", "section", "header", "p"):
+                self.open = [o for o in self.open if not (o[2] or o[3])]  # an aside that was never closed
+                _, _, dropped, part, inside = self.open[-1]
             self.flush()
             self.count += 1
-            aside = aside or self.open[-1][2]
+            aside = aside or dropped
             if main and not aside:
                 self.main.add(self.count)
-            self.open.append((tag, self.count, aside, inside or main and not aside))
+            self.open.append((tag, self.count, aside, self.count if named else part, inside or main and not aside))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -104,25 +119,58 @@ def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
     return np.convolve(ratios, weights)[keep] / np.convolve(np.ones(len(ratios)), weights)[keep]
 
 
+def clusters(lines: list[tuple[str, int, tuple[int, ...], int]]) -> np.ndarray:
+    """Indices of the lines whose smoothed text-to-tag ratio stands out."""
+    ratios = smoothed(np.array([len(line[0]) / line[1] for line in lines]))
+    return np.flatnonzero(ratios >= min(ratios.std(), ratios.max()))
+
+
+def without_asides(lines: list[tuple[str, int, tuple[int, ...], int]], main: set[int]) -> list[tuple[str, int, tuple[int, ...], int]]:
+    """Leave out the parts named like asides, but for those that hold more clustered text than the rest.
+
+    If just one of the ``main`` elements has text of its own, parts outside it are left out in any case.
+    """
+    if not any(line[3] for line in lines):
+        return lines
+    articles = {next(n for n in line[2] if n in main) for line in lines if not line[3] and not main.isdisjoint(line[2])}
+    mass = {0: 0}
+    for i in clusters(lines):
+        text, _, around, part = lines[i]
+        if not part or len(articles) != 1 or not articles.isdisjoint(around):
+            mass[part] = mass.get(part, 0) + len(text)
+    kept, held = {0}, mass.pop(0)
+    for part in sorted(mass, key=lambda n: (-mass[n], n)):
+        if mass[part] <= held:
+            break
+        kept.add(part)
+        held += mass[part]
+    left, skipped = [], 0
+    for text, tags, around, part in lines:
+        if part in kept:
+            left.append((text, tags + skipped, around, part))
+            skipped = 0
+        else:
+            skipped += tags - 1
+    return left
+
+
 def main_text(html: str | None) -> str:
     """The blocks of a page's content region, in page order, parted by an empty line."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    lines = parser.lines
+    lines = without_asides(parser.lines, parser.main)
     if not lines:
         return ""
-    ratios = smoothed(np.array([len(text) / tags for text, tags, _ in lines]))
-    chosen = np.flatnonzero(ratios >= min(ratios.std(), ratios.max()))
     mass = {}
-    for i in chosen:
+    for i in clusters(lines):
         for n in lines[i][2]:
             mass[n] = mass.get(n, 0) + len(lines[i][0])
     marked = {n for n in parser.main if mass.get(n, 0) > 0.3 * mass[0]}
     if not marked:  # the smallest container around all clusters
         marked = {max(n for n, m in mass.items() if m == mass[0])}
-    return "\n\n".join(text for text, _, around in lines if marked.intersection(around))
+    return "\n\n".join(line[0] for line in lines if marked.intersection(line[2]))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

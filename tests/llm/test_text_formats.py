@@ -67,6 +67,25 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("wrap", [
+    "<article class='post category-social'>{}</article>", "<main class='site-main with-sidebar'>{}</main>",
+    "<div class='entry has-sidebar'>{}</div>", "<article><h1>Harvest</h1><div class='content no-sidebar'>{}</div></article>",
+])
+def test_names_alone_discard_no_article(wrap):
+    # made-up page
+    text = "The harvest was late this year, and prices rose. " * 5
+    aside = "<div class='sidebar'><ul><li><a>Markets</a><li><a>Weather</a></ul></div>"
+    page = f"<body><div class='menu'><a>Home</a></div>{wrap.format(f'<p>{text}</p><p>{text}</p>{aside}')}<div class='share'>Share this</div></body>"
+    assert html_text.main_text(page).removeprefix("Harvest\n\n") == f"{text.strip()}\n\n{text.strip()}"
+
+
+def test_long_asides_stay_out_of_a_short_article():
+    # made-up page
+    long = "Buy the new almanac today, it is cheaper than ever. " * 9
+    page = f"<div class='ad'>{long}</div><article><p>Rain came.</p><div class='comments'><p>{long}</p></div></article><div class='related'>{long}</div>"
+    assert html_text.main_text(page) == "Rain came."
+
+
 def test_pages_keep_rows_and_columns(spark):
     pages = spark.createDataFrame([(1, None, "a"), (1, "<p>x</p>", "b"), (1, "<p>x</p>", "b")], "page_id long, html string, main_text string")
     assert sorted(tuple(r) for r in html_text.extract_main_text(pages).collect()) == [(1, ""), (1, "x"), (1, "x")]
