@@ -5,7 +5,7 @@ word itself (a learned lexicon), all hashed into one weight table.  Learned tran
 the language change between words, as in code-switched text, at a price.  Forward-backward gives
 each word's probabilities; a text's language is the one with the most words.
 
-The model is fitted on a bounded sample, applied to every word of every text.
+The model is fitted on a sample bounded by the number of languages, applied to every word of every text.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillcast.llm.shingles import text_buffer
 from quillcast.session import ship_package
 
 SAMPLE_DOCS = 1500
+SAMPLE_PER_LANGUAGE = 300
 SAMPLE_CHARS = 1000
 FEATURES = 1 << 16
 WINDOW, MARGIN = 224, 16
@@ -207,14 +208,20 @@ def _predict(batches: Iterator[pa.RecordBatch], model: Crf) -> Iterator[pa.Recor
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Crf | None:
-    """Fit a model on ``SAMPLE_DOCS`` rows of ``labelled`` (the first ``SAMPLE_CHARS`` characters of each).
+    """Fit a model on a sample of the distinct texts of ``labelled`` (the first ``SAMPLE_CHARS`` characters of each).
 
-    The sample is the rows with the smallest text hash, so reruns agree.  Rows without a text or
-    a language teach nothing; None if no other are left.
+    The sample is the ``SAMPLE_DOCS`` texts with the smallest hashes and, so that rare languages are
+    learned too, the ``SAMPLE_PER_LANGUAGE`` such texts of every language; reruns agree.  Rows without
+    a text or a language teach nothing; None if no other are left.
     """
     rows = (labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-            .select(F.substring(text_col, 1, SAMPLE_CHARS).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("h"))
-            .orderBy("h", "lang").limit(SAMPLE_DOCS).collect())
+            .select(F.substring(text_col, 1, SAMPLE_CHARS).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("h")))
+    texts = rows.select("lang", "h").distinct()
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    of_each = texts.withColumn("nth", nth).where(F.col("nth") <= SAMPLE_PER_LANGUAGE).drop("nth")
+    sample = of_each.union(texts.orderBy("h", "lang").limit(SAMPLE_DOCS)).distinct()
+    rows = (rows.join(F.broadcast(sample), ["lang", "h"]).groupBy("h", "lang").agg(F.min("text").alias("text"))
+            .orderBy("h", "lang").collect())
     return fit_crf([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 

@@ -223,6 +223,15 @@ def test_languages_on_held_out_texts_and_code_switching(spark):
     assert np.mean(found == np.repeat([0, 2], 30)) > 0.95
 
 
+def test_rare_languages_are_learned(spark):
+    common = spark.range(60000).select(F.concat(F.lit("the winger where "), "id").alias("text"), F.lit("aa").alias("lang"))
+    rare = spark.createDataFrame([(f"eau tion quelque {w}", "cc") for w in ("oiseau", "question", "voir")], common.schema)
+    model = language_crf.train(common.union(rare))
+    assert model.labels == ["aa", "cc"]
+    got = language_crf.identify_languages(rare.union(common.limit(3)), model).collect()
+    assert all(r.lang_pred == r.lang for r in got)
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))
