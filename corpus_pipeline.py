@@ -17,9 +17,13 @@ N_SHARDS = 40
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language (no text or no letter); name the language where it was missing."""
+    """Give every document the language that the model finds, also where another one was stored.
+
+    The model learns from the stored languages.  Documents without a text or without any letter are
+    in no language and are dropped; so are all if no document names its language.
+    """
     found = language_crf.identify_languages(docs, language_crf.train(docs)).where(F.col("lang_pred") != language_crf.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

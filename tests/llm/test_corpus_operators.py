@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quillcast.llm import code_search, decontamination, hilbert_shards, jaccard_join, language_crf, line_runs, source_mix
 
 SCHEMA = "doc_id long, text string, lang string, source string, trend string, _row string"
@@ -232,6 +233,16 @@ def test_rare_languages_are_learned(spark):
     assert all(r.lang_pred == r.lang for r in got)
 
 
+def test_wrong_and_missing_languages_are_replaced(spark):
+    parts = {"aa": "the winger where ", "bb": "schein einung chein "}
+    # made-up labels: two in 40 documents have the wrong language, every 21st none
+    rows = [(i, parts[own := "ab"[i % 2] * 2] * 5 + f"w{i}", None if i % 21 == 0 else {"aa": "bb", "bb": "aa"}[own] if i % 20 < 2 and i % 40 < 20 else own)
+            for i in range(400)]
+    docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 + 3", "bb")], "doc_id long, text string, lang string")
+    got = corpus_pipeline.identify_language(spark, docs, "")
+    assert {r.doc_id: r.lang for r in got.collect()} == {i: "ab"[i % 2] * 2 for i in range(400)}
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))
