@@ -17,6 +17,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillcast.sources.sinks import materialize
+
 BITS = 4
 SPLIT = 256
 OVERHEAD = 16
@@ -55,9 +57,29 @@ def hilbert_index(codes: list[Column], bits: int = BITS) -> Column:
     return F.get(table, cell.cast("int"))
 
 
-def _ordered_number(text: Column) -> Column:
-    """The first seven bytes of a string as a number in the same order (null first)."""
-    return F.coalesce(F.conv(F.rpad(F.hex(F.substring(F.encode(text, "UTF-8"), 1, 7)), 14, "0"), 16, 10).cast("long"), F.lit(-1))
+def _text_codes(docs: DataFrame, columns: dict[str, str], steps: int) -> dict[str, Column]:
+    """For each ``name: column``, the code below ``steps`` of its whole value's rank among the rows (null first).
+
+    The distinct values are counted, sorted across tasks and summed up; only the values at which
+    a new share of the rows begins come back.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(k).alias("name"), F.col(c).cast("string").alias("value")) for k, c in columns.items()]))
+    counts = docs.select(values.alias("v")).groupBy("v.name", "v.value").agg(F.count("*").alias("rows"))
+    counts = materialize(counts.repartitionByRange("name", "value").withColumn("part", F.spark_partition_id()),
+                         docs.sparkSession, "value-counts")
+    parts = counts.groupBy("name", "part").agg(F.sum("rows").alias("rows"))  # a few rows per task
+    earlier = Window.partitionBy("name").orderBy("part")
+    parts = parts.select("name", "part", (F.sum("rows").over(earlier) - F.col("rows")).alias("start"),
+                         F.sum("rows").over(Window.partitionBy("name")).alias("total"))
+    upto = F.col("start") + F.sum("rows").over(Window.partitionBy("name", "part").orderBy("value"))
+    cuts = (counts.join(F.broadcast(parts), ["name", "part"]).withColumn("upto", upto)
+            .withColumn("passed", F.expr(f"upto * {steps} div total - (upto - rows) * {steps} div total"))
+            .where("passed > 0 and upto < total").select("name", "value", "passed").collect())
+    code = {k: F.lit(0) for k in columns}
+    for name, value, passed in cuts:
+        text = F.col(columns[name]).cast("string")
+        code[name] += F.when(text.isNotNull() if value is None else text > F.lit(value), passed).otherwise(0)
+    return code
 
 
 def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_col: str = "text",
@@ -72,14 +94,13 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_c
     """
     steps = 1 << BITS
     text = F.col(text_col)
-    numbers = {"_s": _ordered_number(F.col(source_col)), "_l": _ordered_number(F.col(lang_col)),
-               "_n": F.coalesce(F.octet_length(text), F.lit(0)).cast("long")}
+    length = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
     shares = [k / steps for k in range(1, steps)]
-    cuts = docs.select(*[c.alias(k) for k, c in numbers.items()]).agg(
-        *[F.percentile_approx(k, shares, 1000).alias(k) for k in numbers]).first()
-    code = {k: sum((F.when(c > F.lit(v), 1).otherwise(0) for v in cuts[k] or []), F.lit(0)) for k, c in numbers.items()}
+    cuts = docs.select(length.alias("n")).agg(F.percentile_approx("n", shares, 1000)).first()[0]
+    code = _text_codes(docs, {"_s": source_col, "_l": lang_col}, steps)
+    code["_n"] = sum((F.when(length > F.lit(v), 1).otherwise(0) for v in cuts or []), F.lit(0))
     placed = (docs.withColumns({
-        "size": numbers["_n"] + OVERHEAD, "text_crc32": F.crc32(F.encode(text, "UTF-8")),
+        "size": length + OVERHEAD, "text_crc32": F.crc32(F.encode(text, "UTF-8")),
         "_s": code["_s"], "_l": code["_l"], "_n": code["_n"]})
         .withColumn("curve", hilbert_index([F.col("_s"), F.col("_l"), F.col("_n")])).drop("_s", "_l", "_n")
         .withColumn("_part", F.pmod(F.xxhash64("text_crc32", id_col), F.lit(SPLIT))))

@@ -146,6 +146,14 @@ def test_shards_hold_equally_many_rows_without_gaps(docs):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_part_sources_with_a_common_prefix(spark):
+    rows = [(i, "same text", "en", f"https://example.org/{'abcdefghijklmnop'[i % 16]}") for i in range(320)]
+    held = defaultdict(set)
+    for r in hilbert_shards.assign_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), 8).collect():
+        held[r.shard].add(r.source)
+    assert len(held) == 8 and all(len(s) == 2 for s in held.values())
+
+
 def water_filled(sizes, weights, most):
     """Targets by sharing the excess of full sources again and again."""
     total, full = sum(sizes), set()
