@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillcast.llm import code_search, decontamination, hilbert_shards, html_text, language_crf, license_scan, line_runs, source_mix
+from quillcast.llm import (code_search, decontamination, hilbert_shards, html_text, language_crf, lexical_search, license_scan, line_runs,
+                           source_mix, url_filter)
 from quillcast.llm.jaccard_join import jaccard_components
 
+#: Sites that are left out, and parts of them that are read nevertheless.
+SITE_RULES = ("||net/", "@@||example.net/en/", "||example.com/de/", "@@||org/fr/")
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -58,3 +62,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest vectors of every twentieth one."""
     return code_search.embedding_neighbours(_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which web pages to read, judged by their addresses."""
+    return url_filter.judge_addresses(_table(spark, data_dir, "pages"), SITE_RULES + url_filter.PATTERNS).drop("url")
