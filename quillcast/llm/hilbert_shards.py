@@ -88,8 +88,8 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_c
 
     Shards hold equally many rows, give or take one; ``slot`` numbers a shard's rows from 0
     without gaps.  ``size`` is the UTF-8 length of the text plus 16.  Null metadata sort first, a
-    null text has no bytes and a null checksum.  Rows of one cell are ordered by checksum, so equal texts of one
-    source lie together.  Repeated rows are numbered in either order; existing columns of
+    null text has no bytes and a null checksum.  Equal texts of one source and language share a cell, though
+    a large group of them is spread over it and may be cut into several shards.  Repeated rows are numbered in either order; existing columns of
     these names are replaced.  With fewer rows than shards some shards stay empty.
     """
     steps = 1 << BITS
@@ -99,11 +99,11 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_c
     cuts = docs.select(length.alias("n")).agg(F.percentile_approx("n", shares, 1000)).first()[0]
     code = _text_codes(docs, {"_s": source_col, "_l": lang_col}, steps)
     code["_n"] = sum((F.when(length > F.lit(v), 1).otherwise(0) for v in cuts or []), F.lit(0))
-    placed = (docs.withColumns({
-        "size": length + OVERHEAD, "text_crc32": F.crc32(F.encode(text, "UTF-8")),
-        "_s": code["_s"], "_l": code["_l"], "_n": code["_n"]})
-        .withColumn("curve", hilbert_index([F.col("_s"), F.col("_l"), F.col("_n")])).drop("_s", "_l", "_n")
-        .withColumn("_part", F.pmod(F.xxhash64("text_crc32", id_col), F.lit(SPLIT))))
+    kept = F.struct(*[F.col(c) for c in docs.columns if c not in ("size", "text_crc32", "curve", "shard", "slot")])
+    placed = (docs.select(kept.alias("_row"), F.col(id_col).alias("_id"), (length + OVERHEAD).alias("size"),
+                          F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), *[c.alias(n) for n, c in code.items()])
+              .withColumn("curve", hilbert_index([F.col("_s"), F.col("_l"), F.col("_n")])).drop("_s", "_l", "_n")
+              .withColumn("_part", F.pmod(F.xxhash64("text_crc32", "_id"), F.lit(SPLIT))))
 
     counts = placed.groupBy("curve", "_part").agg(F.count("*").alias("_rows"))
     within = Window.partitionBy("curve").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -114,12 +114,12 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_c
     curve = curve.select("curve", F.coalesce(F.sum("_rows").over(along), F.lit(0)).alias("_start"))
     starts = counts.join(curve, "curve").select("curve", "_part", (F.col("_start") + F.col("_before")).alias("_start"))
 
-    order = Window.partitionBy("curve", "_part").orderBy("text_crc32", id_col)
+    order = Window.partitionBy("curve", "_part").orderBy("text_crc32", "_id")
     rank = F.col("_start") + F.row_number().over(order) - 1
     shard = F.expr(f"cast(_rank * {n_shards} div {max(total, 1)} as int)")
     first = F.expr(f"(cast(shard as bigint) * {total} + {n_shards - 1}) div {n_shards}")
     return (placed.join(starts, ["curve", "_part"]).withColumn("_rank", rank).withColumn("shard", shard)
-            .withColumn("slot", F.col("_rank") - first).drop("_rank", "_start", "_part"))
+            .select("_row.*", "size", "text_crc32", "curve", "shard", (F.col("_rank") - first).alias("slot")))
 
 
 def corpus_shards(docs: DataFrame, n_shards: int = 40) -> DataFrame:

@@ -44,6 +44,7 @@ from quillcast.sources.sinks import materialize
 CELLS = 128
 BAND_GROWTH = 1.5
 PIVOTS_AT_ONCE = 1 << 16
+OTHERS = 32
 
 
 @lru_cache(maxsize=1 << 16)
@@ -152,31 +153,44 @@ def _cells(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype="<i4").reshape(-1, CELLS)
 
 
+def _regions_of(column: pa.Array) -> np.ndarray:
+    """The lists of a column as rows of ``OTHERS`` numbers, filled up with the largest one."""
+    lengths = column.value_lengths().to_numpy(zero_copy_only=False)
+    out = np.full((len(column), OTHERS), np.iinfo(np.int64).max)
+    out[np.arange(OTHERS) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    return out
+
+
+def _meet_earlier(others: np.ndarray, own: np.ndarray, region: int) -> np.ndarray:
+    """Which members have a region below ``region`` in common with ``own``, where the pair is taken up already."""
+    return np.isin(others, own[own < region]).any(axis=1)
+
+
 def _open_pairs(batches: Iterator[pa.RecordBatch], t: float, start: int, nearest: bool) -> Iterator[pa.RecordBatch]:
     """Pairs of a region's members that are in different components and may still be linked.
 
-    Rows ``(region, node, component, cells)`` come sorted by region and node.  Of each region the
+    Rows ``(region, node, component, cells, others)`` come sorted by region and node; ``others`` are the first of the node's open regions.  Of each region the
     members from number ``start`` on serve as pivots, ``PIVOTS_AT_ONCE`` at most; a row of nulls tells
     that a region has more.  The work grows with the members outside its largest component.
     With ``nearest``, each such member is only paired with the pivot that seems nearest to it.
     """
     region, seen = None, 0
-    p_node = p_comp = p_cells = None
+    p_node = p_comp = p_cells = p_others = None
     for batch in batches:
         if not batch.num_rows:
             continue
         k, v, c = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-        cells = _cells(batch.column(3))
+        cells, others = _cells(batch.column(3)), _regions_of(batch.column(4))
         out, more = [np.zeros((0, 2), np.int64)], False
         cuts = np.r_[0, np.flatnonzero(k[1:] != k[:-1]) + 1, len(k)]
         for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
             if region is None or k[lo] != region:
                 region, seen = k[lo], 0
-                p_node, p_comp, p_cells = v[:0], c[:0], cells[:0]
+                p_node, p_comp, p_cells, p_others = v[:0], c[:0], cells[:0], others[:0]
             first, last = max(lo, lo + start - seen), min(hi, lo + start + PIVOTS_AT_ONCE - seen)
             if first < last:
                 p_node, p_comp = np.r_[p_node, v[first:last]], np.r_[p_comp, c[first:last]]
-                p_cells = np.concatenate([p_cells, cells[first:last]])
+                p_cells, p_others = np.concatenate([p_cells, cells[first:last]]), np.concatenate([p_others, others[first:last]])
             seen += hi - lo
             more = more or bool(not nearest and seen > start + PIVOTS_AT_ONCE)
             if not len(p_node):
@@ -193,11 +207,13 @@ def _open_pairs(batches: Iterator[pa.RecordBatch], t: float, start: int, nearest
                 continue
             for i in np.flatnonzero(p_comp != largest):
                 other = lo + np.flatnonzero(c[lo:hi] != p_comp[i])
-                near = v[other[~_too_far(cells[other], p_cells[i], t)]]
+                other = other[~_too_far(cells[other], p_cells[i], t)]
+                near = v[other[~_meet_earlier(others[other], p_others[i], k[lo])]]
                 out.append(np.stack([np.minimum(near, p_node[i]), np.maximum(near, p_node[i])], axis=1))
             for i in lo + np.flatnonzero(c[lo:hi] != largest):
                 other = np.flatnonzero(p_comp == largest)
-                near = p_node[other[~_too_far(p_cells[other], cells[i], t)]]
+                other = other[~_too_far(p_cells[other], cells[i], t)]
+                near = p_node[other[~_meet_earlier(p_others[other], others[i], k[lo])]]
                 out.append(np.stack([np.minimum(near, v[i]), np.maximum(near, v[i])], axis=1))
         pairs = np.unique(np.concatenate(out), axis=0)
         a, b = [*pairs[:, 0].tolist(), *[None] * more], [*pairs[:, 1].tolist(), *[None] * more]
@@ -236,8 +252,11 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     set's fingerprint, null without words).  Null, empty and blank texts link with nothing.
     A null id stays null in its row and never names a component unless all ids are null.
     Repeated rows each get their row.  Other columns are neither needed nor returned.
+    ``threshold`` must be above 0.5: sets that are less alike can differ in every slice.
     """
     spark, t = docs.sparkSession, Fraction(str(threshold))
+    if not Fraction(1, 2) < t <= 1:
+        raise ValueError(f"threshold must be above 0.5 and at most 1, not {threshold}")
     ship_package(spark)
     id_type = docs.schema[id_col].dataType.simpleString()
     text = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -274,9 +293,13 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         if not more:
             break
         placed = members.join(links, "node", "left").select("region", "node", F.coalesce("component", "node").alias("component"))
-        several = placed.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        rows = (placed.join(several.select("region"), "region", "left_semi").join(sets.select("node", "cells"), "node")
-                .select("region", "node", "component", "cells").repartition("region").sortWithinPartitions("region", "node"))
+        several = placed.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"),
+                                               F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("sum")).where("x <> y")
+        several = several.groupBy("x", "y", "n", "sum").agg(F.min("region").alias("region"))  # one of those with the same members
+        placed = materialize(placed.join(several.select("region"), "region", "left_semi"), spark, "open")
+        others = placed.groupBy("node").agg(F.slice(F.sort_array(F.collect_list("region")), 1, OTHERS).alias("others"))
+        rows = (placed.join(sets.select("node", "cells").join(others, "node"), "node")
+                .select("region", "node", "component", "cells", "others").repartition("region").sortWithinPartitions("region", "node"))
         step = materialize(rows.mapInArrow(lambda x, i=start, n=nearest: _open_pairs(x, float(t), i, n), "a long, b long").distinct(), spark, "pairs")
         more = nearest or bool(step.where("a is null").take(1))
         pairs = materialize(step.where("a is not null").join(tested, ["a", "b"], "left_anti"), spark, "pairs")
