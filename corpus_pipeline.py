@@ -20,9 +20,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Give every document the language that the model finds, also where another one was stored.
 
     The model learns from the stored languages.  Documents without a text or without any letter are
-    in no language and are dropped; so are all if no document names its language.
+    in no language and are dropped.  Where no document names its language there is nothing to learn, and all stay as they are.
     """
-    found = language_crf.identify_languages(docs, language_crf.train(docs)).where(F.col("lang_pred") != language_crf.UNDETERMINED)
+    model = language_crf.train(docs)
+    if model is None:
+        return docs
+    found = language_crf.identify_languages(docs, model).where(F.col("lang_pred") != language_crf.UNDETERMINED)
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
@@ -34,13 +37,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    keyed = docs.withColumn("_key", decontamination.document_key("doc_id", "text"))
-    return keyed.join(leaks.select(F.col("key").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), decontamination.document_key("doc_id", "text").alias("key"))
+    return keyed.join(leaks.select("key").distinct(), "key", "left_anti").select("row.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's share of the training words, repeating documents where needed, in training order."""
-    return source_mix.training_order(source_mix.mix_sources(docs)).select(docs.columns)
+    return source_mix.training_order(docs)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
