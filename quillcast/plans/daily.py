@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from quillcast.functions.calendar import next_business_day
 from quillcast.operators.boosting import BoostParams
 from quillcast.plans import boosted, news, panel
-from quillcast.session import shared_path
 from quillcast.sources import market as mk
 from quillcast.sources import news as news_src
+from quillcast.sources.published import publish, stable_path
 from quillcast.sources.sinks import materialize, overwrite_table, publish_forecast_csv
 from quillcast.sources.tables import read_table
 
@@ -20,7 +20,7 @@ AS_OF = "2026-08-22"
 def fresh_daily_sentiment(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Daily sentiment per topic scored from the news pages landed before ``as_of``."""
     arts = news_src.landed_articles(read_table(spark, data_dir, "page_log"), before=as_of)
-    return news.sentiment_index(news.scored_articles(arts, read_table(spark, data_dir, "lexicon")))
+    return news.sentiment_index(news.scored_articles(arts, read_table(spark, data_dir, "lexicon"), news.score_store(spark, data_dir)))
 
 
 def daily_area_sentiment(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -54,8 +54,9 @@ def daily_forecast_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_O
 
     Areas with fewer than ``window + origins`` feature rows fail validation;
     they get no rows and are written to ``<publish_dir>/_failing_areas``.  The
-    forecast table overwrites the published CSV in ``<publish_dir>/forecasts``, by
-    default below a new folder in the session's shared folder, and the written table is returned.
+    forecast table overwrites the published CSV in ``<publish_dir>/forecasts`` and becomes the current version
+    of the published table ``<publish_dir>/table``, which is returned.  The folder is by default
+    ``boosted_forecasts`` of this data folder, the same in every run.
     """
     feats = materialize(daily_features(spark, data_dir, as_of, start), spark, "daily_features")
     need = window + origins
@@ -66,8 +67,8 @@ def daily_forecast_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_O
     fits = fits.withColumn("date", F.coalesce("date", next_business_day("origin_date")))
     targets = mk.symbols_with_role(read_table(spark, data_dir, "instruments")).select("area", "symbol")
     table = fits.join(targets, "area").select("area", "symbol", "date", "prediction", "actual")
-    publish_dir = publish_dir or shared_path(spark, "published_forecasts", "boosted", unique=True)
-    table = overwrite_table(table, f"{publish_dir}/_table", spark)
+    publish_dir = publish_dir or stable_path(spark, data_dir, "boosted_forecasts")
+    table = publish(table, f"{publish_dir}/table")
     publish_forecast_csv(table.withColumn("model", F.lit("boosted")), f"{publish_dir}/forecasts")
     overwrite_table(failing_areas(feats, targets, need), f"{publish_dir}/_failing_areas", spark)
     return table

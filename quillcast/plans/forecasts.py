@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quillcast.operators import frames, metrics
 from quillcast.sources import market as mk
+from quillcast.sources.published import stable_path
 from quillcast.sources.sinks import materialize, publish_forecast_csv, read_forecast_csv
 from quillcast.sources.tables import read_table
 
@@ -181,17 +182,17 @@ def publish_forecast_csv_job(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Write the assembled forecast table as CSV folders per symbol and model and read it back.
 
-    Fails if the files read back differ from the table.  ``out_dir`` defaults to a fresh folder below the session's shared folder.
+    The files replace those of the last run in ``out_dir``, by default ``forecast_csv`` of this data folder.  Fails if they
+    differ from the table when read back; the equal rows that are returned stay readable after later runs.
     """
-    from quillcast.session import shared_path
-    out_dir = out_dir or shared_path(spark, "published_forecasts", unique=True)
+    out_dir = out_dir or stable_path(spark, data_dir, "forecast_csv")
     table = materialize(forecast_table_assembly(spark, data_dir).select(*SM, "date", "prediction", "actual"), spark, "forecasts")
     publish_forecast_csv(table, out_dir)
     written = read_forecast_csv(spark, out_dir)
     changed = table.exceptAll(written).union(written.exceptAll(table))
     if changed.take(1):
         raise ValueError(f"the forecasts in {out_dir} differ from those that were to be published")
-    return written
+    return table
 
 
 # SQL statements of the expected results (DuckDB, tables registered as views under their names).

@@ -15,6 +15,7 @@ from quillcast.functions.calendar import next_business_day
 from quillcast.functions.numeric import nan_to_null, safe_log
 from quillcast.operators import trend
 from quillcast.sources import market as mk
+from quillcast.sources.published import extend, read_published, stable_path
 from quillcast.sources.sinks import materialize
 from quillcast.sources.tables import read_table
 
@@ -45,15 +46,15 @@ def missed_run_backfill(spark: SparkSession, data_dir: str, store: str | None =
                         window: int = 504, origins: int = 10, degree: int = 3) -> DataFrame:
     """Replay the daily trend forecasts that were never published, with the bars known on their day.
 
-    ``store`` names a table of the session's catalog to which the replayed rows are appended.
-    Runs that it already holds count as published, so a rerun appends and returns nothing.  Without
-    ``store`` the rows are written to a new folder.  Runs with too few closes give no rows.
+    The replayed rows are added to the published table below ``store``, by default ``replayed_runs`` of this data folder.
+    Runs that it holds are not replayed again, so a rerun adds nothing.  All its rows of missed runs are returned, those
+    of earlier replays included.  Runs with too few closes give no rows.
     """
+    store = store or stable_path(spark, data_dir, "replayed_runs")
     log = read_table(spark, data_dir, "forecast_log").select("symbol", "run_date", "model")
-    known = store is not None and spark.catalog.tableExists(store)
-    if known:
-        log = log.union(spark.table(store).select("symbol", "run_date", "model"))
-    runs = missed_runs(log, mk.symbols_with_role(read_table(spark, data_dir, "instruments")), "trend")
+    missed = missed_runs(log, mk.symbols_with_role(read_table(spark, data_dir, "instruments")), "trend")
+    known = read_published(spark, store)
+    runs = missed if known is None else missed.join(known, ["symbol", "run_date"], "left_anti")
 
     bars = read_table(spark, data_dir, "bars").select("symbol", "date", "close", "ingested_at", "bar_id")
     bars = version_spans(bars.filter(F.col("date") >= F.lit(start).cast("date")), ["symbol", "date"], "ingested_at", "bar_id")
@@ -66,9 +67,9 @@ def missed_run_backfill(spark: SparkSession, data_dir: str, store: str | None =
     rows = out.select(*keys, F.lit("trend").alias("model"),
                       F.coalesce("date", next_business_day("origin_date")).alias("target_date"), "prediction")
     written = materialize(rows.select(LOG_COLUMNS), spark, "replayed_runs")
-    if store is not None:
-        (written.write.insertInto(store) if known else written.write.saveAsTable(store))
-    return written
+    if known is None or written.take(1):
+        known = extend(written, store)
+    return known.join(missed, ["symbol", "run_date"], "left_semi").select(LOG_COLUMNS)
 
 
 def _days(first: Column, end: Column) -> Column:

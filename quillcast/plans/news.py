@@ -12,7 +12,7 @@ from quillcast.functions import calendar as cal
 from quillcast.operators import align, frames, text, windows
 from quillcast.sources import market as mk
 from quillcast.sources import news
-from quillcast.session import shared_path
+from quillcast.sources.published import extend, publish, read_published, stable_path, upsert
 from quillcast.sources.sinks import materialize, overwrite_table
 from quillcast.sources.tables import read_table, table_path
 
@@ -35,11 +35,11 @@ def news_backfill_landing(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Flat article records of committed months, overwriting the landed article table.
 
-    The table goes to ``out_dir`` (by default a new folder below the
-    session's shared folder) and the written table is returned.
+    The written table is returned.  Without ``out_dir`` it becomes the current version of the published table
+    ``landed_articles`` of this data folder.
     """
     docs = news.landed_docs(_t(spark, data_dir, "page_log"))
-    return overwrite_table(docs, out_dir or shared_path(spark, "tables", "landed_articles", unique=True), spark)
+    return overwrite_table(docs, out_dir, spark) if out_dir else publish(docs, stable_path(spark, data_dir, "landed_articles"))
 
 
 def complete_fetch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,24 +122,71 @@ def union_article_shards(spark: SparkSession, data_dir: str,
     return news.read_article_shards(spark, list(paths or [table_path(data_dir, "articles")]))
 
 
-def scored_articles(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
+def lexicon_version(lexicon: DataFrame) -> str:
+    """A name for the contents of a lexicon, whatever the order of its rows."""
+    rows, total = lexicon.agg(F.count("*"), F.sum(F.xxhash64("token", "valence", "kind").cast("decimal(38,0)"))).first()
+    return f"{rows}x{int(total or 0) % 2**64:x}"
+
+
+def stored_scores(articles: DataFrame, lexicon: DataFrame, store: str) -> DataFrame:
+    """Add ``compound`` to ``articles`` with texts, scoring only texts that the table below ``store`` doesn't hold.
+
+    Scores are kept by the text's digest, apart for each version of the lexicon, so a changed lexicon scores all texts again.
+    Instead of ``abstract`` the result has its ``digest``; the other columns stay.
+    """
+    spark, root = articles.sparkSession, f"{store}/{lexicon_version(lexicon)}"
+    keyed = articles.withColumn("digest", F.md5("abstract"))
+    slim, known = keyed.drop("abstract"), read_published(spark, root)
+    if known is None:
+        known = extend(text.score_texts(keyed, ["digest"], "abstract", lexicon), root)
+        return slim.join(known, "digest")
+    found = materialize(slim.join(known, "digest", "left"), spark, "known_scores")
+    unseen = found.where("compound IS NULL").select("digest").distinct()
+    if not unseen.take(1):
+        return found
+    extend(text.score_texts(keyed.join(unseen, "digest", "left_semi"), ["digest"], "abstract", lexicon), root)
+    return slim.join(read_published(spark, root), "digest")
+
+
+def score_store(spark: SparkSession, data_dir: str) -> str:
+    """Where the scores of this data folder's texts are kept."""
+    return stable_path(spark, data_dir, "text_scores")
+
+
+def scored_articles(articles: DataFrame, lexicon: DataFrame, store: str | None = None) -> DataFrame:
     """Latest complete version of each article with its compound score and event date.
 
-    Scoring happens before the per-article reduction, so the shuffle carries
-    only (id, topic, date, score) and never the text.
+    With ``store``, known texts are not scored again (:func:`stored_scores`).  Scoring happens before the
+    per-article reduction, so the shuffle carries only (id, topic, date, score) and never the text.
     """
     complete = news.complete_articles(articles)
     ids = ["article_id", "fetched_at", "shard", "topic", "pub_date"]
-    scored = news.with_event_date(text.score_texts(complete, ids, "abstract", lexicon))
-    return news.latest_article_versions(scored, ["topic", "event_date", "compound"])
+    if store is None:
+        scored = text.score_texts(complete, ids, "abstract", lexicon)
+    else:
+        scored = stored_scores(complete.select(*ids, "abstract"), lexicon, store)
+    return news.latest_article_versions(news.with_event_date(scored), ["topic", "event_date", "compound"])
 
 
 def document_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound sentiment score of each article abstract."""
-    scored = scored_articles(_t(spark, data_dir, "articles"), _t(spark, data_dir, "lexicon"))
+    scored = scored_articles(_t(spark, data_dir, "articles"), _t(spark, data_dir, "lexicon"), score_store(spark, data_dir))
     return scored.select("article_id", "topic", "compound")
 
 
+def article_score_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored score of every distinct article text, with the number of articles that carried it and its first arrival.
+
+    Texts are the same only if all characters are.  Texts that an earlier run scored are looked up.
+    """
+    arts = news.with_text(_t(spark, data_dir, "articles")).select("article_id", "fetched_at", "abstract")
+    scored = stored_scores(arts, _t(spark, data_dir, "lexicon"), score_store(spark, data_dir))
+    facts = scored.groupBy("digest", "article_id").agg(F.min("fetched_at").alias("first"), F.first("compound").alias("compound"))
+    facts = facts.groupBy("digest").agg(F.first("compound").alias("compound"), F.count("*").alias("articles"), F.min("first").alias("first_fetched"))
+    texts = arts.groupBy(F.md5("abstract").alias("digest")).agg(F.first("abstract").alias("abstract"))
+    return texts.join(facts, "digest").select("abstract", "compound", "articles", "first_fetched")
+
+
 def sentiment_index(scored: DataFrame) -> DataFrame:
     """Mean compound score per topic and publication date, with the article count."""
     return scored.groupBy("topic", F.col("event_date").alias("date")).agg(
@@ -148,8 +195,8 @@ def sentiment_index(scored: DataFrame) -> DataFrame:
 
 def daily_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sentiment series per topic from the landed articles."""
-    return sentiment_index(scored_articles(_t(spark, data_dir, "articles"),
-                                           _t(spark, data_dir, "lexicon")))
+    return sentiment_index(scored_articles(_t(spark, data_dir, "articles"), _t(spark, data_dir, "lexicon"),
+                                           score_store(spark, data_dir)))
 
 
 # --- sentiment history ----------------------------------------------------------
@@ -202,32 +249,31 @@ def incremental_sentiment_merge(spark: SparkSession, data_dir: str,
                                 store: str | None = None) -> DataFrame:
     """Fresh daily sentiment merged into history, fresh values winning; safe to rerun.
 
-    ``store`` names a table of the session's catalog.  It is created from
-    ``sentiment_history`` by the first run; later runs merge into what it holds, so
-    days stay after their articles have left the input.  The merged rows are written to a
-    staging folder before they replace the stored ones.  Without ``store`` history is merged
-    into a new folder.
+    The history is a published table below ``store``, by default ``sentiment`` of this data folder.  It starts from
+    ``sentiment_history``; later runs merge into what it holds, so days stay after their articles
+    have left the input.  Only months in which a value is new or differs are written again.
     """
-    known = store is not None and spark.catalog.tableExists(store)
-    hist = spark.table(store) if known else _t(spark, data_dir, "sentiment_history")
-    merged = materialize(merge_sentiment(hist, daily_sentiment_index(spark, data_dir)), spark, "sentiment_merge")
-    if store is not None:
-        writer = merged.drop("source").write
-        (writer.insertInto(store, overwrite=True) if known else writer.saveAsTable(store))
-    return merged
+    fresh = materialize(daily_sentiment_index(spark, data_dir).select(*SENTIMENT_COLUMNS), spark, "fresh_sentiment")
+    merged = upsert(fresh, store or stable_path(spark, data_dir, "sentiment"), ["topic", "date"], "date_format(date, 'yyyy-MM')",
+                    initial=_t(spark, data_dir, "sentiment_history").select(*SENTIMENT_COLUMNS))
+    is_fresh = fresh.select("topic", "date", F.lit("fresh").alias("source"))
+    return merged.join(is_fresh, ["topic", "date"], "left").fillna("history", ["source"])
 
 
 def sentiment_history_rebuild(spark: SparkSession, data_dir: str,
                               paths: Sequence[str] | None = None, out_dir: str | None = None,
                               window: int = 30) -> DataFrame:
-    """Daily sentiment history rebuilt from all article shards, with ordinal and rolling mean."""
+    """Daily sentiment history rebuilt from all article shards, with ordinal and rolling mean.
+
+    Without ``out_dir`` it becomes the current version of the published table ``rebuilt_sentiment`` of this data folder.
+    """
     arts = news.read_article_shards(spark, list(paths or [table_path(data_dir, "articles")]))
-    daily = sentiment_index(scored_articles(arts, _t(spark, data_dir, "lexicon")))
+    daily = sentiment_index(scored_articles(arts, _t(spark, data_dir, "lexicon"), score_store(spark, data_dir)))
     daily = windows.time_index(daily, ["topic"], "date", "row_num")
     daily = windows.rolling_mean(daily, ["topic"], "date", "sentiment", window, 1,
                                  f"rolling_{window}")
     out = daily.select("topic", "date", "row_num", "sentiment", f"rolling_{window}")
-    return overwrite_table(out, out_dir or shared_path(spark, "tables", "sentiment_history", unique=True), spark)
+    return overwrite_table(out, out_dir, spark) if out_dir else publish(out, stable_path(spark, data_dir, "rebuilt_sentiment"))
 
 
 # --- sentiment on trading days ----------------------------------------------------

@@ -149,7 +149,7 @@ def panel_exploration_report(spark: SparkSession, data_dir: str, start: str = "2
 
     Its missing-value profile before and after filling
     (:func:`panel_exploration_nulls`) is written to ``out_dir/null_profile``,
-    by default a fixed folder below the session's shared folder.
+    by default a new folder below the session's shared folder.
     """
     out_dir = out_dir or shared_path(spark, "reports", "panel_exploration", unique=True)
     overwrite_table(panel_exploration_nulls(spark, data_dir, start), f"{out_dir}/null_profile", spark)

@@ -11,6 +11,7 @@ from quillcast.operators import frames, metrics, trend
 from quillcast.plans.market import target_series
 from quillcast.sources import market as mk
 from quillcast.session import shared_path
+from quillcast.sources.published import publish, stable_path
 from quillcast.sources.sinks import overwrite_table, publish_forecast_csv
 from quillcast.sources.tables import read_table
 
@@ -78,7 +79,7 @@ def trend_backtest_study(spark: SparkSession, data_dir: str, year: int = 2025,
     """The baseline study: 325 rolling trend forecasts per target, scored on one year.
 
     The per-origin forecast table and the newest 252 residuals per symbol are
-    written (overwriting) to ``out_dir``, by default a fixed folder below the
+    written (overwriting) to ``out_dir``, by default a new folder below the
     session's shared folder, and the scores are computed from the written
     forecasts.
     """
@@ -101,9 +102,9 @@ def daily_trend_forecast_refresh(spark: SparkSession, data_dir: str, start: str
 
     Symbols with fewer than ``window + origins`` rows fail validation and are
     left out; they are listed by :func:`failing_trend_symbols` and written to
-    ``<publish_dir>/_failing_symbols``.  The table overwrites the published CSV
-    forecasts in ``<publish_dir>/forecasts`` (by default below a new folder in the
-    session's shared folder) and the written table is returned.
+    ``<publish_dir>/_failing_symbols``.  The table overwrites the published CSV forecasts in ``<publish_dir>/forecasts`` and
+    becomes the current version of the published table ``<publish_dir>/table``, which is returned.  The folder is by
+    default ``trend_forecasts`` of this data folder, the same in every run.
     """
     s = log_series(spark, data_dir, start=start, end=None)
     s = s.filter(F.col("n") >= window + origins)
@@ -112,8 +113,8 @@ def daily_trend_forecast_refresh(spark: SparkSession, data_dir: str, start: str
                                         F.col("n") - 1, degree)
     out = out.withColumn("date", F.coalesce("date", next_business_day("origin_date")))
     table = out.select("symbol", "date", "prediction", "actual")
-    publish_dir = publish_dir or shared_path(spark, "published_forecasts", "trend", unique=True)
-    table = overwrite_table(table, f"{publish_dir}/_table", spark)
+    publish_dir = publish_dir or stable_path(spark, data_dir, "trend_forecasts")
+    table = publish(table, f"{publish_dir}/table")
     publish_forecast_csv(table.withColumn("model", F.lit("trend")), f"{publish_dir}/forecasts")
     overwrite_table(failing_trend_symbols(spark, data_dir, start, window + origins),
                     f"{publish_dir}/_failing_symbols", spark)

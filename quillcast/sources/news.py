@@ -148,10 +148,14 @@ def landed_articles(page_log: DataFrame, before: str | None = None) -> DataFrame
         F.lit("daily").alias("shard"), "fetched_at")
 
 
+def with_text(articles: DataFrame) -> DataFrame:
+    """Articles whose text is neither null nor blank."""
+    return articles.filter(F.col("abstract").rlike(NON_BLANK))
+
+
 def complete_articles(articles: DataFrame) -> DataFrame:
     """Articles with non-blank text and a parseable publication time (repeats kept)."""
-    has_text = F.coalesce(F.col("abstract").rlike(NON_BLANK), F.lit(False))
-    return articles.filter(has_text & parse_offset_datetime("pub_date").isNotNull())
+    return with_text(articles).filter(parse_offset_datetime("pub_date").isNotNull())
 
 
 def latest_article_versions(scored: DataFrame, cols: Sequence[str]) -> DataFrame:

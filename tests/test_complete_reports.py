@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from quillcast.operators.boosting import BoostParams
 from quillcast.plans import boosted, daily, forecasts, market, news
+from quillcast.sources.published import read_published
 from quillcast.sources.csv_files import ARTICLE_FIELDS, read_csv_contents
 from quillcast.sources.sinks import publish_forecast_csv, read_forecast_csv
 from quillcast.sources.tables import read_table
@@ -51,7 +52,7 @@ def test_a_result_outlives_a_run_on_other_input(spark, sf001, sf01):
 
 
 def test_stored_sentiment_keeps_days_of_earlier_runs(spark, with_new_target, scratch):
-    store = "merged_" + scratch.rsplit("-")[-1]
+    store = f"{scratch}/merged"
     days = lambda df: {(r.topic, r.date): r.sentiment for r in df.collect()}
     first = days(news.incremental_sentiment_merge(spark, with_new_target, store))
     arts = read_table(spark, with_new_target, "articles")
@@ -60,9 +61,8 @@ def test_stored_sentiment_keeps_days_of_earlier_runs(spark, with_new_target, scr
         read_table(spark, with_new_target, name).write.parquet(f"{later}/{name}.parquet")
     arts.limit(5).write.parquet(f"{later}/articles.parquet")
     second = news.incremental_sentiment_merge(spark, later, store)
-    assert days(second).keys() == first.keys() and days(spark.table(store)) == days(second)
+    assert days(second).keys() == first.keys() and days(read_published(spark, store)) == days(second)
     assert days(news.incremental_sentiment_merge(spark, later, store)) == days(second)
-    spark.sql(f"DROP TABLE {store}")
 
 
 def test_csv_files_are_read_by_header(spark):

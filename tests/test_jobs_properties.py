@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quillcast.operators.boosting import BoostParams
+from quillcast.sources.published import read_published
 from quillcast.plans import boosted, daily, forecasts, market, news, panel, stats, trend
 
 SMALL = BoostParams(trees=15)
@@ -66,7 +67,7 @@ def test_news_merge_rerun_is_idempotent(spark, odd, scratch):
     store = f"{scratch}/history"
     first = news.incremental_sentiment_merge(spark, odd, store=store)
     rows = sorted(map(tuple, first.collect()))
-    again = news.merge_sentiment(spark.read.parquet(store), news.daily_sentiment_index(spark, odd))
+    again = news.merge_sentiment(read_published(spark, store), news.daily_sentiment_index(spark, odd))
     assert sorted(map(tuple, again.collect())) == rows
 
 

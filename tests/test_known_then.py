@@ -9,6 +9,7 @@ import pytest
 from quillcast.plans import known_then, news
 from quillcast.sources.market import ALL_MACRO, target_closes
 from quillcast.sources.news import month_decisions
+from quillcast.sources.published import publish, read_published
 from quillcast.sources.tables import read_table
 
 
@@ -39,7 +40,7 @@ def test_macro_values_are_those_published_by_the_day(spark, tables):
 
 
 def test_missed_runs_are_replayed_from_what_was_known(spark, tables, scratch):
-    store = "replayed_" + scratch.rsplit("-")[-1]
+    store = f"{scratch}/replayed"
     rows = known_then.missed_run_backfill(spark, tables, store).collect()
     log = read_table(spark, tables, "forecast_log").select("symbol", "run_date", "model").collect()
     published = {(r.symbol, r.run_date) for r in log if r.model == "trend"}
@@ -69,9 +70,10 @@ def test_missed_runs_are_replayed_from_what_was_known(spark, tables, scratch):
     missed = sorted(r for r in due if r[1].weekday() < 5 and r not in published)
     for symbol, day in missed[::max(1, len(missed) // 20)]:
         assert ((symbol, day) in runs) == (len(closes(symbol, day)) >= 514)
-    assert known_then.missed_run_backfill(spark, tables, store).count() == 0
-    assert spark.table(store).count() == len(rows)
-    spark.sql(f"DROP TABLE {store}")
+    assert sorted(known_then.missed_run_backfill(spark, tables, store).collect()) == sorted(rows)
+    assert sorted(read_published(spark, store).collect()) == sorted(rows)
+    publish(spark.createDataFrame(rows[11:]), store)
+    assert sorted(known_then.missed_run_backfill(spark, tables, store).collect()) == sorted(rows)
 
 
 def test_fetch_gaps_are_the_days_no_complete_month_covers(spark, tables):
