@@ -1,6 +1,7 @@
 """Chat templates, licence notices and web pages."""
 
 import random
+import time
 
 import pytest
 
@@ -97,3 +98,27 @@ def test_broken_markup_keeps_the_text_around_it(broken):
     text = "The harvest was late. " * 9
     assert html_text.main_text(f"<article><p>{text}</p></article>{broken}") == text.strip()
     assert html_text.main_text(f"{broken}><article><p>{text}</p></article>").endswith(text.strip())
+
+
+LONG = "The harvest came in late this year, and the mills stood still for weeks. " * 6
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f"<article><p>{LONG}</p></article><article><p>Rain came.</p></article>", f"{LONG.strip()}\n\nRain came."),
+    (f"<form action='/'><nav>Home</nav><div><h1>Harvest</h1><p>{LONG}</p></div><footer>end</footer></form>", f"Harvest\n\n{LONG.strip()}"),
+    (f"<article><p>{LONG}</p><form><p>Your name</p></form></article>", LONG.strip()),
+    (f"<div><p>{LONG}</p></div><aside><div><article><p>{LONG}</p></article></div></aside>", LONG.strip()),
+    (f"<body><aside><div><p>Menu</p><article><p>{LONG}</p></article></div></body>", LONG.strip()),
+    (f"<div><p>{LONG}</p></div><div><article><p>A teaser of ten words stands here for once.</p></article></div>",
+     f"{LONG.strip()}\n\nA teaser of ten words stands here for once."),
+])
+def test_no_article_is_left_out_for_its_size_or_place(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_deep_nesting_takes_linear_time_and_memory():
+    page = "".join(f"<div>block {i} holds a few words" for i in range(20_000))
+    begin = time.process_time()
+    assert html_text.main_text(page).count("\n\n") == 19_999
+    assert html_text.main_text(page + "</p></span>" * 20_000).count("\n\n") == 19_999
+    assert time.process_time() - begin < 10
