@@ -26,6 +26,7 @@ SAMPLE_PER_LANGUAGE = 300
 SAMPLE_CHARS = 1000
 FEATURES = 1 << 16
 WINDOW, MARGIN = 224, 16
+WORDS_AT_ONCE = 1 << 15
 BATCH_BYTES = 2 << 20
 UNDETERMINED = "und"
 
@@ -80,10 +81,13 @@ def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 def emissions(words: Words, weights: np.ndarray) -> np.ndarray:
     """Score of each word for each language."""
-    if not len(words.begins):
-        return np.zeros((0, weights.shape[1]), np.float32)
-    scores = np.add.reduceat(weights[words.grams], words.begins, axis=0)
-    return scores + weights[words.affixes].sum(axis=1)
+    scores = np.zeros((len(words.begins), weights.shape[1]), np.float32)
+    bounds = np.append(words.begins, len(words.grams))
+    for lo in range(0, len(scores), WORDS_AT_ONCE):
+        hi = min(lo + WORDS_AT_ONCE, len(scores))
+        grams = words.grams[bounds[lo]:bounds[hi]]
+        scores[lo:hi] = np.add.reduceat(weights[grams], bounds[lo:hi] - bounds[lo], axis=0) + weights[words.affixes[lo:hi]].sum(axis=1)
+    return scores
 
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

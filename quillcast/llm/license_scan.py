@@ -162,6 +162,14 @@ def detect(words: str, rules: dict[str, list[Rule]]) -> list[tuple[int, int, Rul
     return kept
 
 
+def _places(words: str, found: list[tuple[int, int, Rule]]) -> Iterator[tuple[str, int, int, float, bool]]:
+    """Detections in order of their start, counted in words."""
+    at = before = 0
+    for start, end, rule in found:
+        before, at = before + words.count(" ", at, start), start
+        yield rule.label, before - 1, words.count(" ", start, end) + 1, rule.certainty, rule.phrase
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rules: dict[str, list[Rule]] = {}
     for rule in build_rules():
@@ -174,8 +182,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = (text or "").encode("utf-8", "replace").lower().translate(_WORDS).split()
             counts.append(len(words))
             joined = f" {b' '.join(words).decode('utf-8', 'replace')} "
-            places.append([(r.label, joined.count(" ", 0, lo) - 1, joined.count(" ", lo, hi) + 1, r.certainty, r.phrase)
-                           for lo, hi, r in detect(joined, rules)])
+            places.append(list(_places(joined, detect(joined, rules))))
         yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(places, pa.list_(place))],
                               ["id", "n_words", "notices"])
 

@@ -1,6 +1,7 @@
 """Chat templates, licence notices and web pages."""
 
 import random
+import re
 import time
 
 import pytest
@@ -122,3 +123,19 @@ def test_deep_nesting_takes_linear_time_and_memory():
     assert html_text.main_text(page).count("\n\n") == 19_999
     assert html_text.main_text(page + "</p></span>" * 20_000).count("\n\n") == 19_999
     assert time.process_time() - begin < 10
+
+
+def test_fixed_phrases_equal_a_search_word_by_word(spark):
+    rng = random.Random(5)
+    words = ["mit", "under", "the", "license", "License,", "apache", "VERSION", "2", "cc", "by-nc", "é", "x"]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 60))) for _ in range(150)] + ["under the mit license " * 20_000, None, ""]
+    texts += [" ".join([*rng.choices(words, k=9), "Apache License; version 2", *rng.choices(words, k=9)]) for _ in range(20)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    begin = time.time()
+    for r in license_scan.license_summary(license_scan.scan_licenses(table)).collect():
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (texts[r.doc_id] or "").lower())
+        places = [(i, label) for phrase, label in license_scan.PHRASES.items() for i in range(len(own)) if own[i:i + phrase.count(" ") + 1] == phrase.split()]
+        starts = [i for i, _ in places]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(own), len(places), min(starts, default=None), max(starts, default=None))
+        assert r.base_labels == ",".join(sorted({label for _, label in places})) and {label for _, label in places} <= set(r.labels.split(","))
+    assert time.time() - begin < 30
