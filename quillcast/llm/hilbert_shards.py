@@ -99,8 +99,8 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_c
     cuts = docs.select(length.alias("n")).agg(F.percentile_approx("n", shares, 1000)).first()[0]
     code = _text_codes(docs, {"_s": source_col, "_l": lang_col}, steps)
     code["_n"] = sum((F.when(length > F.lit(v), 1).otherwise(0) for v in cuts or []), F.lit(0))
-    kept = F.struct(*[F.col(c) for c in docs.columns if c not in ("size", "text_crc32", "curve", "shard", "slot")])
-    placed = (docs.select(kept.alias("_row"), F.col(id_col).alias("_id"), (length + OVERHEAD).alias("size"),
+    kept = [c for c in docs.columns if c not in ("size", "text_crc32", "curve", "shard", "slot")]
+    placed = (docs.select(*[F.col(c).alias(f"in{i}") for i, c in enumerate(kept)], F.col(id_col).alias("_id"), (length + OVERHEAD).alias("size"),
                           F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), *[c.alias(n) for n, c in code.items()])
               .withColumn("curve", hilbert_index([F.col("_s"), F.col("_l"), F.col("_n")])).drop("_s", "_l", "_n")
               .withColumn("_part", F.pmod(F.xxhash64("text_crc32", "_id"), F.lit(SPLIT))))
@@ -119,7 +119,7 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_c
     shard = F.expr(f"cast(_rank * {n_shards} div {max(total, 1)} as int)")
     first = F.expr(f"(cast(shard as bigint) * {total} + {n_shards - 1}) div {n_shards}")
     return (placed.join(starts, ["curve", "_part"]).withColumn("_rank", rank).withColumn("shard", shard)
-            .select("_row.*", "size", "text_crc32", "curve", "shard", (F.col("_rank") - first).alias("slot")))
+            .select(*[F.col(f"in{i}").alias(c) for i, c in enumerate(kept)], "size", "text_crc32", "curve", "shard", (F.col("_rank") - first).alias("slot")))
 
 
 def corpus_shards(docs: DataFrame, n_shards: int = 40) -> DataFrame:
