@@ -45,6 +45,7 @@ CELLS = 128
 BAND_GROWTH = 1.5
 PIVOTS_AT_ONCE = 1 << 16
 OTHERS = 32
+REGION_ROWS = 1 << 16
 
 
 @lru_cache(maxsize=1 << 16)
@@ -109,15 +110,22 @@ def _regions(batches: Iterator[pa.RecordBatch], size: int, t: Fraction) -> Itera
     """``(region, node)`` rows; equal sets that one task reads are entered once."""
     seen: set[int] = set()
     for batch in batches:
-        keys, nodes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        keys, nodes, held = [], [], 0
         for s in shingle_sets(batch.column(0), size):
             if len(s) and (node := fingerprint(s)) not in seen:
                 seen.add(node)
                 keys.append(region_keys(s, t))
                 nodes.append(np.full(len(keys[-1]), node))
-        keys, nodes = np.concatenate(keys), np.concatenate(nodes)
-        for at in range(0, len(keys), 1 << 17):
-            yield pa.record_batch([pa.array(keys[at:at + (1 << 17)]), pa.array(nodes[at:at + (1 << 17)])], ["region", "node"])
+                held += len(keys[-1])
+            if held >= REGION_ROWS:
+                yield _region_rows(keys, nodes)
+                keys, nodes, held = [], [], 0
+        if held:
+            yield _region_rows(keys, nodes)
+
+
+def _region_rows(keys: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], ["region", "node"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillcast.llm.shingles import text_buffer
+from quillcast.llm.shingles import row_slices, text_buffer
 from quillcast.session import ship_package
 
 SAMPLE_DOCS = 1500
@@ -27,7 +27,7 @@ SAMPLE_CHARS = 1000
 FEATURES = 1 << 16
 WINDOW, MARGIN = 224, 16
 WORDS_AT_ONCE = 1 << 15
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 UNDETERMINED = "und"
 
 _PART = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
@@ -193,22 +193,18 @@ def _predict(batches: Iterator[pa.RecordBatch], model: Crf) -> Iterator[pa.Recor
     """Append ``lang_pred`` and ``score`` to rows whose first columns are the text and whether it has a letter."""
     for batch in batches:
         data, offsets = text_buffer(batch.column(0))
-        lettered = batch.column(1).to_numpy(zero_copy_only=False)
-        shares = np.zeros((batch.num_rows, len(model.labels)))
-        at = 0
-        while at < batch.num_rows:
-            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BATCH_BYTES, "right")) - 1)
+        for at, end in row_slices(offsets, BATCH_BYTES):
             words = read_words(data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at])
             totals = np.vstack([np.zeros((1, len(model.labels))), np.cumsum(word_probabilities(words, model), axis=0, dtype=np.float64)])
-            shares[at:end] = totals[words.rows[1:]] - totals[words.rows[:-1]]
-            at = end
-        whole = shares.sum(axis=1)
-        known = lettered & (whole > 0)
-        best = shares.argmax(axis=1)
-        names = [model.labels[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)]
-        score = np.where(known, shares[np.arange(len(best)), best] / np.maximum(whole, 1e-300), 0.0)
-        yield pa.record_batch([*batch.columns[2:], pa.array(names, pa.string()), pa.array(np.clip(score, 0.0, 1.0))],
-                              [*batch.schema.names[2:], "lang_pred", "score"])
+            shares = totals[words.rows[1:]] - totals[words.rows[:-1]]
+            part = batch.slice(at, end - at)
+            whole = shares.sum(axis=1)
+            known = part.column(1).to_numpy(zero_copy_only=False) & (whole > 0)
+            best = shares.argmax(axis=1)
+            names = [model.labels[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)]
+            score = np.where(known, shares[np.arange(len(best)), best] / np.maximum(whole, 1e-300), 0.0)
+            yield pa.record_batch([*part.columns[2:], pa.array(names, pa.string()), pa.array(np.clip(score, 0.0, 1.0))],
+                                  [*batch.schema.names[2:], "lang_pred", "score"])
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Crf | None:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 17
+ROWS_BYTES = 1 << 20
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -82,29 +83,39 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, np.searchsorted(starts, offsets)
 
 
+def row_slices(offsets: np.ndarray, most: int = ROWS_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold at most ``most`` bytes of text each, or one longer row."""
+    at, n = 0, len(offsets) - 1
+    while at < n:
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
+        yield at, end
+        at = end
+
+
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Per row the sorted distinct hashes of its word ``size``-grams.
 
     A row with fewer words has its whole word sequence as its one shingle; a row
-    without words has none.
+    without words has none.  Hashes are held for a few rows at a time.
     """
     data, offsets = text_buffer(column)
-    words, bounds = word_hashes(data, offsets)
-    grams = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
-    for k in range(size):
-        grams = (grams + words[k:k + len(grams)]) * _STEP
-    grams = mix(grams)
-    for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
-        if hi - lo >= size:
-            own = np.sort(grams[lo:hi - size + 1])
-            yield own[np.r_[True, own[1:] != own[:-1]]]
-        elif hi > lo:
-            short = np.array([hi - lo], dtype=np.uint64)
-            for k in range(lo, hi):
-                short = (short + words[k:k + 1]) * _STEP
-            yield mix(short)
-        else:
-            yield np.zeros(0, dtype=np.uint64)
+    for first, end in row_slices(offsets):
+        words, bounds = word_hashes(data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first])
+        grams = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
+        for k in range(size):
+            grams = (grams + words[k:k + len(grams)]) * _STEP
+        grams = mix(grams)
+        for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
+            if hi - lo >= size:
+                own = np.sort(grams[lo:hi - size + 1])
+                yield own[np.r_[True, own[1:] != own[:-1]]]
+            elif hi > lo:
+                short = np.array([hi - lo], dtype=np.uint64)
+                for k in range(lo, hi):
+                    short = (short + words[k:k + 1]) * _STEP
+                yield mix(short)
+            else:
+                yield np.zeros(0, dtype=np.uint64)
 
 
 def fingerprint(shingles: np.ndarray) -> int:
