@@ -10,14 +10,17 @@ consecutive rows.  With the centred position ``u = p - (m - 1) / 2``:
 The coefficient on ``P_k`` is ``sum(P_k(u) y) / S_k``, so the fitted value
 at any position ``u*`` is ``sum_j w_j y_j`` with
 ``w_j = sum_k P_k(u_j) P_k(u*) / S_k``: a weight that depends only on the
-window length and the row's place in it.  A forecast is therefore a single
-``sum(w * y)`` aggregate, which Spark partially aggregates before shuffling.
+window length and the row's place in it.  The forecast from one window is therefore a single
+``sum(w * y)`` aggregate, which Spark partially aggregates before shuffling.  Rolling
+forecasts get the same sums for every window from running moments of ``y``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import factorial
+from functools import reduce
+from math import comb, factorial
+from operator import add, mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,13 +28,16 @@ from pyspark.sql import functions as F
 from quillcast.functions.calendar import next_business_day
 
 
+def _gram_step(m: Column, k: int) -> Column:
+    """The factor of ``P_{k-1}`` in the recurrence for ``P_{k+1}``."""
+    return (m.cast("double") * m.cast("double") - k * k) * (k * k) / (4.0 * (4 * k * k - 1))
+
+
 def gram_polynomials(u: Column, m: Column, degree: int) -> list[Column]:
     """``[P_0(u), ..., P_degree(u)]`` for a window of ``m`` rows (``m`` may be a column)."""
-    m2 = m.cast("double") * m.cast("double")
     polys: list[Column] = [F.lit(1.0), u]
     for k in range(1, degree):
-        coef = (m2 - k * k) * (k * k) / (4.0 * (4 * k * k - 1))
-        polys.append(u * polys[k] - coef * polys[k - 1])
+        polys.append(u * polys[k] - _gram_step(m, k) * polys[k - 1])
     return polys[: degree + 1]
 
 
@@ -93,20 +99,41 @@ def fit_trend(indexed: DataFrame, keys: Sequence[str], y: str, degree: int = 3,
     return indexed.withColumn("trend", trend).withColumn("residual", F.col(y) - F.col("trend"))
 
 
-def origin_fanout(indexed: DataFrame, window: int, first_origin: Column, last_origin: Column,
-                  with_targets: bool, t: str = "t") -> DataFrame:
+def origin_fanout(indexed: DataFrame, window: int, first_origin: Column, last_origin: Column, t: str = "t") -> DataFrame:
     """Assign each row to every origin whose training window ``[o - window + 1, o]`` holds it.
 
-    With ``with_targets`` the row ``o + 1`` is also sent to origin ``o``, tagged
-    ``is_target``, so a forecast and its actual meet in one aggregate instead of
-    a join.  Empty ranges give no rows (``sequence`` would count down).
+    Empty ranges give no rows (``sequence`` would count down).
     """
     j = F.col(t).cast("long")
-    lo = F.greatest(j - 1 if with_targets else j, first_origin.cast("long"))
-    hi = F.least(j + (window - 1), last_origin.cast("long"))
+    lo, hi = F.greatest(j, first_origin.cast("long")), F.least(j + (window - 1), last_origin.cast("long"))
     origins = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
-    out = indexed.withColumn("origin", F.explode(origins))
-    return out.withColumn("is_target", j == F.col("origin") + 1)
+    return indexed.withColumn("origin", F.explode(origins))
+
+
+def _power(x: Column, k: int) -> Column:
+    return reduce(mul, [x] * k, F.lit(1.0))
+
+
+def rolling_moments(indexed: DataFrame, keys: Sequence[str], y: str, window: int, highest: int, t: str = "t") -> DataFrame:
+    """Add ``m`` and ``moments``: the window's length and ``sum(u**k * y)`` for k from 0 to ``highest``.
+
+    The window of a row is the row with the ``window - 1`` rows before it, or as many as there are, and ``u`` a row's distance
+    from the window's middle.  Each series is cut into blocks of ``window`` rows.  A window then is the end of one block and
+    the beginning of the next, and both sums are running ones, so each row is added up twice and never copied.
+    """
+    place = F.col(t) % window
+    ways = ((F.asc(t), place), (F.desc(t), place - window))  # distances from the row where two blocks meet
+    begins, ends = (F.array(*[F.sum(_power(x.cast("double"), k) * F.col(y)).over(
+        Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        for k in range(highest + 1)]) for order, x in ways)
+    rows = indexed.withColumn("_block", F.floor(F.col(t) / window)).withColumns({"_begins": begins, "_ends": ends})
+    earlier = F.lag("_ends", window - 1).over(Window.partitionBy(*keys).orderBy(t))
+    rows = rows.withColumn("_ends", F.when(place < window - 1, earlier))  # else the block is the window
+    rows = rows.withColumn("_sums", F.array(*[F.col("_begins")[k] + F.coalesce(F.col("_ends")[k], F.lit(0.0)) for k in range(highest + 1)]))
+    m = F.least(F.col(t) + 1, F.lit(window))
+    shift = (m - 1) / 2 - place
+    moments = [reduce(add, [comb(k, q) * _power(shift, k - q) * F.col("_sums")[q] for q in range(k + 1)]) for k in range(highest + 1)]
+    return rows.withColumns({"m": m, "moments": F.array(*moments)}).drop("_block", "_begins", "_ends", "_sums")
 
 
 def rolling_trend_forecasts(indexed: DataFrame, keys: Sequence[str], y: str, time: str,
@@ -119,21 +146,22 @@ def rolling_trend_forecasts(indexed: DataFrame, keys: Sequence[str], y: str, tim
     (row o + 1, null for an origin at the series end) and ``prediction``.
     ``y`` is the log of the value, ``actual`` the value itself.
     """
-    fan = origin_fanout(indexed, window, first_origin, last_origin, True, t)
-    o = F.col("origin")
-    m = F.least(o + 1, F.lit(window))
-    pos = F.col(t) - (o - m + 1)
-    w = extrapolation_weight(pos, m, m, degree)
-    train = ~F.col("is_target")
-    agg = fan.groupBy(*keys, "origin").agg(
-        F.sum(F.when(train, w * F.col(y))).alias("log_fit"),
-        F.max(F.when(F.col(t) == o, F.col(time))).alias("origin_date"),
-        F.max(F.when(F.col("is_target"), F.col(time))).alias("date"),
-        F.max(F.when(F.col("is_target"), F.col(actual) if actual else F.lit(None).cast("double")))
-        .alias("actual"),
-    )
-    return agg.select(*keys, "origin", "origin_date", "date", "actual",
-                      F.exp("log_fit").alias("prediction"))
+    series = Window.partitionBy(*keys).orderBy(t)
+    value = F.col(actual) if actual else F.lit(None).cast("double")
+    rows = rolling_moments(indexed, keys, y, window, degree, t).withColumns({
+        "_next_date": F.lead(time).over(series), "_next_value": F.lead(value).over(series)})
+    rows = rows.filter(F.col(t).between(first_origin, last_origin))
+    m = F.col("m")
+    # sums[k][p] is the sum of u**p * P_k(u) * y, by the recurrence of the polynomials
+    sums = [[F.col("moments")[p] for p in range(degree + 1)]]
+    sums.append(sums[0][1:])
+    for k in range(1, degree):
+        coef = _gram_step(m, k)
+        sums.append([high - coef * low for high, low in zip(sums[k][1:], sums[k - 1], strict=False)])
+    ahead, norms = gram_polynomials((m + 1) / 2, m, degree), gram_norms(m, degree)
+    log_fit = reduce(add, [sums[k][0] * ahead[k] / norms[k] for k in range(degree + 1)])
+    return rows.select(*keys, F.col(t).alias("origin"), F.col(time).alias("origin_date"), F.col("_next_date").alias("date"),
+                       F.col("_next_value").alias("actual"), F.exp(log_fit).alias("prediction"))
 
 
 def next_step_forecast(indexed: DataFrame, keys: Sequence[str], y: str, time: str,

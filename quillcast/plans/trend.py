@@ -40,7 +40,7 @@ def rolling_window_assignment(spark: SparkSession, data_dir: str, window: int =
     """Every (origin, row) pair where the row lies in the origin's training window."""
     s = trend.index_series(target_series(spark, data_dir), KEYS, "date")
     first = F.greatest(F.lit(0).cast("long"), F.col("n") - origins - 1)
-    fan = trend.origin_fanout(s, window, first, F.col("n") - 2, False)
+    fan = trend.origin_fanout(s, window, first, F.col("n") - 2)
     dates = s.select("symbol", F.col("t").alias("origin"), F.col("date").alias("origin_date"))
     return fan.join(dates, ["symbol", "origin"]).select("symbol", "origin", "origin_date", "t",
                                                         "date")

@@ -21,9 +21,11 @@ from pyspark.sql import types as T
 
 from quillcast.functions.calendar import event_date, parse_offset_datetime
 from quillcast.operators.frames import union_shards
+from quillcast.sources.sinks import materialize
 
 MAX_PAGES = 5
 MONTH = ["run_id", "topic", "begin_date", "end_date"]
+LANDED_COLUMNS = ["run_id", "topic", "fetch_id", "page", "doc_id", "abstract", "pub_date", "headline", "web_url"]
 
 DOC_SCHEMA = T.StructType([
     T.StructField("_id", T.StringType()),
@@ -77,7 +79,7 @@ def response_docs(page_log: DataFrame) -> DataFrame:
 def parse_requests(page_log: DataFrame) -> DataFrame:
     """Page-log rows with their parsed ``docs`` and the docs' number ``n`` in place of the body."""
     n = F.when(F.col("docs").isNotNull(), F.size("docs")).otherwise(0)
-    return parse_pages(page_log).select(*MONTH, "fetch_id", "page", "status", n.alias("n"), "docs")
+    return parse_pages(page_log).select(*MONTH, "fetch_id", "page", "status", "fetched_at", n.alias("n"), "docs")
 
 
 def month_decisions(page_log: DataFrame) -> DataFrame:
@@ -117,20 +119,26 @@ def decide_months(requests: DataFrame) -> DataFrame:
         "kept", F.col("state").isin("complete", "partial")).withColumnRenamed("_first_fail", "first_failed_begin")
 
 
-def docs_of_kept_pages(requests: DataFrame, months: DataFrame) -> DataFrame:
-    """Docs of the pages before the end of each kept month, once per request and position."""
+def docs_of_kept_pages(requests: DataFrame, months: DataFrame, *more: str) -> DataFrame:
+    """Docs of the pages before the end of each kept month, once per request and position.
+
+    ``more`` names columns of the requests to return beside those of the docs.
+    """
     pages = requests.filter((F.col("status") == 200) & (F.col("page") < MAX_PAGES))
-    docs = explode_docs(pages, [*MONTH, "fetch_id", "page"])
+    docs = explode_docs(pages, [*MONTH, "fetch_id", "page", "fetched_at"])
     kept = docs.join(months.filter("kept").select(*MONTH, "end_page"), MONTH)
     kept = kept.filter(F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
-    return kept.dropDuplicates(["fetch_id", "doc_pos"]).select(
-        "run_id", "topic", "fetch_id", "page", "doc_id", "abstract", "pub_date", "headline", "web_url")
+    return kept.dropDuplicates(["fetch_id", "doc_pos"]).select(*LANDED_COLUMNS, *more)
 
 
-def landed_docs(page_log: DataFrame) -> DataFrame:
-    """Docs of kept pages: one row per doc, not deduplicated across pages."""
-    requests = parse_requests(page_log)
-    return docs_of_kept_pages(requests, decide_months(requests))
+def landed_docs(page_log: DataFrame, *more: str) -> DataFrame:
+    """Docs of kept pages: one row per doc, not deduplicated across pages.
+
+    The log is read and its bodies are parsed once; the month decisions and the docs both start from the parsed requests, which
+    are written to the shared folder.
+    """
+    requests = materialize(parse_requests(page_log), page_log.sparkSession, "page-requests")
+    return docs_of_kept_pages(requests, decide_months(requests), *more)
 
 
 def landed_articles(page_log: DataFrame, before: str | None = None) -> DataFrame:
@@ -141,9 +149,7 @@ def landed_articles(page_log: DataFrame, before: str | None = None) -> DataFrame
     """
     log = page_log if before is None else page_log.filter(
         F.col("fetched_at") < F.lit(before).cast("timestamp"))
-    docs = landed_docs(log)
-    fetched = log.select("fetch_id", "fetched_at").dropDuplicates(["fetch_id"])
-    return docs.join(fetched, "fetch_id").select(
+    return landed_docs(log, "fetched_at").select(
         F.col("doc_id").alias("article_id"), "topic", "pub_date", "abstract",
         F.lit("daily").alias("shard"), "fetched_at")
 

@@ -22,6 +22,7 @@ from quillcast.plans import forecasts as fc_plans
 from quillcast.session import shared_path, ship_package
 from quillcast.sources import market as mk
 from quillcast.sources import news as news_src
+from quillcast.sources.published import extend, read_published
 from quillcast.sources.tables import SCHEMAS, read_table, table_path
 from quillcast.streaming.changelog import ChangeLog, file_stream
 
@@ -58,7 +59,10 @@ DAY_CHANGE = "topic string, day string, compound double, articles long"
 
 
 def _move_article(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take an article's previous version out of its day and add the latest one to its own."""
+    """Take an article's previous version out of its day and add the latest one to its own.
+
+    Each landed batch brings an article's newest version only, so there are few to look at.
+    """
     old = state.get if state.exists else None
     new = old
     for rows in versions:
@@ -88,8 +92,10 @@ def stream_daily_sentiment(spark: SparkSession, data_dir: str, state_dir: str |
         ids = ["article_id", "fetched_at", "shard", "topic", "pub_date"]
         scored = text.score_texts(news_src.complete_articles(batch), ids, "abstract", lexicon)
         fetched = F.coalesce(F.unix_micros("fetched_at"), F.lit(-2**63))
-        return scored.select("article_id", fetched.alias("fetched"), F.coalesce("shard", F.lit("")).alias("shard"),
+        slim = scored.select("article_id", fetched.alias("fetched"), F.coalesce("shard", F.lit("")).alias("shard"),
                              "topic", event_date("pub_date").cast("string").alias("day"), "compound")
+        newest = F.max_by(F.struct(*slim.columns[1:]), F.struct("fetched", "shard")).alias("newest")
+        return slim.groupBy("article_id").agg(newest).select("article_id", "newest.*")
 
     articles = file_stream(spark, source or table_path(data_dir, "articles"), SCHEMAS["articles"], max_files)
     scored = ChangeLog(spark, f"{root}/scored", spark.createDataFrame([], SCORED).schema)
@@ -117,6 +123,9 @@ def stream_page_landing(spark: SparkSession, data_dir: str, state_dir: str | Non
     Each response is parsed once, when it arrives.  A month is known when the page that
     ends it has arrived, all five pages contributed, or a later month of the run has
     started.  With ``log_ended`` no more pages will come, which settles all open months.
+
+    The docs of months that became known are appended to the article table below ``state_dir``, which is returned.  A
+    month's docs are committed together and mark the month as landed, so a run that is repeated appends nothing twice.
     """
     root = _state(spark, "page_landing", state_dir)
     requests = news_src.parse_requests(
@@ -129,7 +138,14 @@ def stream_page_landing(spark: SparkSession, data_dir: str, state_dir: str | Non
         months = months.withColumn("_later", later).filter(
             F.col("end_page").isNotNull() | (F.col("pages_used") >= news_src.MAX_PAGES)
             | (F.col("begin_date") < F.col("_later")))
-    return news_src.docs_of_kept_pages(log.rows(), months)
+    table = f"{root}/articles"
+    landed = read_published(spark, table)
+    fresh = months.filter("kept AND docs > 0")
+    if landed is not None:
+        fresh = fresh.join(landed.select(*news_src.MONTH).distinct(), news_src.MONTH, "left_anti")
+    if landed is None or fresh.take(1):
+        landed = extend(news_src.docs_of_kept_pages(log.rows(), fresh, "begin_date", "end_date"), table)
+    return landed.select(news_src.LANDED_COLUMNS)
 
 
 def stream_forecast_scoring(spark: SparkSession, data_dir: str, state_dir: str | None = None,

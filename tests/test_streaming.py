@@ -89,6 +89,21 @@ def test_page_stream_equals_batch_landing(spark, sf001, scratch):
     assert len(early) == len(set(early)) and set(early) <= {(r.fetch_id, r.doc_id) for r in out.collect()}
 
 
+def test_landed_months_are_appended_once(spark, sf001, scratch):
+    parts = _split(read_table(spark, sf001, "page_log"), "fetched_at", f"{scratch}/parts", 2)
+    src, state = f"{scratch}/landing", f"{scratch}/state"
+    folders = lambda: set(os.listdir(f"{state}/articles/data"))
+    _land(parts[:1], src)
+    early = jobs.stream_page_landing(spark, sf001, state_dir=state, source=src, log_ended=False)
+    rows, first = early.count(), folders()
+    jobs.stream_page_landing(spark, sf001, state_dir=state, source=src, log_ended=False)
+    assert folders() == first  # nothing new has arrived
+    _land(parts[1:], src)
+    out = jobs.stream_page_landing(spark, sf001, state_dir=state, source=src)
+    assert early.count() == rows < out.count() and first < folders()
+    assert jobs.stream_page_landing(spark, sf001, state_dir=state, source=src).count() == out.count()
+
+
 def test_macro_stream_equals_batch(spark, sf001, scratch):
     obs = read_table(spark, sf001, "observations")
     parts = _split(obs, "published_at", f"{scratch}/parts", 3)
@@ -100,7 +115,9 @@ def test_macro_stream_equals_batch(spark, sf001, scratch):
     assert _same(out, market.select_macro_observations(spark, sf001))
 
 
-def test_page_landing_shuffles_no_bodies(spark, sf001):
+def test_page_log_is_read_and_parsed_once(spark, sf001):
+    """Months and docs start from one stored parse, so the result's plan holds no body and no parser."""
     plan = news_src.landed_docs(read_table(spark, sf001, "page_log"))._jdf.queryExecution().optimizedPlan().toString()
-    aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
-    assert aggregates and not any("body" in line for line in aggregates)
+    assert "Aggregate" in plan and "body" not in plan and "from_json" not in plan
+    parse = news_src.parse_requests(read_table(spark, sf001, "page_log"))._jdf.queryExecution().optimizedPlan().toString()
+    assert parse.count("from_json") == 1 and "Aggregate" not in parse

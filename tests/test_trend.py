@@ -56,3 +56,25 @@ def test_changing_later_rows_never_changes_an_origin(spark):
     assert all(abs(a[o] - b[o]) < 1e-12 for o in range(10, 40))
     coef = np.polyfit(np.arange(21, 41), y[21:41], 3)
     assert abs(a[40] - np.exp(np.polyval(coef, 41))) < 1e-8
+
+
+def test_rolling_forecasts_equal_a_fit_of_each_window(spark):
+    y = 5 + 0.1 * np.cumsum(np.random.default_rng(6).standard_normal(3000))
+    s = _indexed(spark, y)
+    for window, degree, first in ((504, 3, 3), (7, 2, 2), (4, 1, 1)):
+        out = trend.rolling_trend_forecasts(s, ["k"], "y", "d", "close", window, F.lit(first), F.col("n") - 1, degree)
+        rows = {r.origin: r for r in out.collect()}
+        assert sorted(rows) == list(range(first, 3000))
+        assert rows[2999].date is None and rows[2999].actual is None and rows[2999].origin_date == 2999
+        for o in [*range(first, 3 * window, max(1, window // 9)), 2015, 2998]:
+            own = y[max(0, o - window + 1):o + 1]
+            u = np.arange(len(own)) - len(own)
+            want = np.polynomial.Polynomial.fit(u, own, degree)(0)
+            assert abs(np.log(rows[o].prediction) - want) < 1e-9
+            assert o == 2999 or (rows[o].date, rows[o].actual) == (o + 1, float(np.exp(y[o + 1])))
+
+
+def test_rolling_forecasts_copy_no_rows(spark):
+    out = trend.rolling_trend_forecasts(_indexed(spark, [1.0, 2.0]), ["k"], "y", "d", None, 4, F.lit(1), F.lit(1), 1)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and plan.count("Exchange hashpartitioning") == 1
