@@ -9,17 +9,13 @@ are never closed by a watermark: corrections count however late they arrive.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from quillcast.functions.calendar import event_date
 from quillcast.operators import text
 from quillcast.plans import forecasts as fc_plans
-from quillcast.session import shared_path, ship_package
+from quillcast.session import shared_path
 from quillcast.sources import market as mk
 from quillcast.sources import news as news_src
 from quillcast.sources.published import extend, read_published
@@ -56,24 +52,22 @@ def stream_macro_vintages(spark: SparkSession, data_dir: str, state_dir: str | N
 
 SCORED = "article_id long, fetched long, shard string, topic string, day string, compound double"
 DAY_CHANGE = "topic string, day string, compound double, articles long"
+VERSION = ["fetched", "shard", "topic", "day", "compound"]
 
 
-def _move_article(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take an article's previous version out of its day and add the latest one to its own.
+def _day_changes(articles: DataFrame) -> DataFrame:
+    """By how much changed articles move the sums of their days.
 
-    Each landed batch brings an article's newest version only, so there are few to look at.
+    ``articles`` has all ``versions`` of each article, with the time ``seen`` of the micro-batch that brought them.  The
+    latest version counts; it replaces the latest one of those that earlier batches brought.
     """
-    old = state.get if state.exists else None
-    new = old
-    for rows in versions:
-        for row in rows[["fetched", "shard", "topic", "day", "compound"]].itertuples(index=False, name=None):
-            if new is None or row[:2] > tuple(new[:2]):
-                new = row
-    if new is not old:
-        state.update(tuple(new))
-        moved = [(*v[2:], n) for v, n in ((old, -1), (new, 1)) if v is not None]
-        yield pd.DataFrame([(topic, day, n * score, n) for topic, day, score, n in moved],
-                           columns=["topic", "day", "compound", "articles"])
+    latest = lambda versions: F.array_max(F.transform(versions, lambda v: F.struct(*[v[c].alias(c) for c in VERSION])))
+    now = F.array_max(F.transform("versions", lambda v: v["seen"]))
+    earlier = F.filter("versions", lambda v: v["seen"] < F.col("now"))
+    moved = articles.withColumn("now", now).select(latest(F.col("versions")).alias("new"), latest(earlier).alias("old"))
+    sides = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("v")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("v")))
+    sides = moved.where(~F.col("new").eqNullSafe(F.col("old"))).select(F.inline(sides)).where("v IS NOT NULL")
+    return _sum_days(sides.select("v.topic", "v.day", (F.col("sign") * F.col("v.compound")).alias("compound"), F.col("sign").alias("articles")))
 
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -81,10 +75,9 @@ def stream_daily_sentiment(spark: SparkSession, data_dir: str, state_dir: str |
     """Daily sentiment per topic kept current as articles land, however late they arrive.
 
     A first stream scores the articles and lands slim rows without text.  A second one
-    keeps each article's latest version as state and logs by how much it changes the sums
+    keeps each article's versions, one for each batch that brought any, as state and logs by how much they change the sums
     of its days, so a repeated row or a later copy never counts twice.
     """
-    ship_package(spark)
     root = _state(spark, "daily_sentiment", state_dir)
     lexicon = read_table(spark, data_dir, "lexicon")
 
@@ -101,11 +94,11 @@ def stream_daily_sentiment(spark: SparkSession, data_dir: str, state_dir: str |
     scored = ChangeLog(spark, f"{root}/scored", spark.createDataFrame([], SCORED).schema)
     scored.follow(articles, f"{root}/scored-checkpoint", score)
 
-    versions = file_stream(spark, scored.root, scored.schema, max_files)
-    moves = versions.groupBy("article_id").applyInPandasWithState(
-        _move_article, DAY_CHANGE, SCORED.split(", ", 1)[1], "update", "NoTimeout")
+    # In a stream, the current time is that of the micro-batch and stays the same when the batch is replayed.
+    versions = file_stream(spark, scored.root, scored.schema, max_files).withColumn("seen", F.current_timestamp())
+    by_article = versions.groupBy("article_id").agg(F.collect_list(F.struct(*VERSION, "seen")).alias("versions"))
     days = ChangeLog(spark, f"{root}/days", spark.createDataFrame([], DAY_CHANGE).schema)
-    days.follow(moves, f"{root}/days-checkpoint", _sum_days)
+    days.follow(by_article, f"{root}/days-checkpoint", _day_changes)
     return _sum_days(days.rows()).filter("articles > 0").select(
         "topic", F.col("day").cast("date").alias("date"), (F.col("compound") / F.col("articles")).alias("sentiment"),
         F.col("articles").alias("n_articles"))

@@ -1,13 +1,14 @@
 """Streams fed file by file (late corrections in later files, a stop and a restart)."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quillcast.plans import forecasts, market, news
 from quillcast.sources import news as news_src
-from quillcast.sources.tables import read_table
+from quillcast.sources.tables import SCHEMAS, read_table
 from quillcast.streaming import jobs
 
 
@@ -58,6 +59,23 @@ def test_sentiment_stream_counts_late_copies_once(spark, sf001, scratch):
     assert a == b
 
 
+def test_sentiment_stream_moves_articles_between_days_without_a_call_per_article(spark, scratch):
+    # Articles made up for the test: one is corrected to another day, one comes again unchanged, then in an older version.
+    batches = [[(1, "2024-01-01", "good", 10), (2, "2024-01-01", "bad", 10), (3, "2024-01-03", "good", 10)],
+               [(1, "2024-01-02", "bad", 12), (2, "2024-01-01", "bad", 10)],
+               [(1, "2024-01-05", "good", 11), (3, "2024-01-03", "bad", 13), (3, "2024-01-03", "bad", 13)]]
+    spark.createDataFrame([("good", 2.0, "word"), ("bad", -2.0, "word")], SCHEMAS["lexicon"]).write.parquet(f"{scratch}/lexicon.parquet")
+    for rows in batches:
+        articles = [(i, "gold", f"{day}T12:00:00+0000", text, None, None, None, 1, "a", datetime(2024, 2, hour)) for i, day, text, hour in rows]
+        spark.createDataFrame(articles, SCHEMAS["articles"]).coalesce(1).write.mode("append").parquet(f"{scratch}/articles.parquet")
+        out = jobs.stream_daily_sentiment(spark, scratch, state_dir=f"{scratch}/state")
+    score = 2 / 19 ** 0.5
+    assert {(str(r.date), round(r.sentiment, 4), r.n_articles) for r in out.collect()} == {
+        (f"2024-01-0{day}", -round(score, 4), 1) for day in (1, 2, 3)}
+    with open(f"{scratch}/state/days-checkpoint/state/0/_metadata/metadata") as about:
+        assert "stateStoreSave" in about.read()  # Spark's own aggregate
+
+
 def test_scoring_stream_waits_for_late_closes(spark, sf001, scratch):
     fc = read_table(spark, sf001, "forecast_log")
     bars = read_table(spark, sf001, "bars")
