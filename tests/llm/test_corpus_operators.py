@@ -191,6 +191,12 @@ def test_position_inverts_the_demand(spark):
         assert gap < 1e-9
 
 
+def test_positions_are_shares_of_all_words(spark):
+    docs = spark.createDataFrame([(i, "w " * 5, f"s{i % 3}") for i in range(3000)], "doc_id long, text string, source string")
+    places = np.sort([p for r in source_mix.mix_sources(docs).select("positions").collect() for p in r.positions])
+    assert np.abs(places - np.arange(len(places)) / len(places)).max() < 0.005
+
+
 def test_repeated_runs_go_and_first_copies_stay(spark):
     rng = np.random.default_rng(4)
     lines = [" ".join(f"w{rng.integers(900)}" for _ in range(rng.integers(0, 9))) for _ in range(60)]
